@@ -109,11 +109,13 @@ def card_summary(facts: DataFrame, order_type: str, success: int,
                       *_finish(), F.lit(order_type).alias("order_type"))
 
 
-def card_activity(invoices: DataFrame) -> DataFrame:
-    """Distinct invoices per card token and exact creation instant, busiest first.
+def card_activity_counts(invoices: DataFrame) -> DataFrame:
+    """Distinct invoices per card token and exact creation instant.
 
     ``invoices`` carry ``id``, ``created_at`` (UTC) and ``pan``; a NULL token is
-    its own group."""
-    agg = (invoices.groupBy("pan", "created_at")
-           .agg(F.count_distinct("id").alias("orders_count")))
-    return agg.orderBy(F.col("orders_count").desc(), F.col("created_at"), F.col("pan"))
+    its own group. Repeated ids are exact copies and share the group, so the
+    distinct count also de-duplicates them; it runs as an aggregation on
+    (pan, created_at, id) followed by one on (pan, created_at), which keeps a
+    very common token from landing in one task."""
+    return (invoices.groupBy("pan", "created_at")
+            .agg(F.count_distinct("id").alias("orders_count")))

@@ -152,13 +152,17 @@ def approx_invoice_user_count(spark, base_dir, settings: Settings = DEFAULTS,
 def card_activity(spark, base_dir, settings: Settings = DEFAULTS, since: dt.datetime | None = None):
     """Distinct H2H invoices per card token and creation instant since a UTC
     start, busiest first; a NULL token is one group."""
-    t = _t(spark, base_dir)
-    start = since or settings.card_activity_start
+    rows = card_activity_rows(_t(spark, base_dir), settings, since or settings.card_activity_start)
+    return rows.orderBy(F.col("orders_count").desc(), F.col("created_at"), F.col("pan"))
+
+
+def card_activity_rows(t: PaymentTables, settings: Settings, start: dt.datetime):
+    """Unordered card activity counts of the invoices of ``t``."""
     inv = t.invoice().where(F.col("created_at") >= ntz(start))
     types = F.broadcast(extracts.reported_order_types(t, settings))
     inv = inv.join(types, inv["order_type_id"] == types["id"], "left_semi")
     rows = inv.select("id", "created_at", J.card_pan(J.parse_payload("extra")).alias("pan"))
-    return summaries.card_activity(rows)
+    return summaries.card_activity_counts(rows)
 
 
 def approx_daily_distinct_cards(spark, base_dir, settings: Settings = DEFAULTS,

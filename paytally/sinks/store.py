@@ -117,16 +117,30 @@ class SummaryStore:
             return rows
         live = [s for s in scopes
                 if any(self._scope_has(s, dict(zip(pcols, p))) for p in filled)]
-        self._write(rows)
         stale = []
-        stored = self.read()
-        for s in live:
-            for r in stored.where(self._in_scope(stored, s)).select(*pcols).distinct().collect():
-                if tuple(r) not in filled:
-                    stale.append(r.asDict())
+        if live and self.exists():
+            stored = self.read()
+            cond = reduce(lambda a, b: a | b, [self._in_scope(stored, s) for s in live])
+            stale = [r.asDict() for r in stored.where(cond).select(*pcols).distinct().collect()
+                     if tuple(r) not in filled]
+        self._write(rows)
         self._clear(stale)
         return rows
 
+    def exists(self) -> bool:
+        try:
+            self.spark.read.schema(self.layout.schema).parquet(self.path).limit(0).collect()
+            return True
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return False
+            raise
+
+    def read_or_empty(self) -> DataFrame:
+        if self.exists():
+            return self.read()
+        return self.spark.createDataFrame([], self.layout.schema)
+
     def _scope_has(self, scope: Scope, values: dict) -> bool:
         if any(values[c] != v for c, v in scope.slice_values):
             return False
