@@ -29,7 +29,7 @@ def _lookup(tables: PaymentTables, settings: Settings, name: str, value: str,
             alias: str) -> DataFrame:
     df = tables.read(name).select(F.col("id").alias(f"_{alias}_id"),
                                   F.col(value).alias(alias))
-    return small(df, settings.broadcast_max_rows)
+    return small(df, settings.broadcast_max_rows, tables.memo_key(name))
 
 
 def _enrich(df: DataFrame, tables: PaymentTables, settings: Settings) -> DataFrame:
@@ -45,7 +45,8 @@ def _enrich(df: DataFrame, tables: PaymentTables, settings: Settings) -> DataFra
 def h2h_invoices(tables: PaymentTables, settings: Settings, lo, hi) -> DataFrame:
     """Distinct invoices of reported order types created in [lo, hi) UTC."""
     inv = tables.invoice().where(created_between("created_at", lo, hi))
-    types = small(reported_order_types(tables, settings), settings.broadcast_max_rows)
+    types = small(reported_order_types(tables, settings), settings.broadcast_max_rows,
+                  tables.memo_key("invoice_order_type_list"))
     return inv.join(types, inv["order_type_id"] == types["id"], "left_semi")
 
 
@@ -139,7 +140,7 @@ def extract_payouts(tables: PaymentTables, settings: Settings,
 def _known_currency(tables: PaymentTables, settings: Settings) -> DataFrame:
     c = tables.currencies().select(F.col("id").alias("_cur_id"),
                                    F.col("system_name").alias("currency"))
-    return small(c, settings.broadcast_max_rows)
+    return small(c, settings.broadcast_max_rows, tables.memo_key("currency_list"))
 
 
 def extract_card_payins(tables: PaymentTables, settings: Settings,
@@ -175,7 +176,7 @@ def extract_card_payouts(tables: PaymentTables, settings: Settings,
     rows = rows.join(cur, rows["currency_id"] == cur["_cur_id"], "inner")
     wd = small(tables.withdraw().select(F.col("id").alias("_wd_id"),
                                         F.col("recipient").alias("pan")),
-               settings.broadcast_max_rows)
+               settings.broadcast_max_rows, tables.memo_key("withdraw"))
     rows = left_join_spread_nulls(rows, wd, "order_id", "_wd_id", "attempt_id",
                                   settings.salt_buckets)
     return rows.select("attempt_id", "order_id", "amount", "created_at", "client_id",

@@ -19,16 +19,38 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _HOT = "_hot"
+_FITS: dict[tuple, bool] = {}
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows+1)."""
+def fits(df: DataFrame, max_rows: int, memo_key: tuple | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows+1).
+
+    With ``memo_key`` (e.g. a lookup table's path) the answer is remembered
+    for the life of the Spark application."""
+    if memo_key is not None:
+        key = (df.sparkSession.sparkContext.applicationId, max_rows) + tuple(memo_key)
+        if key not in _FITS:
+            _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+        return _FITS[key]
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small(df: DataFrame, max_rows: int) -> DataFrame:
+def small(df: DataFrame, max_rows: int, memo_key: tuple | None = None) -> DataFrame:
     """``df`` marked for broadcast when its size is within the bound."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+    return F.broadcast(df) if fits(df, max_rows, memo_key) else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written as a Parquet table in the shared
+    checkpoint folder, then read back.
+
+    The plan runs a single time; the result's lineage starts at those files,
+    so it survives the loss of the executors that computed it and a later
+    write never re-reads the inputs it replaces."""
+    from paytally.session import work_path
+    path = work_path(df.sparkSession, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _spread(row_id: Column, buckets: int) -> Column:

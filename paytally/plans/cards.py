@@ -56,7 +56,7 @@ def _new_and_old(tables, rows, order_type, settings):
 def update(tables: PaymentTables, store: SummaryStore, order_type: str,
            settings: Settings = DEFAULTS) -> DataFrame:
     """Patch stored card rows of the last month whose tracked measures changed."""
-    new, old = _new_and_old(tables, store.read(), order_type, settings)
+    new, old = _new_and_old(tables, store.read((("order_type", order_type),)), order_type, settings)
     changed = compare.changed_rows(new, old, schemas.CARD_KEY, schemas.CARD_TRACKED)
     return store.patch(changed, (("order_type", order_type),))
 
@@ -72,7 +72,7 @@ def full_cycle(tables: PaymentTables, store: SummaryStore, settings: Settings =
     starts, errors = {}, []
     for o in ORDER_TYPES:
         try:
-            _, (a, _) = _update_window(store.read(), o)
+            _, (a, _) = _update_window(store.read((("order_type", o),)), o)
             starts[o] = a
             update(tables, store, o, settings)
             upload(tables, store, o, settings, d)

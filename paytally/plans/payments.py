@@ -21,6 +21,7 @@ from paytally.config import DEFAULTS, INVOICE, PAYOUT, Settings
 from paytally.functions import periods
 from paytally.functions.time import parse_day
 from paytally.operators import compare, payers
+from paytally.operators.joins import materialize
 from paytally.plans import build
 from paytally.session import work_path
 from paytally.sinks.store import PAYMENTS, SummaryStore, null_safe_on, payment_scope
@@ -108,7 +109,8 @@ def update(tables: PaymentTables, store: SummaryStore, granularity: str, order_t
            settings: Settings = DEFAULTS) -> DataFrame:
     """Patch stored rows of one slice whose tracked measures changed; returns
     one row per changed key with the new values."""
-    changed = changed_rows(tables, store.read(), granularity, order_type, settings)
+    rows = store.read((("granularity", granularity), ("order_type", order_type)))
+    changed = changed_rows(tables, rows, granularity, order_type, settings)
     return store.patch(changed, (("granularity", granularity), ("order_type", order_type)))
 
 
@@ -154,7 +156,7 @@ def update_rerun_check(spark: SparkSession, tables: PaymentTables, source: DataF
     """Apply an update to a private copy of ``source``, run it again, and
     report (changed_first, changed_second, untouched_equal)."""
     store = SummaryStore.create(spark, source, work_path(spark, "rerun-check"), PAYMENTS)
-    before = store.read().checkpoint(eager=True)
+    before = materialize(store.read())
     first = update(tables, store, granularity, order_type, settings)
     n_first = first.count()
     second = update(tables, store, granularity, order_type, settings)

@@ -23,12 +23,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytally import schemas
+from paytally.operators.joins import materialize
+
+
+# Upper bound on the tasks of one summary write (one per bucket folder below it).
+MAX_WRITE_TASKS = 2000
 
 
 @dataclass(frozen=True)
@@ -72,13 +78,38 @@ class SummaryStore:
     def create(cls, spark: SparkSession, rows: DataFrame, path: str, layout: Layout) -> "SummaryStore":
         """Write ``rows`` (e.g. an export of an existing summary) as a new store."""
         rows = rows.select(*layout.schema.names)
-        (rows.hint("rebalance", *layout.partition_cols).write.mode("errorifexists")
-         .partitionBy(*layout.partition_cols).parquet(path))
+        n = rows.select(*layout.partition_cols).distinct().count()
+        (rows.repartition(max(1, min(n, MAX_WRITE_TASKS)), *layout.partition_cols)
+         .write.mode("errorifexists").partitionBy(*layout.partition_cols).parquet(path))
         return cls(spark, path, layout)
 
     # ---------------------------------------------------------- reads
-    def read(self) -> DataFrame:
-        df = self.spark.read.schema(self.layout.schema).parquet(self.path)
+    def read(self, slice_values: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+        """All stored rows, or those of one slice. A slice is read from its own
+        sub-folder, so only that slice's bucket folders are listed."""
+        reader = self.spark.read.schema(self.layout.schema)
+        if slice_values:
+            values = dict(slice_values)
+            lead = []
+            for c in self.layout.partition_cols:
+                if c not in values:
+                    break
+                lead.append(f"{c}={values[c]}")
+            if lead:
+                sub = "/".join([self.path] + lead)
+                try:
+                    df = reader.option("basePath", self.path).parquet(sub)
+                    df.limit(0).collect()
+                except Exception as e:
+                    if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                        raise
+                    return self.spark.createDataFrame([], self.layout.schema)
+                for c, v in slice_values:
+                    df = df.where(F.col(c) == F.lit(v))
+                return df.select(*self.layout.schema.names)
+        df = reader.parquet(self.path)
+        for c, v in slice_values:
+            df = df.where(F.col(c) == F.lit(v))
         return df.select(*self.layout.schema.names)
 
     def _in_scope(self, df: DataFrame, scope: Scope) -> Column:
@@ -94,9 +125,13 @@ class SummaryStore:
             parts.append(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}")
         return "/".join([self.path] + parts)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, n_partitions: int) -> None:
+        """Dynamic overwrite of the partitions ``rows`` fill. Rows are hashed on
+        the partition columns into one task per bucket folder (at most
+        MAX_WRITE_TASKS), so each folder gets one file and no task writes
+        every folder in turn."""
         (rows.select(*self.layout.schema.names)
-         .hint("rebalance", *self.layout.partition_cols)
+         .repartition(max(1, min(n_partitions, MAX_WRITE_TASKS)), *self.layout.partition_cols)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.layout.partition_cols).parquet(self.path))
 
@@ -110,7 +145,7 @@ class SummaryStore:
     def replace(self, new_rows: DataFrame, scopes: list[Scope]) -> DataFrame:
         """Make each scope's buckets hold exactly its new rows; scopes with no
         new rows are left untouched. Returns the rows written."""
-        rows = new_rows.select(*self.layout.schema.names).checkpoint(eager=True)
+        rows = materialize(new_rows.select(*self.layout.schema.names))
         pcols = list(self.layout.partition_cols)
         filled = {tuple(r) for r in rows.select(*pcols).distinct().collect()}
         if not filled:
@@ -119,14 +154,33 @@ class SummaryStore:
                 if any(self._scope_has(s, dict(zip(pcols, p))) for p in filled)]
         stale = []
         if live and self.exists():
-            stored = self.read()
-            cond = reduce(lambda a, b: a | b, [self._in_scope(stored, s) for s in live])
-            stale = [r.asDict() for r in stored.where(cond).select(*pcols).distinct().collect()
-                     if tuple(r) not in filled]
-        self._write(rows)
+            for sv in sorted({s.slice_values for s in live}):
+                for values in self.stored_partitions(sv):
+                    key = tuple(values[c] for c in pcols)
+                    if key not in filled and any(self._scope_has(s, values) for s in live):
+                        stale.append(values)
+        self._write(rows, len(filled))
         self._clear(stale)
         return rows
 
+    def stored_partitions(self, slice_values=()) -> list[dict]:
+        """Partition values of the stored files (of one slice), from the file
+        listing alone; no data is read."""
+        df = self.read(slice_values)
+        out = {}
+        for f in df.inputFiles():
+            values = {}
+            for part in f.split("/"):
+                if "=" in part:
+                    k, v = part.split("=", 1)
+                    if k in self.layout.partition_cols:
+                        values[k] = unquote(v)
+            if len(values) == len(self.layout.partition_cols):
+                b = self.layout.bucket_col
+                values[b] = dt.date.fromisoformat(values[b])
+                out[tuple(values[c] for c in self.layout.partition_cols)] = values
+        return list(out.values())
+
     def exists(self) -> bool:
         try:
             self.spark.read.schema(self.layout.schema).parquet(self.path).limit(0).collect()
@@ -151,23 +205,19 @@ class SummaryStore:
         ``changed`` (one row per key, new values); keep every other column and
         row. Returns ``changed``."""
         lay = self.layout
-        changed = changed.select(*lay.schema.names).checkpoint(eager=True)
+        changed = materialize(changed.select(*lay.schema.names))
         buckets = [r[0] for r in changed.select(lay.bucket_col).distinct().collect()]
         if not buckets:
             return changed
-        stored = self.read()
-        cond = F.col(lay.bucket_col).isin(buckets)
-        for c, v in slice_values:
-            cond = cond & (F.col(c) == F.lit(v))
-        old = stored.where(cond)
+        old = self.read(slice_values).where(F.col(lay.bucket_col).isin(buckets))
         new = changed.select(*lay.key, *[F.col(m).alias(f"_new_{m}") for m in lay.tracked],
                              F.lit(True).alias("_hit"))
         j = old.join(new, null_safe_on(old, new, lay.key), "left")
-        out = j.select(*[
+        out = materialize(j.select(*[
             (F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(old[c]).alias(c)
              if c in lay.tracked else old[c].alias(c))
-            for c in lay.schema.names]).checkpoint(eager=True)
-        self._write(out)
+            for c in lay.schema.names]))
+        self._write(out, len(buckets))
         return changed
 
 

@@ -30,6 +30,11 @@ class PaymentTables:
         schema = schemas.SOURCE_SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def memo_key(self, name: str) -> tuple | None:
+        """Identity of a table for remembering its size class; None for a
+        table served from a DataFrame (a stream or a landed copy)."""
+        return None if name in self._overrides else ("table", self.path(name))
+
     def with_table(self, name: str, df: DataFrame) -> "PaymentTables":
         """A copy that serves ``df`` for ``name`` (a stream or a staged table)."""
         other = PaymentTables(self.spark, self.base_dir, self.suffix)

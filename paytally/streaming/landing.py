@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytally.functions import json_fields as J
+from paytally.operators.joins import materialize
 
 DAY = "created_day"
 
@@ -46,14 +47,14 @@ class LandedTable:
         """Append the batch's rows whose id is not landed yet; returns them."""
         rows = (batch.select(*self.schema.names).dropDuplicates(["id"])
                 .withColumn(DAY, F.to_date("created_at")))
-        rows = rows.checkpoint(eager=True)
+        rows = materialize(rows)
         days = [r[0] for r in rows.select(DAY).distinct().collect()]
         if not days:
             return rows.drop(DAY)
         if self.exists():
             have = (self.spark.read.schema(self._stored).parquet(self.path)
                     .where(F.col(DAY).isin(days)).select("id", DAY))
-            rows = rows.join(have, ["id", DAY], "left_anti").checkpoint(eager=True)
+            rows = materialize(rows.join(have, ["id", DAY], "left_anti"))
         (rows.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self.path))
         return rows.drop(DAY)
 

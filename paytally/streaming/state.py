@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from paytally.config import Settings
 from paytally.functions.measures import cluster_label
 from paytally.operators import payers
-from paytally.operators.joins import small
+from paytally.operators.joins import materialize, small
 
 BUCKETS = 64
 _SCHEMA = T.StructType([T.StructField("payer_id", T.LongType()),
@@ -51,7 +51,7 @@ class PayerCounts:
         touched = small(batch.where(F.col("payer_id").isNotNull()).select("payer_id").distinct(),
                         settings.broadcast_max_rows)
         inv = landed.join(touched, "payer_id", "left_semi")
-        return payers.payer_order_counts(None, settings, invoices=inv).checkpoint(eager=True)
+        return materialize(payers.payer_order_counts(None, settings, invoices=inv))
 
     def moved(self, fresh: DataFrame) -> DataFrame:
         """Payers whose frequency bucket differs between the table and ``fresh``."""
@@ -71,6 +71,6 @@ class PayerCounts:
         keep = (self.spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("bucket").isin(buckets))
                 .join(fresh.select("payer_id"), "payer_id", "left_anti")) if self.exists() else None
         out = rows if keep is None else keep.unionByName(rows)
-        out = out.checkpoint(eager=True)
+        out = materialize(out)
         (out.hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
