@@ -1,9 +1,13 @@
 """Row-level extracts of invoices and payout attempts for a window.
 
 Each extract reads only the columns it needs, filters ``created_at`` with
-literal UTC bounds (pushed into the Parquet scan), keeps one row per id
-(repeated ids are exact copies), parses the JSON payload once, and looks up
-names in small broadcast tables.
+literal UTC bounds (pushed into the Parquet scan), keeps one row per id,
+parses the JSON payload once, and looks up names in small broadcast tables.
+
+A repeated id is an exact copy of its row, so one row per id is a
+``distinct()`` over the projected columns: a hash aggregation with map-side
+partial de-duplication, where ``dropDuplicates(id)`` would sort the window
+(its ``first()`` over text columns cannot run as a hash aggregation).
 """
 
 from __future__ import annotations
@@ -64,7 +68,7 @@ def invoice_facts(tables: PaymentTables, settings: Settings, first_day, last_day
             .select(F.col("id").alias("order_id"), "amount", "payer_id", "payer_ip",
                     "created_at", "finished_at", "client_id", "status_id", "engine_id",
                     "currency_id", *J.bin_info(payload))
-            .dropDuplicates(["order_id"]))
+            .distinct())
     rows = _enrich(rows, tables, settings)
     zone = settings.report_zone
     return rows.select(
@@ -109,7 +113,7 @@ def payout_facts(tables: PaymentTables, settings: Settings, first_day, last_day,
     rows = (we.select(F.col("id").alias("attempt_id"), "order_id", "amount", "created_at",
                       "finished_at", "client_id", "status_id", "engine_id", "currency_id",
                       *J.bin_info(payload))
-            .dropDuplicates(["attempt_id"]))
+            .distinct())
     rows = _enrich(rows, tables, settings)
     zone = settings.report_zone
     return rows.select(
@@ -153,7 +157,7 @@ def extract_card_payins(tables: PaymentTables, settings: Settings,
             .select(F.col("id").alias("order_id"), "amount", "payer_id", "created_at",
                     "status_id", "engine_id", "finished_at", "currency_id",
                     J.card_pan(payload).alias("pan"))
-            .dropDuplicates(["order_id"]))
+            .distinct())
     cur = _known_currency(tables, settings)
     rows = rows.join(cur, rows["currency_id"] == cur["_cur_id"], "inner")
     return rows.select("order_id", "amount", "payer_id", "created_at", "status_id",
@@ -171,7 +175,7 @@ def extract_card_payouts(tables: PaymentTables, settings: Settings,
         & F.col("client_id").isin(list(settings.payout_clients)))
     rows = (we.select(F.col("id").alias("attempt_id"), "order_id", "amount", "created_at",
                       "client_id", "status_id", "finished_at", "currency_id")
-            .dropDuplicates(["attempt_id"]))
+            .distinct())
     cur = _known_currency(tables, settings)
     rows = rows.join(cur, rows["currency_id"] == cur["_cur_id"], "inner")
     wd = small(tables.withdraw().select(F.col("id").alias("_wd_id"),
