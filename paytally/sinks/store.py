@@ -33,8 +33,10 @@ from paytally import schemas
 from paytally.operators.joins import materialize
 
 
-# Upper bound on the tasks of one summary write (one per bucket folder below it).
-MAX_WRITE_TASKS = 2000
+# Upper bound on the tasks of one summary write.
+MAX_WRITE_TASKS = 20000
+# Rows per file before a bucket folder is split over several files.
+ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,11 @@ class SummaryStore:
     @classmethod
     def create(cls, spark: SparkSession, rows: DataFrame, path: str, layout: Layout) -> "SummaryStore":
         """Write ``rows`` (e.g. an export of an existing summary) as a new store."""
-        rows = rows.select(*layout.schema.names)
+        store = cls(spark, path, layout)
+        rows = materialize(rows.select(*layout.schema.names))
         n = rows.select(*layout.partition_cols).distinct().count()
-        (rows.repartition(max(1, min(n, MAX_WRITE_TASKS)), *layout.partition_cols)
-         .write.mode("errorifexists").partitionBy(*layout.partition_cols).parquet(path))
-        return cls(spark, path, layout)
+        store._write(rows, n, mode="errorifexists")
+        return store
 
     # ---------------------------------------------------------- reads
     def read(self, slice_values: tuple[tuple[str, str], ...] = ()) -> DataFrame:
@@ -125,15 +127,27 @@ class SummaryStore:
             parts.append(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}")
         return "/".join([self.path] + parts)
 
-    def _write(self, rows: DataFrame, n_partitions: int) -> None:
-        """Dynamic overwrite of the partitions ``rows`` fill. Rows are hashed on
-        the partition columns into one task per bucket folder (at most
-        MAX_WRITE_TASKS), so each folder gets one file and no task writes
-        every folder in turn."""
-        (rows.select(*self.layout.schema.names)
-         .repartition(max(1, min(n_partitions, MAX_WRITE_TASKS)), *self.layout.partition_cols)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.layout.partition_cols).parquet(self.path))
+    def _write(self, rows: DataFrame, n_partitions: int, mode: str = "overwrite") -> None:
+        """Write ``rows`` (already materialised) into their bucket folders;
+        with the default mode, a dynamic overwrite of exactly those folders.
+
+        A bucket holding more than ROWS_PER_FILE rows is spread over several
+        files by a salt of its key columns; small buckets share tasks, at most
+        a few per core, so neither one task writes every folder in turn nor
+        does one huge bucket land in a single task."""
+        lay = self.layout
+        total = rows.count()
+        per_bucket = max(1, -(-total // max(1, n_partitions)))
+        salt = max(1, -(-per_bucket // ROWS_PER_FILE))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(1, min(n_partitions * salt, 4 * cores, MAX_WRITE_TASKS))
+        keys = [c for c in lay.key if c not in lay.partition_cols]
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(salt)) if salt > 1 else F.lit(0)
+        out = rows.select(*lay.schema.names).repartition(tasks, *lay.partition_cols, spread)
+        writer = out.write.mode(mode)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*lay.partition_cols).parquet(self.path)
 
     def _clear(self, partition_values: list[dict]) -> None:
         data_cols = [f for f in self.layout.schema.fields if f.name not in self.layout.partition_cols]

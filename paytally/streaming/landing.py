@@ -55,7 +55,9 @@ class LandedTable:
             have = (self.spark.read.schema(self._stored).parquet(self.path)
                     .where(F.col(DAY).isin(days)).select("id", DAY))
             rows = materialize(rows.join(have, ["id", DAY], "left_anti"))
-        (rows.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(self.path))
+        cores = self.spark.sparkContext.defaultParallelism
+        (rows.repartition(max(1, min(len(days), 4 * cores)), DAY)
+         .write.mode("append").partitionBy(DAY).parquet(self.path))
         return rows.drop(DAY)
 
 

@@ -72,5 +72,6 @@ class PayerCounts:
                 .join(fresh.select("payer_id"), "payer_id", "left_anti")) if self.exists() else None
         out = rows if keep is None else keep.unionByName(rows)
         out = materialize(out)
-        (out.hint("rebalance", "bucket").write.mode("overwrite")
+        cores = self.spark.sparkContext.defaultParallelism
+        (out.repartition(max(1, min(len(buckets), 4 * cores)), "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
