@@ -115,13 +115,17 @@ def update(tables: PaymentTables, store: SummaryStore, granularity: str, order_t
 
 
 def _each_slice(tables, stored_rows, settings, fn) -> DataFrame:
-    counts = payers.payer_order_counts(tables, settings)
-    marks = {(r["granularity"], r["order_type"]) for r in S.payment_marks(stored_rows).collect()}
+    """``fn(new, old)`` for every stored slice over its update window. The
+    recomputations of all slices come from one plan, so each order type's
+    facts are extracted and de-duplicated once."""
+    marks = {(r["granularity"], r["order_type"]): r["max_date"]
+             for r in S.payment_marks(stored_rows).collect()}
+    windows = {s: periods.update_window(marks[s], s[0]) for s in build.ALL_SLICES if marks.get(s)}
+    new_all = build.summary_slices(tables, settings, windows)
     parts = []
-    for g, o in build.ALL_SLICES:
-        if (g, o) not in marks:
-            continue
-        new, old = _new_and_old(tables, stored_rows, g, o, settings, counts)
+    for (g, o), (a, b) in windows.items():
+        new = new_all.where((F.col("granularity") == g) & (F.col("order_type") == o))
+        old = S.payment_slice(stored_rows, g, o, a, b)
         parts.append(fn(new, old).select(F.lit(g).alias("granularity"), F.lit(o).alias("order_type"), "*"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -183,6 +183,23 @@ def approx_daily_distinct_cards(spark, base_dir, settings: Settings = DEFAULTS,
         F.approx_count_distinct("pan", settings.approx_rsd).cast("long").alias("distinct_cards"))
 
 
+def engine_daily_success(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
+    """Per local day and processor: H2H invoices, successes, success rate (4
+    decimals, half to even) and mean seconds to close; a processor-health view
+    of the same facts the payments summary reads."""
+    t = _t(spark, base_dir)
+    f = extracts.invoice_facts(t, settings, first_day or settings.window_start,
+                               last_day or settings.window_end)
+    ok = F.col("status_id").eqNullSafe(F.lit(settings.invoice_success))
+    g = f.groupBy(F.col("processing_date").alias("date"), "engine_id", "engine").agg(
+        F.count(F.lit(1)).alias("orders_count"), F.count_if(ok).alias("success_orders_count"),
+        F.sum(F.col("close_us").cast("decimal(38,0)")).alias("_us"), F.count("close_us").alias("_n"))
+    from paytally.functions.measures import mean_seconds_2dp, ratio_half_even
+    return g.select("date", "engine_id", "engine", "orders_count", "success_orders_count",
+                    ratio_half_even(F.col("success_orders_count") * 10000, F.col("orders_count"), 4).alias("success_rate"),
+                    mean_seconds_2dp("_us", "_n").alias("avg_close_time"))
+
+
 # ------------------------------------------------------------------ checks
 def granularity_consistency_check(spark, base_dir, settings: Settings = DEFAULTS):
     """Totals of the additive measures per slice over the whole history; D, W
