@@ -147,13 +147,29 @@ def _known_currency(tables: PaymentTables, settings: Settings) -> DataFrame:
     return small(c, settings.broadcast_max_rows, tables.memo_key("currency_list"))
 
 
-def extract_card_payins(tables: PaymentTables, settings: Settings,
-                        first_day=None, last_day=None) -> DataFrame:
-    """H2H invoices with a known currency and their card token, over card-zone days."""
+def _card_days(settings: Settings, first_day, last_day, closed_days: bool):
+    """UTC bounds of card-zone days, and the extra per-day filter that ends each
+    day at 23:59:59 when ``closed_days`` is set (the rest of that last second
+    is then left out)."""
     lo, hi = day_range_utc(first_day or settings.window_start,
                            last_day or settings.window_end, settings.card_zone)
+    extra = None
+    if closed_days:
+        local = to_zone("created_at", settings.card_zone)
+        extra = local <= F.timestamp_add("SECOND", F.lit(86399),
+                                        F.to_date(local).cast("timestamp_ntz"))
+    return lo, hi, extra
+
+
+def extract_card_payins(tables: PaymentTables, settings: Settings,
+                        first_day=None, last_day=None, closed_days: bool = False) -> DataFrame:
+    """H2H invoices with a known currency and their card token, over card-zone days."""
+    lo, hi, closed = _card_days(settings, first_day, last_day, closed_days)
     payload = J.parse_payload("extra")
-    rows = (h2h_invoices(tables, settings, lo, hi)
+    inv = h2h_invoices(tables, settings, lo, hi)
+    if closed is not None:
+        inv = inv.where(closed)
+    rows = (inv
             .select(F.col("id").alias("order_id"), "amount", "payer_id", "created_at",
                     "status_id", "engine_id", "finished_at", "currency_id",
                     J.card_pan(payload).alias("pan"))
@@ -165,14 +181,15 @@ def extract_card_payins(tables: PaymentTables, settings: Settings,
 
 
 def extract_card_payouts(tables: PaymentTables, settings: Settings,
-                         first_day=None, last_day=None) -> DataFrame:
+                         first_day=None, last_day=None, closed_days: bool = False) -> DataFrame:
     """Allow-listed payout attempts with a known currency; the card token is
     the recipient of the withdrawal the attempt belongs to."""
-    lo, hi = day_range_utc(first_day or settings.window_start,
-                           last_day or settings.window_end, settings.card_zone)
+    lo, hi, closed = _card_days(settings, first_day, last_day, closed_days)
     we = tables.withdraw_engine().where(
         created_between("created_at", lo, hi)
         & F.col("client_id").isin(list(settings.payout_clients)))
+    if closed is not None:
+        we = we.where(closed)
     rows = (we.select(F.col("id").alias("attempt_id"), "order_id", "amount", "created_at",
                       "client_id", "status_id", "finished_at", "currency_id")
             .distinct())

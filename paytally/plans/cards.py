@@ -118,6 +118,17 @@ def diff(tables: PaymentTables, rows: DataFrame, settings: Settings = DEFAULTS)
     return reduce(DataFrame.unionByName, parts)
 
 
+def record_activity(tables: PaymentTables, activity_path: str, settings: Settings = DEFAULTS,
+                    since=None) -> DataFrame:
+    """Append the card activity since a UTC start to its own table (never to
+    the card summary) and return the appended rows, busiest first."""
+    from paytally.plans.reports import card_activity_rows
+    from paytally.operators.joins import materialize
+    rows = materialize(card_activity_rows(tables, settings, since or settings.card_activity_start))
+    rows.write.mode("append").parquet(activity_path)
+    return rows.orderBy(F.col("orders_count").desc(), F.col("created_at"), F.col("pan"))
+
+
 def card_summary_diff(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     t = PaymentTables(spark, base_dir)
     return diff(t, t.card_summary(), settings)

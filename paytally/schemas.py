@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DEC = T.DecimalType(18, 2)
@@ -90,3 +92,18 @@ SOURCE_SCHEMAS = {
     "card_summary": CARD_SUMMARY,
     "load_requests": LOAD_REQUESTS,
 }
+
+
+def conform(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataFrame:
+    """Cast the columns of ``df`` that ``schema`` knows to its types, leaving
+    other columns as they are and skipping absent ones. A value that does not
+    convert fails the job, or becomes NULL with ``lenient``."""
+    types = {f.name: f.dataType for f in schema.fields}
+    cols = []
+    for name in df.columns:
+        if name in types:
+            c = F.col(name).try_cast(types[name]) if lenient else F.col(name).cast(types[name])
+            cols.append(c.alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)

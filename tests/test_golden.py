@@ -81,3 +81,32 @@ def test_moscow_day_boundaries(spark):
     from paytally.operators import extracts
     rows = {r.order_id: r.processing_date for r in extracts.extract_invoices(t, DEFAULTS).collect()}
     assert rows == {32: dt.date(2025, 8, 1), 33: dt.date(2025, 8, 31)}
+
+
+def test_closed_card_days_drop_the_last_half_second(spark):
+    inv = [invoice_row(41, 1, "2025-08-10 23:59:59.500000", 1, 2, 1, 1),
+           invoice_row(42, 1, "2025-08-10 23:59:59", 1, 2, 1, 1)]
+    t = PaymentTables(spark, write_folder(spark, invoices=inv))
+    from paytally.operators import extracts
+    half_open = {r.order_id for r in extracts.extract_card_payins(t, DEFAULTS, "2025-08-10", "2025-08-10").collect()}
+    closed = {r.order_id for r in extracts.extract_card_payins(t, DEFAULTS, "2025-08-10", "2025-08-10",
+                                                                closed_days=True).collect()}
+    assert half_open == {41, 42} and closed == {42}
+
+
+def test_card_activity_appends_to_its_own_table(spark, golden, tmp_path):
+    from paytally.plans import cards
+    path = str(tmp_path / "activity")
+    first = cards.record_activity(golden, path, DEFAULTS).collect()
+    cards.record_activity(golden, path, DEFAULTS)
+    assert spark.read.parquet(path).count() == 2 * len(first)
+    assert [r.orders_count for r in first] == sorted((r.orders_count for r in first), reverse=True)
+
+
+def test_conform_casts_known_columns(spark):
+    from paytally import schemas
+    df = spark.createDataFrame([("1", "x", "2.5")], "orders_count string, other string, amount_sum string")
+    out = schemas.conform(df, schemas.PAYMENT_SUMMARY)
+    assert dict(out.dtypes) == {"orders_count": "bigint", "other": "string", "amount_sum": "double"}
+    bad = spark.createDataFrame([("n/a",)], "orders_count string")
+    assert schemas.conform(bad, schemas.PAYMENT_SUMMARY, lenient=True).first().orders_count is None
