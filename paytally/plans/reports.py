@@ -105,15 +105,21 @@ def payer_cluster_distribution(spark, base_dir, settings: Settings = DEFAULTS):
 def cluster_migration(spark, base_dir, settings: Settings = DEFAULTS,
                       cutoff: dt.date = dt.date(2025, 8, 1)):
     """Payers whose bucket counting history up to a past local midnight
-    differs from the bucket counting the whole table."""
+    differs from the bucket counting the whole table.
+
+    One scan: invoices are first reduced to one row per (payer, id) with its
+    earliest creation time, spread evenly even for a hot payer; both counts
+    then come from one aggregation per payer."""
     t = _t(spark, base_dir)
-    inv = t.invoice().select("id", "payer_id", "created_at")
-    now = payers.payer_order_counts(t, settings, invoices=inv)
-    then = payers.payer_order_counts(t, settings, until_local_day=parse_day(cutoff), invoices=inv)
-    j = now.join(then.withColumnRenamed("orders_count", "then_count"), "payer_id", "left")
-    j = j.select("payer_id",
-                 F.coalesce(cluster_label("then_count"), F.lit(settings.missing)).alias("cluster_then"),
-                 cluster_label("orders_count").alias("cluster_now"))
+    start = ntz(payers.history_start_utc(settings))
+    cut = ntz(local_midnight_utc(parse_day(cutoff), settings.report_zone))
+    ids = (t.invoice().where((F.col("created_at") >= start) & F.col("payer_id").isNotNull())
+           .groupBy("payer_id", "id").agg(F.min("created_at").alias("first_at")))
+    c = ids.groupBy("payer_id").agg(F.count(F.lit(1)).alias("now"),
+                                    F.count_if(F.col("first_at") < cut).alias("then"))
+    j = c.select("payer_id",
+                 F.coalesce(cluster_label("then"), F.lit(settings.missing)).alias("cluster_then"),
+                 cluster_label("now").alias("cluster_now"))
     return j.where(~F.col("cluster_then").eqNullSafe(F.col("cluster_now")))
 
 

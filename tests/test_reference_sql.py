@@ -39,6 +39,7 @@ CASES = {
     "summary_slice": (reports.summary_slice, lambda: R.text("stored_payment_slice")),
     "payer_cluster_distribution": (reports.payer_cluster_distribution, lambda: R.text("payer_bucket_sizes")),
     "engine_daily_success": (reports.engine_daily_success, lambda: R.text("engine_day_success")),
+    "cluster_migration": (reports.cluster_migration, lambda: R.text("payer_bucket_moves")),
 }
 
 
