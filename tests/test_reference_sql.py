@@ -40,6 +40,14 @@ CASES = {
     "payer_cluster_distribution": (reports.payer_cluster_distribution, lambda: R.text("payer_bucket_sizes")),
     "engine_daily_success": (reports.engine_daily_success, lambda: R.text("engine_day_success")),
     "cluster_migration": (reports.cluster_migration, lambda: R.text("payer_bucket_moves")),
+    "invoice_payer_clusters": (reports.invoice_payer_clusters, lambda: R.text("invoice_history_buckets")),
+    "load_audit": (reports.load_audit, lambda: R.text("extract_day_counts")),
+    "payer_list_ingest": (reports.payer_list_ingest, lambda: R.text("payer_list_values")),
+    "card_summary_slice": (reports.card_summary_slice, lambda: R.text("stored_card_slice")),
+    "payments_summary_duplicate_keys": (reports.payments_summary_duplicate_keys, lambda: R.text("stored_duplicate_keys")),
+    "stored_summary_validation": (reports.stored_summary_validation, lambda: R.text("stored_invariants")),
+    "request_upload_windows": (reports.request_upload_windows, lambda: R.text("request_run_windows")),
+    "request_update_windows": (reports.request_update_windows, lambda: R.text("request_update_spans")),
 }
 
 
