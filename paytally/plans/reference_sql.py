@@ -79,3 +79,20 @@ def card_summary_days(order_type: str, lo: str, hi: str) -> str:
                  ("{order_type}", order_type), ("{lo}", lo), ("{hi}", hi)):
         sql = sql.replace(k, v)
     return sql
+
+
+# Half-open UTC bounds of the whole history (Moscow days 2025-03-01..2025-08-31), widened to whole buckets.
+MOSCOW_HISTORY_2025 = {
+    "D": ("2025-02-28 21:00:00", "2025-08-31 21:00:00"),
+    "W": ("2025-02-23 21:00:00", "2025-08-31 21:00:00"),
+    "M": ("2025-02-28 21:00:00", "2025-08-31 21:00:00"),
+}
+
+
+def payments_slices(slices, bounds) -> str:
+    """UNION ALL of payment-summary slices; ``bounds`` maps granularity to UTC bounds."""
+    return "\nUNION ALL\n".join(f"({payments_summary_slice(g, o, *bounds[g])})" for g, o in slices)
+
+
+def card_days_union(order_types, lo: str, hi: str) -> str:
+    return "\nUNION ALL\n".join(f"({card_summary_days(o, lo, hi)})" for o in order_types)

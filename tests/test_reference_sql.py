@@ -81,3 +81,21 @@ def test_card_summary_matches_reference(spark, root, scale, order_type):
     got, want = rows_equal(df, duck(folder), R.card_summary_days(order_type, *UTC_AUG))
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_all_slices_and_history_match_reference(spark, root, scale):
+    folder = _folder(root, scale)
+    slices = [(g, o) for o in ("invoice", "payout") for g in "DWM"]
+    got, want = rows_equal(reports.payments_summary_all_slices(spark, folder), duck(folder),
+                           R.payments_slices(slices, R.MOSCOW_AUGUST_2025))
+    assert got == want
+    t = PaymentTables(spark, folder)
+    a, b = DEFAULTS.history_first_day, DEFAULTS.history_last_day
+    df = build.summary_slices(t, DEFAULTS, {s: (a, b) for s in slices})
+    got, want = rows_equal(df, duck(folder), R.payments_slices(slices, R.MOSCOW_HISTORY_2025))
+    assert got == want
+    df = build.card_slice_rows(t, DEFAULTS, "payin", a, b).unionByName(build.card_slice_rows(t, DEFAULTS, "payout", a, b))
+    got, want = rows_equal(df, duck(folder), R.card_days_union(("payin", "payout"), "2025-03-01 00:00:00",
+                                                               "2025-09-01 00:00:00"))
+    assert got == want
