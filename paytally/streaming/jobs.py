@@ -13,6 +13,9 @@ payer above the top bucket never does again. The summary is rewritten before
 the payer counts are saved, so a batch replayed after a failure finds the
 same moved payers and rewrites the same days.
 
+A micro-batch of a file source re-reads the same files if it is evaluated
+again, so batches are not copied before use.
+
 All progress lives under ``work_dir`` (checkpoints, landed facts, counts,
 outputs), by default a fresh folder under the shared checkpoint folder.
 """
@@ -32,7 +35,7 @@ from paytally.functions import json_fields as J
 from paytally.functions.measures import cluster_label
 from paytally.functions.time import ntz, to_zone
 from paytally.operators import summaries
-from paytally.operators.joins import materialize, small
+from paytally.operators.joins import small
 from paytally.plans import build, reports
 from paytally.session import work_path
 from paytally.sinks.store import (CARDS, PAYMENTS, Layout, SummaryStore, card_scope,
@@ -87,7 +90,6 @@ def invoice_daily_summary_stream(spark: SparkSession, base_dir: str, settings: S
     local_day = F.to_date(to_zone("created_at", zone))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = materialize(df)
         landed.land(df)
         clean = landed.read()
         fresh = counts.recount(clean, df, settings)
@@ -116,7 +118,6 @@ def payout_daily_summary_stream(spark: SparkSession, base_dir: str, settings: Se
     local_day = F.to_date(to_zone("created_at", settings.report_zone))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = materialize(df)
         landed.land(df)
         days = _days(df.where(F.col("client_id").isin(list(settings.payout_clients))), local_day, first, last)
         if days:
@@ -142,7 +143,6 @@ def card_summary_stream(spark: SparkSession, base_dir: str, settings: Settings =
         landed = LandedTable(spark, f"{work}/{name}_landed", schema)
 
         def batch(df: DataFrame, batch_id: int, landed=landed, order_type=order_type, name=name) -> None:
-            df = materialize(df)
             landed.land(df)
             days = _days(df, day, first, last)
             if days:
@@ -165,7 +165,6 @@ def card_activity_stream(spark: SparkSession, base_dir: str, settings: Settings
     start = settings.card_activity_start
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = materialize(df)
         landed.land(df)
         days = sorted(d for (d,) in df.where(F.col("created_at") >= ntz(start))
                       .select(F.to_date("created_at")).distinct().collect())
@@ -193,7 +192,6 @@ def payer_order_counts_stream(spark: SparkSession, base_dir: str, settings: Sett
     counts = PayerCounts(spark, f"{work}/payer_counts")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = materialize(df)
         landed.land(df)
         counts.save(counts.recount(landed.read(), df, settings))
 
@@ -212,7 +210,6 @@ def invoice_stream_ingest(spark: SparkSession, base_dir: str, settings: Settings
     quarantine = LandedTable(spark, f"{work}/invoice_quarantine", schemas.INVOICE)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = materialize(df)
         good, bad = split_malformed(df)
         clean.land(good)
         quarantine.land(bad)

@@ -43,14 +43,15 @@ class LandedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self._stored).parquet(self.path).select(*self.schema.names)
 
-    def land(self, batch: DataFrame) -> DataFrame:
-        """Append the batch's rows whose id is not landed yet; returns them."""
-        rows = (batch.select(*self.schema.names).dropDuplicates(["id"])
-                .withColumn(DAY, F.to_date("created_at")))
-        rows = materialize(rows)
-        days = [r[0] for r in rows.select(DAY).distinct().collect()]
+    def land(self, batch: DataFrame) -> None:
+        """Append the batch's rows whose id is not landed yet.
+
+        Repeated ids are exact copies, so ``distinct()`` keeps one row per id;
+        the anti-join reads only the landed days the batch touches."""
+        rows = batch.select(*self.schema.names).distinct().withColumn(DAY, F.to_date("created_at"))
+        days = [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
         if not days:
-            return rows.drop(DAY)
+            return
         if self.exists():
             have = (self.spark.read.schema(self._stored).parquet(self.path)
                     .where(F.col(DAY).isin(days)).select("id", DAY))
@@ -58,7 +59,6 @@ class LandedTable:
         cores = self.spark.sparkContext.defaultParallelism
         (rows.repartition(max(1, min(len(days), 4 * cores)), DAY)
          .write.mode("append").partitionBy(DAY).parquet(self.path))
-        return rows.drop(DAY)
 
 
 def split_malformed(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
