@@ -51,8 +51,12 @@ class Settings:
     hot_payers: int = 1000
     # Payers below this history count are never salted.
     hot_payer_min_orders: int = 1000
-    # Salt buckets for a hot payer's facts.
+    # Salt buckets for a hot payer's facts: one per rows_per_salt history rows,
+    # at least salt_buckets and at most max_salt_buckets; also the spread of
+    # NULL join keys.
     salt_buckets: int = 32
+    rows_per_salt: int = 2_000_000
+    max_salt_buckets: int = 4096
     # Relative standard deviation for approximate distinct counts.
     approx_rsd: float = 0.01
 

@@ -61,19 +61,21 @@ def left_join_hot(left: DataFrame, right: DataFrame, key: str, row_id: str,
                   hot_keys: DataFrame, buckets: int) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (key), salting hot and NULL keys.
 
-    ``hot_keys`` holds one column ``key`` with a bounded number of rows (a
-    top-K); it is broadcast. ``row_id`` is a left column that spreads a hot
-    key's rows over ``buckets`` salt values.
+    ``hot_keys`` holds ``key`` and ``_buckets`` (salt buckets for that key)
+    with a bounded number of rows (a top-K); it is broadcast. A hot key's left
+    rows are spread over its ``_buckets`` by a hash of ``row_id`` and its right
+    row is repeated once per bucket; NULL keys are spread over ``buckets``.
     """
-    hot = F.broadcast(hot_keys.select(key).withColumn(_HOT, F.lit(True)))
+    hot = F.broadcast(hot_keys.select(key, F.col("_buckets").cast("int").alias(_HOT)))
     l = left.join(hot, key, "left")
     l = l.withColumn(
         _SALT,
-        F.when(F.col(_HOT) | F.col(key).isNull(), _spread(F.col(row_id), buckets))
+        F.when(F.col(_HOT).isNotNull(), F.pmod(F.xxhash64(F.col(row_id)), F.col(_HOT)).cast("int"))
+         .when(F.col(key).isNull(), _spread(F.col(row_id), buckets))
          .otherwise(F.lit(0)))
     r = right.join(hot, key, "left").withColumn(
         _SALT,
-        F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1)))
+        F.explode(F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.col(_HOT) - 1))
                   .otherwise(F.array(F.lit(0)))))
     out = l.drop(_HOT).join(r.drop(_HOT), [key, _SALT], "left")
     return out.drop(_SALT)

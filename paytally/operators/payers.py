@@ -49,11 +49,15 @@ def payer_clusters(tables: PaymentTables, settings: Settings,
 
 
 def hot_payers(counts: DataFrame, settings: Settings) -> DataFrame:
-    """At most ``settings.hot_payers`` payers with the largest history counts."""
+    """At most ``settings.hot_payers`` payers with the largest history counts,
+    each with its salt bucket count: one bucket per ``rows_per_salt`` history
+    rows, between ``salt_buckets`` and ``max_salt_buckets``."""
+    n = F.ceil(F.col("orders_count") / F.lit(settings.rows_per_salt))
+    buckets = F.least(F.greatest(n, F.lit(settings.salt_buckets)), F.lit(settings.max_salt_buckets))
     return (counts.where(F.col("orders_count") >= settings.hot_payer_min_orders)
             .orderBy(F.col("orders_count").desc(), F.col("payer_id"))
             .limit(settings.hot_payers)
-            .select("payer_id"))
+            .select("payer_id", buckets.cast("int").alias("_buckets")))
 
 
 def attach_history(facts: DataFrame, counts: DataFrame, settings: Settings,

@@ -13,7 +13,7 @@ def test_left_join_hot_matches_plain_join(spark):
         [(i, 7 if i % 3 == 0 else (None if i % 11 == 0 else i % 40)) for i in range(600)],
         "rid long, k long")
     right = spark.createDataFrame([(k, k * 10) for k in range(0, 35)], "k long, v long")
-    hot = spark.createDataFrame([(7,), (3,)], "k long")
+    hot = spark.createDataFrame([(7, 8), (3, 2)], "k long, _buckets int")
     got = left_join_hot(left, right, "k", "rid", hot, 8)
     want = left.join(right, "k", "left")
     assert sorted(got.select("rid", "k", "v").collect()) == sorted(want.select("rid", "k", "v").collect())
@@ -23,7 +23,7 @@ def test_attach_history_with_low_hot_threshold(spark):
     facts = spark.createDataFrame([(i, 1 if i < 50 else (None if i % 7 == 0 else i)) for i in range(120)],
                                   "order_id long, payer_id long")
     counts = spark.createDataFrame([(1, 50), (60, 1), (61, 3), (62, 12)], "payer_id long, orders_count long")
-    s = DEFAULTS.with_(hot_payer_min_orders=2, hot_payers=2, salt_buckets=5)
+    s = DEFAULTS.with_(hot_payer_min_orders=2, hot_payers=2, salt_buckets=5, rows_per_salt=10)
     got = {r.order_id: (r.orders_count, r.cluster) for r in payers.attach_history(facts, counts, s).collect()}
     assert len(got) == 120
     assert got[0] == (50, "10+") and got[60] == (1, "1") and got[61] == (3, "3 - 5")
