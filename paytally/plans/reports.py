@@ -11,12 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paytally import schemas
 from paytally.config import DEFAULTS, INVOICE, PAYIN, PAYOUT, Settings
 from paytally.functions import json_fields as J
 from paytally.functions import periods
 from paytally.functions.measures import cluster_label, money_2dp
-from paytally.functions.time import created_between, local_midnight_utc, ntz, parse_day
+from paytally.functions.time import local_midnight_utc, ntz, parse_day
 from paytally.operators import audits, extracts, payers, summaries
 from paytally.operators.joins import fits
 from paytally.plans import build

@@ -23,7 +23,6 @@ outputs), by default a fresh folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +30,12 @@ from pyspark.sql import types as T
 
 from paytally import schemas
 from paytally.config import DEFAULTS, INVOICE, PAYIN, PAYOUT, Settings
-from paytally.functions import json_fields as J
 from paytally.functions.measures import cluster_label
 from paytally.functions.time import ntz, to_zone
-from paytally.operators import summaries
 from paytally.operators.joins import small
 from paytally.plans import build, reports
 from paytally.session import work_path
-from paytally.sinks.store import (CARDS, PAYMENTS, Layout, SummaryStore, card_scope,
+from paytally.sinks.store import (CARDS, PAYMENTS, Layout, Scope, SummaryStore, card_scope,
                                   payment_scope)
 from paytally.sources.tables import PaymentTables
 from paytally.streaming.landing import LandedTable, split_malformed
@@ -172,17 +169,12 @@ def card_activity_stream(spark: SparkSession, base_dir: str, settings: Settings
             t = tables.with_table("invoice", landed.read().where(F.to_date("created_at").isin(days)))
             rows = reports.card_activity_rows(t, settings, start)
             new = rows.withColumn("created_day", F.to_date("created_at"))
-            store.replace(new, [card_scope_day(d) for d in days])
+            store.replace(new, [Scope((), d, d) for d in days])
 
     _run(fact_stream(spark, tables, "invoice"), batch, f"{work}/checkpoints/invoice", trigger)
     return store.read_or_empty().drop("created_day")
 
 
-def card_scope_day(d):
-    from paytally.sinks.store import Scope
-    return Scope((), d, d)
-
-
 def payer_order_counts_stream(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS,
                               work_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Each payer's history count and frequency bucket, from an invoice stream."""

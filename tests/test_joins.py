@@ -1,7 +1,5 @@
 """The salted hot-key join returns exactly what a plain left join returns."""
 
-from pyspark.sql import functions as F
-
 from paytally.config import DEFAULTS
 from paytally.operators import payers
 from paytally.operators.joins import left_join_hot, left_join_spread_nulls

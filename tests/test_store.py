@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from paytally import schemas
 from paytally.config import DEFAULTS
 from paytally.plans import cards, payments
-from paytally.sinks.store import CARDS, PAYMENTS, SummaryStore, payment_scope
+from paytally.sinks.store import CARDS, PAYMENTS, SummaryStore
 from paytally.sources.tables import PaymentTables
 
-from tests.builders import GOLDEN_INVOICES, invoice_row, write_folder
+from tests.builders import GOLDEN_INVOICES, write_folder
 
 D = dt.date
 
