@@ -117,11 +117,12 @@ def update(tables: PaymentTables, store: SummaryStore, granularity: str, order_t
 def _each_slice(tables, stored_rows, settings, fn) -> DataFrame:
     """``fn(new, old)`` for every stored slice over its update window. The
     recomputations of all slices come from one plan, so each order type's
-    facts are extracted and de-duplicated once."""
+    facts are extracted and de-duplicated once, and are materialised so that
+    each pairing is a small plan over summary rows."""
     marks = {(r["granularity"], r["order_type"]): r["max_date"]
              for r in S.payment_marks(stored_rows).collect()}
     windows = {s: periods.update_window(marks[s], s[0]) for s in build.ALL_SLICES if marks.get(s)}
-    new_all = build.summary_slices(tables, settings, windows)
+    new_all = materialize(build.summary_slices(tables, settings, windows))
     parts = []
     for (g, o), (a, b) in windows.items():
         new = new_all.where((F.col("granularity") == g) & (F.col("order_type") == o))
