@@ -98,3 +98,20 @@ def test_card_cycle_and_catch_up(spark, tables):
     caught = cards.catch_up(tables, store, DEFAULTS, "2025-08-04").collect()
     assert {(r.order_type, r.date) for r in caught} == {("payin", D(2025, 8, 4))}
     assert cards.catch_up(tables, store, DEFAULTS, "2025-08-04").count() == 0
+
+
+def test_diff_and_stale_keys(spark, tables):
+    new = payments.upload(tables, _store(spark, [_row(D(2025, 8, 1), "1", 1)]), "D", "invoice",
+                          DEFAULTS, "2025-08-03", "2025-08-04").collect()
+    k = [r for r in new if r.cluster == "3 - 5"][0]
+    same = tuple(k)
+    moved = list(k)
+    moved[12] = 170.004                # amount_sum: rounds to 170.0, differs from 175.0
+    only_stored = _row(D(2025, 8, 4), "zz", 3)
+    rest = [tuple(r) for r in new if r.cluster not in ("3 - 5", "2")]
+    stored = spark.createDataFrame([same, tuple(moved), only_stored] + rest, schemas.PAYMENT_SUMMARY)
+    d = payments.diff(tables, stored).collect()
+    assert len(d) == 1
+    assert (d[0].granularity, d[0].cluster, d[0].amount_sum_new, d[0].amount_sum_old) == ("D", "3 - 5", 175.0, 170.0)
+    sides = {(r.cluster, r.side) for r in payments.stale_keys(tables, stored).collect()}
+    assert sides == {("zz", "stored_only"), ("2", "new_only")}
