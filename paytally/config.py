@@ -57,8 +57,10 @@ class Settings:
     salt_buckets: int = 32
     rows_per_salt: int = 2_000_000
     max_salt_buckets: int = 4096
-    # Relative standard deviation for approximate distinct counts.
+    # Relative standard deviation for approximate distinct counts; estimates at
+    # or below exact_below are recounted exactly.
     approx_rsd: float = 0.01
+    exact_below: int = 50
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

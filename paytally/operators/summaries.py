@@ -83,9 +83,12 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
         "amount", "close_us")
     users = ("zero" if not is_invoice else "approx" if user_count == "approx" else "distinct")
     aggs = _measures(F.col("_ok"), "order_id", "distinct" if users == "distinct" else "zero")
+    keys = ["date_start", "date_end", *schemas.DIMENSIONS]
     if users == "approx":
         aggs[2] = F.approx_count_distinct("payer_id", settings.approx_rsd).cast("long").alias("user_count")
-    agg = rows.groupBy("date_start", "date_end", *schemas.DIMENSIONS).agg(*aggs)
+    agg = rows.groupBy(*keys).agg(*aggs)
+    if users == "approx":
+        agg = exact_when_small(agg, rows, keys, "payer_id", "user_count", settings)
     return agg.select(
         "date_start", "date_end", *schemas.DIMENSIONS,
         "orders_count", "success_orders_count", "user_count", *_finish(),
@@ -95,6 +98,23 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
            F.coalesce("_reject", F.lit(0)).alias("reject_amount_exact")] if keep_exact else []))
 
 
+def exact_when_small(estimates: DataFrame, rows: DataFrame, keys, value: str, out: str,
+                     settings: Settings) -> DataFrame:
+    """Replace estimated distinct counts of at most ``settings.exact_below``
+    by exact counts.
+
+    A HyperLogLog estimate is off by whole values when two of a few values
+    share a register, which for a handful of values is a large relative
+    error. Only the groups whose estimate is small are recounted exactly, from
+    the rows of those groups alone."""
+    few = estimates.where(F.col(out) <= settings.exact_below).select(*keys)
+    exact = (rows.join(few, list(keys), "left_semi").groupBy(*keys)
+             .agg(F.count_distinct(value).alias("_exact")))
+    return (estimates.join(exact, list(keys), "left")
+            .withColumn(out, F.coalesce(F.col("_exact"), F.col(out))).drop("_exact")
+            .select(*estimates.columns))
+
+
 def card_summary(facts: DataFrame, order_type: str, success: int,
                  count_col: str, settings: Settings) -> DataFrame:
     """One row per card-zone day, card token and currency; NULL tokens dropped."""

@@ -184,8 +184,9 @@ def approx_daily_distinct_cards(spark, base_dir, settings: Settings = DEFAULTS,
             else F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(settings.card_zone), F.col("created_at"))).alias("date"),
             "pan"))
     u = parts[0].unionByName(parts[1])
-    return u.groupBy("order_type", "date").agg(
+    est = u.groupBy("order_type", "date").agg(
         F.approx_count_distinct("pan", settings.approx_rsd).cast("long").alias("distinct_cards"))
+    return summaries.exact_when_small(est, u, ["order_type", "date"], "pan", "distinct_cards", settings)
 
 
 def engine_daily_success(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
