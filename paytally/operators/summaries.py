@@ -17,6 +17,7 @@ from paytally.config import INVOICE, PAYOUT, Settings
 from paytally.functions import periods
 from paytally.functions.measures import mean_seconds_2dp, money_2dp
 from paytally.functions.time import micros_between, to_zone
+from paytally.operators.joins import materialize, small
 
 _MICROS = T.DecimalType(38, 0)
 
@@ -106,8 +107,12 @@ def exact_when_small(estimates: DataFrame, rows: DataFrame, keys, value: str, ou
     A HyperLogLog estimate is off by whole values when two of a few values
     share a register, which for a handful of values is a large relative
     error. Only the groups whose estimate is small are recounted exactly, from
-    the rows of those groups alone."""
-    few = estimates.where(F.col(out) <= settings.exact_below).select(*keys)
+    the rows of those groups alone: the estimates are materialised once, and
+    the small groups' keys are broadcast when a row-count check allows, so the
+    facts are filtered map-side rather than shuffled by group."""
+    estimates = materialize(estimates)
+    few = small(estimates.where(F.col(out) <= settings.exact_below).select(*keys),
+                settings.broadcast_max_rows)
     exact = (rows.join(few, list(keys), "left_semi").groupBy(*keys)
              .agg(F.count_distinct(value).alias("_exact")))
     return (estimates.join(exact, list(keys), "left")
