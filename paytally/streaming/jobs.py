@@ -89,10 +89,11 @@ def invoice_daily_summary_stream(spark: SparkSession, base_dir: str, settings: S
     def batch(df: DataFrame, batch_id: int) -> None:
         landed.land(df)
         clean = landed.read()
-        fresh = counts.recount(clean, df, settings)
+        fresh, payer_days = counts.recount(clean, df, settings, local_day)
         moved = small(counts.moved(fresh), settings.broadcast_max_rows)
         hist = counts.merged(fresh)
-        days = _days(df.unionByName(clean.join(moved, "payer_id", "left_semi")), local_day, first, last)
+        moved_days = payer_days.join(moved, "payer_id", "left_semi").select("day")
+        days = _days(df.select(local_day.alias("day")).unionByName(moved_days), F.col("day"), first, last)
         if days:
             t = tables.with_table("invoice", clean)
             new = build.summary_slices(t, settings, {("D", INVOICE): (days[0], days[-1])}, counts=hist)

@@ -46,12 +46,19 @@ class PayerCounts:
             return self.spark.createDataFrame([], "payer_id bigint, orders_count bigint")
         return self.spark.read.schema(_SCHEMA).parquet(self.path).select("payer_id", "orders_count")
 
-    def recount(self, landed: DataFrame, batch: DataFrame, settings: Settings) -> DataFrame:
-        """Fresh history counts of the payers present in ``batch``."""
+    def recount(self, landed: DataFrame, batch: DataFrame, settings: Settings,
+                day=None) -> DataFrame | tuple[DataFrame, DataFrame]:
+        """Fresh history counts of the payers present in ``batch``; with a
+        ``day`` column expression, also the distinct (payer_id, day) pairs of
+        those payers' landed invoices, from the same single read."""
         touched = small(batch.where(F.col("payer_id").isNotNull()).select("payer_id").distinct(),
                         settings.broadcast_max_rows)
         inv = landed.join(touched, "payer_id", "left_semi")
-        return materialize(payers.payer_order_counts(None, settings, invoices=inv))
+        if day is None:
+            return materialize(payers.payer_order_counts(None, settings, invoices=inv))
+        rows = materialize(inv.select("payer_id", "id", "created_at", day.alias("day")))
+        counts = materialize(payers.payer_order_counts(None, settings, invoices=rows))
+        return counts, rows.select("payer_id", "day").distinct()
 
     def moved(self, fresh: DataFrame) -> DataFrame:
         """Payers whose frequency bucket differs between the table and ``fresh``."""
