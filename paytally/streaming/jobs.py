@@ -7,11 +7,15 @@ in the output table. Late rows simply make their (older) bucket part of the
 batch's affected set, so nothing is dropped and no watermark is needed.
 
 For invoices, a new row can also move its payer to another frequency bucket,
-which changes keys on every day that payer has facts. Only payers whose
-bucket label actually changes cause such extra days to be recomputed; a
-payer above the top bucket never does again. The summary is rewritten before
-the payer counts are saved, so a batch replayed after a failure finds the
-same moved payers and rewrites the same days.
+which changes keys on every day that payer has facts. Payer counts are kept
+as a table advanced by each batch's landed rows, and the days each payer has
+facts on as a small (payer, day) table, so a batch reads only its own rows
+and the state of the payers it touches, never the whole fact history. Only
+payers whose bucket label actually changes cause extra days to be
+recomputed; a payer above the top bucket never does again. The summary is
+rewritten before the counts are saved, and each payer's count remembers the
+last batch applied, so a batch replayed after a failure finds the same moved
+payers, rewrites the same days and counts nothing twice.
 
 A micro-batch of a file source re-reads the same files if it is evaluated
 again, so batches are not copied before use.
@@ -39,7 +43,7 @@ from paytally.sinks.store import (CARDS, PAYMENTS, Layout, Scope, SummaryStore,
                                   payment_scope)
 from paytally.sources.tables import PaymentTables
 from paytally.streaming.landing import LandedTable, split_malformed
-from paytally.streaming.state import PayerCounts
+from paytally.streaming.state import PayerCounts, PayerDays
 
 ACTIVITY = Layout(
     T.StructType(list(schemas.CARD_ACTIVITY.fields) + [T.StructField("created_day", T.DateType())]),
@@ -82,24 +86,24 @@ def invoice_daily_summary_stream(spark: SparkSession, base_dir: str, settings: S
     tables = PaymentTables(spark, base_dir)
     landed = LandedTable(spark, f"{work}/invoice_landed", schemas.INVOICE)
     counts = PayerCounts(spark, f"{work}/payer_counts")
+    payer_days = PayerDays(spark, f"{work}/payer_days")
     store = SummaryStore(spark, f"{work}/summary", PAYMENTS)
     first, last, zone = settings.history_first_day, settings.history_last_day, settings.report_zone
     local_day = F.to_date(to_zone("created_at", zone))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        landed.land(df)
-        clean = landed.read()
-        fresh, payer_days = counts.recount(clean, df, settings, local_day)
-        moved = small(counts.moved(fresh), settings.broadcast_max_rows)
-        hist = counts.merged(fresh)
-        moved_days = payer_days.join(moved, "payer_id", "left_semi").select("day")
+        added = landed.added_by(batch_id, landed.land(df, batch_id))
+        fresh, moved, save_counts = counts.advance(added, batch_id, settings)
+        payer_days.add(added, local_day)
+        moved_days = payer_days.days_of(moved, settings.broadcast_max_rows)
         days = _days(df.select(local_day.alias("day")).unionByName(moved_days), F.col("day"), first, last)
         if days:
-            t = tables.with_table("invoice", clean)
-            new = build.summary_slices(t, settings, {("D", INVOICE): (days[0], days[-1])}, counts=hist)
+            t = tables.with_table("invoice", landed.read())
+            new = build.summary_slices(t, settings, {("D", INVOICE): (days[0], days[-1])},
+                                       counts=counts.merged(fresh))
             new = new.where(F.col("date_start").isin(days))
             store.replace(new, [payment_scope("D", INVOICE, d, d) for d in days])
-        counts.save(fresh)
+        save_counts()
 
     _run(fact_stream(spark, tables, "invoice"), batch, f"{work}/checkpoints/invoice", trigger)
     return store.read_or_empty().where((F.col("granularity") == "D") & (F.col("order_type") == INVOICE))
@@ -116,7 +120,7 @@ def payout_daily_summary_stream(spark: SparkSession, base_dir: str, settings: Se
     local_day = F.to_date(to_zone("created_at", settings.report_zone))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        landed.land(df)
+        landed.land(df, batch_id)
         days = _days(df.where(F.col("client_id").isin(list(settings.payout_clients))), local_day, first, last)
         if days:
             t = tables.with_table("withdraw_engine", landed.read())
@@ -141,7 +145,7 @@ def card_summary_stream(spark: SparkSession, base_dir: str, settings: Settings =
         landed = LandedTable(spark, f"{work}/{name}_landed", schema)
 
         def batch(df: DataFrame, batch_id: int, landed=landed, order_type=order_type, name=name) -> None:
-            landed.land(df)
+            landed.land(df, batch_id)
             days = _days(df, day, first, last)
             if days:
                 t = tables.with_table(name, landed.read())
@@ -163,7 +167,7 @@ def card_activity_stream(spark: SparkSession, base_dir: str, settings: Settings
     start = settings.card_activity_start
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        landed.land(df)
+        landed.land(df, batch_id)
         days = sorted(d for (d,) in df.where(F.col("created_at") >= ntz(start))
                       .select(F.to_date("created_at")).distinct().collect())
         if days:
@@ -185,8 +189,9 @@ def payer_order_counts_stream(spark: SparkSession, base_dir: str, settings: Sett
     counts = PayerCounts(spark, f"{work}/payer_counts")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        landed.land(df)
-        counts.save(counts.recount(landed.read(), df, settings))
+        added = landed.added_by(batch_id, landed.land(df, batch_id))
+        _, _, save_counts = counts.advance(added, batch_id, settings)
+        save_counts()
 
     _run(fact_stream(spark, tables, "invoice"), batch, f"{work}/checkpoints/invoice", trigger)
     c = counts.read()
@@ -204,8 +209,8 @@ def invoice_stream_ingest(spark: SparkSession, base_dir: str, settings: Settings
 
     def batch(df: DataFrame, batch_id: int) -> None:
         good, bad = split_malformed(df)
-        clean.land(good)
-        quarantine.land(bad)
+        clean.land(good, batch_id)
+        quarantine.land(bad, batch_id)
 
     _run(fact_stream(spark, tables, "invoice"), batch, f"{work}/checkpoints/invoice", trigger)
     return clean.read()

@@ -1,11 +1,11 @@
 """Landing streamed facts in a clean table, one row per id.
 
-Each micro-batch is de-duplicated on ``id`` and anti-joined with the rows
-already landed on the same UTC days (a repeated id is an exact copy, so it
-has the same creation day); only the rest is appended. A replayed batch
-therefore adds nothing twice, and the clean table is the exactly-once record
-the downstream recomputations read. The table is partitioned by creation
-day, so the anti-join reads only the days the batch touches.
+Each micro-batch is de-duplicated and anti-joined with the rows already
+landed on the same UTC days (a repeated id is an exact copy, so it has the
+same creation day); only the rest is appended, tagged with the batch id. A
+replayed batch therefore adds nothing twice, and the rows a batch added can
+be found again by its id. The table is partitioned by creation day, so the
+anti-join and the batch lookup read only the days the batch touches.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from paytally.functions import json_fields as J
 from paytally.operators.joins import materialize
 
 DAY = "created_day"
+BATCH = "batch_id"
 
 
 class LandedTable:
@@ -27,7 +28,8 @@ class LandedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._stored = T.StructType(list(schema.fields) + [T.StructField(DAY, T.DateType())])
+        self._stored = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()),
+                                                           T.StructField(DAY, T.DateType())])
 
     def exists(self) -> bool:
         try:
@@ -38,27 +40,39 @@ class LandedTable:
                 return False
             raise
 
+    def _all(self) -> DataFrame:
+        return self.spark.read.schema(self._stored).parquet(self.path)
+
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self._stored).parquet(self.path).select(*self.schema.names)
+        return self._all().select(*self.schema.names)
 
-    def land(self, batch: DataFrame) -> None:
-        """Append the batch's rows whose id is not landed yet.
+    def days_of(self, batch: DataFrame) -> list:
+        return [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
 
-        Repeated ids are exact copies, so ``distinct()`` keeps one row per id;
-        the anti-join reads only the landed days the batch touches."""
+    def land(self, batch: DataFrame, batch_id: int = 0) -> list:
+        """Append the batch's rows whose id is not landed yet; returns the
+        UTC days the batch touches."""
         rows = batch.select(*self.schema.names).distinct().withColumn(DAY, F.to_date("created_at"))
-        days = [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
+        days = self.days_of(batch)
         if not days:
-            return
+            return days
         if self.exists():
-            have = (self.spark.read.schema(self._stored).parquet(self.path)
-                    .where(F.col(DAY).isin(days)).select("id", DAY))
+            have = self._all().where(F.col(DAY).isin(days)).select("id", DAY)
             rows = materialize(rows.join(have, ["id", DAY], "left_anti"))
         cores = self.spark.sparkContext.defaultParallelism
-        (rows.repartition(max(1, min(len(days), 4 * cores)), DAY)
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self._stored.names)
+         .repartition(max(1, min(len(days), 4 * cores)), DAY)
          .write.mode("append").partitionBy(DAY).parquet(self.path))
+        return days
+
+    def added_by(self, batch_id: int, days: list) -> DataFrame:
+        """The rows batch ``batch_id`` landed (also after a replay of it)."""
+        if not days or not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        return (self._all().where(F.col(DAY).isin(days) & (F.col(BATCH) == batch_id))
+                .select(*self.schema.names))
 
 
 def split_malformed(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,84 +1,131 @@
-"""Per-payer history counts kept as a table, revised batch by batch.
+"""Per-payer state kept as tables and advanced batch by batch.
 
-Counts are recounted from the landed invoices for the payers a batch
-touches, never incremented, so replaying a batch cannot count twice. The
-table is partitioned by a hash bucket of ``payer_id`` and only touched
-buckets are rewritten.
+* ``PayerCounts``: each payer's history count. A batch adds the distinct
+  invoices it landed; each payer row remembers the last batch applied to it,
+  so replaying a batch leaves it unchanged.
+* ``PayerDays``: the distinct (payer, local day) pairs of the landed
+  invoices, so the days a payer has facts on are found without reading facts.
+
+Both are partitioned by a hash bucket of ``payer_id``; only touched buckets
+are read and rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytally.config import Settings
 from paytally.functions.measures import cluster_label
+from paytally.functions.time import ntz
 from paytally.operators import payers
 from paytally.operators.joins import materialize, small
 
 BUCKETS = 64
-_SCHEMA = T.StructType([T.StructField("payer_id", T.LongType()),
-                        T.StructField("orders_count", T.LongType()),
-                        T.StructField("bucket", T.IntegerType())])
 
 
-def _bucket(col="payer_id"):
+def _bucket(col="payer_id") -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
-class PayerCounts:
+class _BucketedTable:
+    schema: T.StructType
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
         try:
-            self.spark.read.schema(_SCHEMA).parquet(self.path).limit(0).collect()
+            self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
             return True
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return False
             raise
 
-    def read(self) -> DataFrame:
+    def _read(self, buckets=None) -> DataFrame:
         if not self.exists():
-            return self.spark.createDataFrame([], "payer_id bigint, orders_count bigint")
-        return self.spark.read.schema(_SCHEMA).parquet(self.path).select("payer_id", "orders_count")
-
-    def recount(self, landed: DataFrame, batch: DataFrame, settings: Settings,
-                day=None) -> DataFrame | tuple[DataFrame, DataFrame]:
-        """Fresh history counts of the payers present in ``batch``; with a
-        ``day`` column expression, also the distinct (payer_id, day) pairs of
-        those payers' landed invoices, from the same single read."""
-        touched = small(batch.where(F.col("payer_id").isNotNull()).select("payer_id").distinct(),
-                        settings.broadcast_max_rows)
-        inv = landed.join(touched, "payer_id", "left_semi")
-        if day is None:
-            return materialize(payers.payer_order_counts(None, settings, invoices=inv))
-        rows = materialize(inv.select("payer_id", "id", "created_at", day.alias("day")))
-        counts = materialize(payers.payer_order_counts(None, settings, invoices=rows))
-        return counts, rows.select("payer_id", "day").distinct()
-
-    def moved(self, fresh: DataFrame) -> DataFrame:
-        """Payers whose frequency bucket differs between the table and ``fresh``."""
-        old = self.read().withColumnRenamed("orders_count", "_old")
-        j = fresh.join(old, "payer_id", "left")
-        return j.where(~cluster_label("orders_count").eqNullSafe(cluster_label("_old"))).select("payer_id")
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(self.path)
+        return df if buckets is None else df.where(F.col("bucket").isin(buckets))
+
+    def _overwrite(self, rows: DataFrame, buckets: list) -> None:
+        cores = self.spark.sparkContext.defaultParallelism
+        (rows.select(*self.schema.names).repartition(max(1, min(len(buckets), 4 * cores)), "bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path))
+
+
+class PayerCounts(_BucketedTable):
+    schema = T.StructType([T.StructField("payer_id", T.LongType()),
+                           T.StructField("orders_count", T.LongType()),
+                           T.StructField("applied_batch", T.LongType()),
+                           T.StructField("bucket", T.IntegerType())])
+
+    def read(self) -> DataFrame:
+        return self._read().select("payer_id", "orders_count")
+
+    def advance(self, added: DataFrame, batch_id: int, settings: Settings):
+        """Counts after adding the invoices ``added`` by batch ``batch_id``.
+
+        Returns (fresh, moved, save): the new counts of the payers this batch
+        changes, the payers whose frequency bucket changes, and a function
+        that writes the new state. A batch already applied changes nothing."""
+        start = ntz(payers.history_start_utc(settings))
+        inc = (added.where((F.col("created_at") >= start) & F.col("payer_id").isNotNull())
+               .groupBy("payer_id").agg(F.count_distinct("id").alias("_inc"))
+               .withColumn("bucket", _bucket()))
+        inc = materialize(inc)
+        buckets = [r[0] for r in inc.select("bucket").distinct().collect()]
+        old = materialize(self._read(buckets))
+        j = old.join(inc.drop("bucket"), "payer_id", "full")
+        apply = F.col("_inc").isNotNull() & (F.col("applied_batch").isNull()
+                                             | (F.col("applied_batch") < F.lit(batch_id)))
+        new = j.select(
+            "payer_id",
+            F.when(apply, F.coalesce("orders_count", F.lit(0)) + F.col("_inc"))
+             .otherwise(F.col("orders_count")).alias("orders_count"),
+            F.when(apply, F.lit(batch_id).cast("long")).otherwise(F.col("applied_batch")).alias("applied_batch"),
+            _bucket().alias("bucket"),
+            apply.alias("_changed"), F.col("orders_count").alias("_old"))
+        new = materialize(new)
+        changed = new.where("_changed")
+        fresh = changed.select("payer_id", "orders_count")
+        moved = changed.where(~cluster_label("orders_count").eqNullSafe(cluster_label("_old"))).select("payer_id")
+
+        def save() -> None:
+            if buckets:
+                self._overwrite(new.drop("_changed", "_old"), buckets)
+
+        return fresh, moved, save
 
     def merged(self, fresh: DataFrame) -> DataFrame:
         """All counts, with ``fresh`` replacing the stored value of its payers."""
         return self.read().join(fresh.select("payer_id"), "payer_id", "left_anti").unionByName(fresh)
 
-    def save(self, fresh: DataFrame) -> None:
-        rows = fresh.withColumn("bucket", _bucket())
-        buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+
+class PayerDays(_BucketedTable):
+    schema = T.StructType([T.StructField("payer_id", T.LongType()),
+                           T.StructField("day", T.DateType()),
+                           T.StructField("bucket", T.IntegerType())])
+
+    def add(self, added: DataFrame, day: Column) -> None:
+        pairs = (added.where(F.col("payer_id").isNotNull())
+                 .select("payer_id", day.alias("day")).distinct().withColumn("bucket", _bucket()))
+        pairs = materialize(pairs)
+        buckets = [r[0] for r in pairs.select("bucket").distinct().collect()]
         if not buckets:
             return
-        keep = (self.spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("bucket").isin(buckets))
-                .join(fresh.select("payer_id"), "payer_id", "left_anti")) if self.exists() else None
-        out = rows if keep is None else keep.unionByName(rows)
-        out = materialize(out)
-        cores = self.spark.sparkContext.defaultParallelism
-        (out.repartition(max(1, min(len(buckets), 4 * cores)), "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        rows = materialize(self._read(buckets).unionByName(pairs).distinct())
+        self._overwrite(rows, buckets)
+
+    def days_of(self, payer_ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
+        """Distinct days on which any of ``payer_ids`` has landed invoices."""
+        ids = materialize(payer_ids.select("payer_id").distinct().withColumn("bucket", _bucket()))
+        buckets = [r[0] for r in ids.select("bucket").distinct().collect()]
+        if not buckets:
+            return self.spark.createDataFrame([], "day date")
+        return (self._read(buckets).join(small(ids, max_broadcast_rows), ["payer_id", "bucket"], "left_semi")
+                .select("day").distinct())

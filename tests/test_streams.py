@@ -93,3 +93,37 @@ def test_count_streams(spark, root):
                     .where(F.col("json_ok") | F.col("extra").isNull()).select("id"))
     assert clean.count() == clean.select("id").distinct().count()
     assert sorted(r.id for r in clean.select("id").collect()) == sorted(r.id for r in expected_ids.collect())
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from paytally import schemas
+    from paytally.streaming.landing import LandedTable
+    from paytally.streaming.state import PayerCounts, PayerDays
+    from tests.builders import invoice_row
+    rows = [invoice_row(1, 10, "2025-05-01 10:00:00", 1, 2, 1, 1),
+            invoice_row(2, 10, "2025-05-02 10:00:00", 1, 2, 1, 1),
+            invoice_row(2, 10, "2025-05-02 10:00:00", 1, 2, 1, 1),
+            invoice_row(3, 11, "2025-05-02 10:00:00", 1, 2, 1, 1)]
+    batch = spark.createDataFrame(rows, schemas.INVOICE)
+    landed = LandedTable(spark, str(tmp_path / "landed"), schemas.INVOICE)
+    counts = PayerCounts(spark, str(tmp_path / "counts"))
+    days = PayerDays(spark, str(tmp_path / "days"))
+    for attempt in range(2):
+        added = landed.added_by(7, landed.land(batch, 7))
+        fresh, moved, save = counts.advance(added, 7, DEFAULTS)
+        days.add(added, F.to_date("created_at"))
+        if attempt == 0:
+            assert sorted(r.payer_id for r in moved.collect()) == [10, 11]
+        else:
+            assert fresh.count() == 0 and moved.count() == 0
+        save()
+    assert landed.read().count() == 3
+    assert sorted((r.payer_id, r.orders_count) for r in counts.read().collect()) == [(10, 2), (11, 1)]
+    got = sorted(r.day.isoformat() for r in days.days_of(spark.createDataFrame([(10,)], "payer_id long"), 1000).collect())
+    assert got == ["2025-05-01", "2025-05-02"]
+    nxt = spark.createDataFrame([invoice_row(4, 10, "2025-05-03 10:00:00", 1, 2, 1, 1)], schemas.INVOICE)
+    added = landed.added_by(8, landed.land(nxt, 8))
+    fresh, moved, save = counts.advance(added, 8, DEFAULTS)
+    assert [(r.payer_id, r.orders_count) for r in fresh.collect()] == [(10, 3)]
+    assert [r.payer_id for r in moved.collect()] == [10]
