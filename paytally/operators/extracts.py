@@ -55,17 +55,20 @@ def h2h_invoices(tables: PaymentTables, settings: Settings, lo, hi) -> DataFrame
 
 
 def invoice_facts(tables: PaymentTables, settings: Settings, first_day, last_day,
-                  utc_bounds=None) -> DataFrame:
+                  utc_bounds=None, with_payer_ip: bool = True) -> DataFrame:
     """Enriched H2H invoices of the inclusive local days [first_day, last_day]
     (or of explicit half-open ``utc_bounds``).
 
     Columns: the public extract's columns plus ``currency_id``,
-    ``created_utc`` and ``close_us`` (microseconds to finish).
+    ``created_utc`` and ``close_us`` (microseconds to finish). Without
+    ``with_payer_ip`` the payer IP is NULL and stays out of the de-duplicating
+    shuffle (summaries never use it).
     """
     lo, hi = utc_bounds or day_range_utc(first_day, last_day, settings.report_zone)
     payload = J.parse_payload("extra")
+    ip = F.col("payer_ip") if with_payer_ip else F.lit(None).cast("string").alias("payer_ip")
     rows = (h2h_invoices(tables, settings, lo, hi)
-            .select(F.col("id").alias("order_id"), "amount", "payer_id", "payer_ip",
+            .select(F.col("id").alias("order_id"), "amount", "payer_id", ip,
                     "created_at", "finished_at", "client_id", "status_id", "engine_id",
                     "currency_id", *J.bin_info(payload))
             .distinct())

@@ -46,7 +46,7 @@ def summary_slices(tables: PaymentTables, settings: Settings,
         lo = min(w[0] for w in wins.values())
         hi = max(w[1] for w in wins.values())
         if o == INVOICE:
-            facts = extracts.invoice_facts(tables, settings, lo, hi)
+            facts = extracts.invoice_facts(tables, settings, lo, hi, with_payer_ip=False)
             hist = counts if counts is not None else payers.payer_order_counts(tables, settings)
             facts = payers.attach_history(facts, hist, settings)
         else:

@@ -66,7 +66,7 @@ def payer_clusters(spark, base_dir, settings: Settings = DEFAULTS):
 def invoice_payer_clusters(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
     t = _t(spark, base_dir)
     facts = extracts.invoice_facts(t, settings, first_day or settings.window_start,
-                                   last_day or settings.window_end)
+                                   last_day or settings.window_end, with_payer_ip=False)
     return payers.invoice_payer_clusters(facts, payers.payer_order_counts(t, settings), settings)
 
 
@@ -91,7 +91,7 @@ def payer_lookup(spark, base_dir, settings: Settings = DEFAULTS, payer_list: Dat
 
 def window_distinct_payers(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
     f = extracts.invoice_facts(_t(spark, base_dir), settings, first_day or settings.window_start,
-                               last_day or settings.window_end)
+                               last_day or settings.window_end, with_payer_ip=False)
     return f.where(F.col("payer_id").isNotNull()).select("payer_id").distinct()
 
 
@@ -125,7 +125,7 @@ def cluster_migration(spark, base_dir, settings: Settings = DEFAULTS,
 def load_audit(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
     t = _t(spark, base_dir)
     a, b = first_day or settings.window_start, last_day or settings.window_end
-    inv = payers.attach_history(extracts.invoice_facts(t, settings, a, b),
+    inv = payers.attach_history(extracts.invoice_facts(t, settings, a, b, with_payer_ip=False),
                                 payers.payer_order_counts(t, settings), settings)
     i = inv.groupBy("processing_date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -195,7 +195,7 @@ def engine_daily_success(spark, base_dir, settings: Settings = DEFAULTS, first_d
     of the same facts the payments summary reads."""
     t = _t(spark, base_dir)
     f = extracts.invoice_facts(t, settings, first_day or settings.window_start,
-                               last_day or settings.window_end)
+                               last_day or settings.window_end, with_payer_ip=False)
     ok = F.col("status_id").eqNullSafe(F.lit(settings.invoice_success))
     g = f.groupBy(F.col("processing_date").alias("date"), "engine_id", "engine").agg(
         F.count(F.lit(1)).alias("orders_count"), F.count_if(ok).alias("success_orders_count"),
@@ -233,7 +233,7 @@ def card_payments_reconcile(spark, base_dir, settings: Settings = DEFAULTS):
     t = _t(spark, base_dir)
     a, b = settings.history_first_day, settings.history_last_day
     span = (local_midnight_utc(a, "UTC"), local_midnight_utc(b + dt.timedelta(days=1), "UTC"))
-    pay = [extracts.invoice_facts(t, settings, a, b, utc_bounds=span).select(F.lit(PAYIN).alias("order_type"), "currency", "amount"),
+    pay = [extracts.invoice_facts(t, settings, a, b, utc_bounds=span, with_payer_ip=False).select(F.lit(PAYIN).alias("order_type"), "currency", "amount"),
            extracts.payout_facts(t, settings, a, b, utc_bounds=span).select(F.lit(PAYOUT).alias("order_type"), "currency", "amount")]
     pay_side = (reduce(DataFrame.unionByName, pay)
                 .withColumn("currency", F.coalesce("currency", F.lit(settings.missing)))
