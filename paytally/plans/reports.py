@@ -17,7 +17,7 @@ from paytally.functions import periods
 from paytally.functions.measures import cluster_label, money_2dp
 from paytally.functions.time import local_midnight_utc, ntz, parse_day
 from paytally.operators import audits, extracts, payers, summaries
-from paytally.operators.joins import fits
+from paytally.operators.joins import fits, small
 from paytally.plans import build
 from paytally.sources import payer_list as PL
 from paytally.sources import stored
@@ -164,7 +164,8 @@ def card_activity(spark, base_dir, settings: Settings = DEFAULTS, since: dt.date
 def card_activity_rows(t: PaymentTables, settings: Settings, start: dt.datetime):
     """Unordered card activity counts of the invoices of ``t``."""
     inv = t.invoice().where(F.col("created_at") >= ntz(start))
-    types = F.broadcast(extracts.reported_order_types(t, settings))
+    types = small(extracts.reported_order_types(t, settings), settings.broadcast_max_rows,
+                  t.memo_key("invoice_order_type_list"))
     inv = inv.join(types, inv["order_type_id"] == types["id"], "left_semi")
     rows = inv.select("id", "created_at", J.card_pan(J.parse_payload("extra")).alias("pan"))
     return summaries.card_activity_counts(rows)
@@ -327,9 +328,11 @@ def request_update_windows(spark, base_dir, settings: Settings = DEFAULTS):
         F.col("granularity").alias("_g"), F.col("order_type").alias("_o"), F.col("max_date").alias("_ph"))
     cm = stored.card_marks(t.card_summary()).select(
         F.col("order_type").alias("_co"), F.col("max_date").alias("_ch"))
-    j = (r.join(F.broadcast(pm), (r["job"] == F.lit("summary")) & (r["granularity"] == pm["_g"])
+    pm = small(pm, settings.broadcast_max_rows)
+    cm = small(cm, settings.broadcast_max_rows)
+    j = (r.join(pm, (r["job"] == F.lit("summary")) & (r["granularity"] == pm["_g"])
                 & (r["order_type"] == pm["_o"]), "left")
-          .join(F.broadcast(cm), (r["job"] == F.lit("card")) & (r["order_type"] == cm["_co"]), "left"))
+          .join(cm, (r["job"] == F.lit("card")) & (r["order_type"] == cm["_co"]), "left"))
     h = F.when(F.col("job") == "summary", F.col("_ph")).when(F.col("job") == "card", F.col("_ch"))
     g = F.when(F.col("job") == "card", F.lit("D")).otherwise(F.col("granularity"))
     lo, hi = periods.update_window_cols(h, g)
