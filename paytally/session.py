@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "paytally",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
@@ -30,6 +31,9 @@ def build_session(master: str | None = None, app: str = "paytally",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        # Takes effect only when this call starts the JVM (local runs).
+        conf["spark.driver.memory"] = driver_memory
     for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
