@@ -1,0 +1,36 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paytally.operators.joins import materialize
+
+
+def _toward_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+    """Links each neighbour of a node (the larger ones, or the node and its smaller ones) to the
+    smallest node among them; no list of neighbours is ever gathered."""
+    if larger_only:
+        edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    near = edges.join(least, "a")
+    if larger_only:
+        return near.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b"))) \
+        .filter("a > b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest reachable node) of every node that isn't smallest itself.
+
+    ``links``: columns ``a`` and ``b``. Alternates between linking larger and smaller neighbours to
+    the smallest one until every component is a star; each turn is written to the shared folder."""
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    seen = None
+    while True:
+        edges = materialize(_toward_smallest(_toward_smallest(edges, True), False))
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == seen:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        seen = now
