@@ -60,6 +60,11 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _is_octet(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) < 4 and int(value or 0) < 256
+
+
 def strict_spans(text: str) -> list[S.Span]:
     """Leftmost matches of the strict patterns; a match that fails its check is passed over."""
     out, free = [], 0
@@ -73,7 +78,7 @@ def strict_spans(text: str) -> list[S.Span]:
             out.append(("email", start, host.end()))
             free = host.end()
         at = text.find("@", free)
-    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p := p.lstrip("0")) < 4 and int(p or 0) < 256 for p in m.groups())]
+    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_octet, m.groups()))]
     out += [("card", *m.span()) for m in _CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     out += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return out
