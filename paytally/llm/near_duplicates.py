@@ -133,9 +133,27 @@ def _summaries(docs: DataFrame, percent: int) -> DataFrame:
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """False only for pairs that the sketches or the sizes prove to be less similar."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    apart = sum((F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in _SKETCH[1:]),
-                F.bit_count(F.col(f"{x}.{_SKETCH[0]}").bitwiseXOR(F.col(f"{y}.{_SKETCH[0]}"))))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * _apart(x, y) <= (100 - percent) * (n + m))
+
+
+def _apart(x: str, y: str) -> Column:
+    """So many shingles at least are in only one of the two sets."""
+    bits = [F.bit_count(F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))) for s in _SKETCH]
+    return sum(bits[1:], bits[0])
+
+
+def _nearest(met: DataFrame, facts: DataFrame, percent: int, most: int = 2) -> DataFrame:
+    """For each document the ``most`` likely copies among those it met that have a smaller id.
+
+    These links only save work later on, so pairs too long for their sketches count only if they
+    met in several lists."""
+    x, y = (facts.select(F.col("doc_id").alias(c), *facts.columns[1:]) for c in "ab")
+    size = F.col("x.n") + F.col("y.n")
+    near = Window.partitionBy("b").orderBy(F.col("apart") / F.col("size"), "a")
+    return met.join(x.alias("x"), "a").join(y.alias("y"), "b") \
+        .filter(_may_be_similar("x", "y", percent) & ((F.col("lists") > 1) | (size < 2000))) \
+        .select("a", "b", _apart("x", "y").alias("apart"), size.alias("size")) \
+        .withColumn("turn", F.row_number().over(near)).filter(F.col("turn") <= most).select("a", "b")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -178,11 +196,9 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = materialize(entries.select("*", F.lag("doc_id").over(mixed).alias("before"), F.lead("doc_id").over(mixed).alias("after"))
                           .filter("before is not null or after is not null").drop("after"))
 
-    def filtered(pairs: DataFrame) -> DataFrame:
-        x, y = (facts.select(F.col("doc_id").alias(c), *facts.columns[1:]) for c in "ab")
-        return pairs.join(x.alias("x"), "a").join(y.alias("y"), "b").filter(_may_be_similar("x", "y", percent)).select("a", "b")
-    met = entries.filter("before <> doc_id").select(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")).distinct()
-    links = materialize(_similar(docs, filtered(met), percent))
+    met = entries.filter("before <> doc_id").groupBy(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")) \
+        .agg(F.count("*").alias("lists"))
+    links = materialize(_similar(docs, _nearest(met, facts, percent), percent))
     groups = components(links)
 
     pairs = _across_groups(entries, facts, groups, percent)
@@ -196,7 +212,11 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def _across_groups(entries: DataFrame, facts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share as many prefix tokens as the less costly of the two asks for."""
+    """Pairs of different components that share enough prefix tokens.
+
+    That is as many as the less costly of the two asks for. Besides, of the set whose prefix ends first
+    only the rest can hold more shared tokens, so what a similar pair must share beyond the longer of
+    both rests has to be in the prefixes."""
     placed = entries.select("token", "doc_id", "level").join(groups, F.col("doc_id") == F.col("node"), "left") \
         .select("token", "doc_id", "level", F.coalesce("component", "doc_id").alias("component"))
     sizes = placed.groupBy("token", "component").agg(F.count("*").alias("members"))
@@ -210,8 +230,10 @@ def _across_groups(entries: DataFrame, facts: DataFrame, groups: DataFrame, perc
     x, y = side.filter("minor").alias("x"), side.alias("y")
     meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) \
         & (~F.col("y.minor") | (F.col("x.doc_id") < F.col("y.doc_id"))) & _may_be_similar("x", "y", percent)
+    rest = [F.ceil(F.col(f"{s}.n") * percent / 100) - F.col(f"{s}.asked") for s in "xy"]
+    needed = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest(*rest)
     return x.join(y, meet).groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")) \
-        .agg(F.count("*").alias("shared"), F.min(F.least("x.asked", "y.asked")).alias("asked")) \
+        .agg(F.count("*").alias("shared"), F.max(F.greatest(needed, F.least("x.asked", "y.asked"))).alias("asked")) \
         .filter("shared >= asked").select("a", "b")
 
 
