@@ -184,8 +184,8 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     rows = materialize(_summaries(docs, percent))
     full = rows.filter("n > 0 and doc_id is not null")
     same = ["n", "sum1", "sum2"]
-    classes = full.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
-    copies = materialize(full.select("doc_id", *same).join(classes, same).filter("doc_id > first").select("doc_id", "first"))
+    classes = materialize(full.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last"))
+    copies = materialize(full.select("doc_id", *same).join(small(classes, BROADCAST_IDS), same).filter("doc_id > first").select("doc_id", "first"))
     one = full.join(small(copies.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti")
     facts = one.select("doc_id", "n", *_SKETCH)
 

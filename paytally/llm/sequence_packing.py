@@ -6,7 +6,9 @@ program (how often to use each way of filling a sequence, so that every length i
 covered) is solved by multiplicative weights: lengths still short of their demand
 keep a high price, and a knapsack over all capacities finds the filling worth most
 at these prices. The fractional solution is rounded down and what remains is filled
-largest first. The pieces then look up their places by length and rank.
+largest first. Where many lengths are over half a sequence, filling largest first from
+the start can take fewer sequences; the shorter of the two plans is used. The pieces
+then look up their places by length and rank.
 """
 
 from __future__ import annotations
@@ -74,8 +76,13 @@ def fullest(prices: np.ndarray, lengths: np.ndarray, size: int) -> dict[int, int
     return filling
 
 
-def plan_fillings(demand: dict[int, int], size: int, rounds: int = 300, rate: float = 4.0) -> list[tuple[int, dict[int, int]]]:
+def plan_fillings(demand: dict[int, int], size: int) -> list[tuple[int, dict[int, int]]]:
     """How often to use which filling, so that every piece in ``demand`` (count by length) has a place."""
+    return min((_plan(demand, size, rounds) for rounds in (300, 0)), key=lambda plan: sum(times for times, _ in plan))
+
+
+def _plan(demand: dict[int, int], size: int, rounds: int, rate: float = 4.0) -> list[tuple[int, dict[int, int]]]:
+    """A plan from ``rounds`` turns of multiplicative weights, completed largest first."""
     lengths = np.array(sorted(demand))
     if not len(lengths):
         return []
