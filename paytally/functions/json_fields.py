@@ -28,7 +28,8 @@ def _c(x) -> Column:
 
 
 def parse_payload(extra) -> Column:
-    return F.from_json(_c(extra), PAYLOAD, {"mode": "PERMISSIVE"})
+    """The payload's known fields; NULL where the text isn't well-formed JSON."""
+    return F.when(json_ok(extra), F.from_json(_c(extra), PAYLOAD, {"mode": "PERMISSIVE"}))
 
 
 def bin_info(payload: Column) -> list[Column]:
@@ -42,8 +43,16 @@ def card_pan(payload: Column) -> Column:
     return payload["cardDetails"]["pan"]
 
 
+#: A JSON string: no raw control characters, quotes only behind a backslash.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+
+
 def json_ok(extra) -> Column:
-    """True for non-NULL well-formed JSON text, false otherwise."""
+    """True for text that is exactly one well-formed JSON value, false otherwise.
+
+    Spark's parser takes single quotes and raw line breaks in strings, and stops after the first
+    value. So the text must be the one element of an array, and no quote may be left once its
+    proper strings are taken out. Repeated keys are well-formed."""
     e = _c(extra)
-    return (e.isNotNull() & (F.get_json_object(e, "$").isNotNull()
-                             | (F.trim(e) == F.lit("null"))))
+    one = F.json_array_length(F.concat(F.lit("["), e, F.lit("]"))) == 1
+    return F.coalesce(one & ~F.regexp_replace(e, _STRING, "").rlike("[\"']"), F.lit(False))

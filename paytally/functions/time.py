@@ -9,6 +9,7 @@ reader as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -18,13 +19,18 @@ from pyspark.sql import types as T
 _UTC = ZoneInfo("UTC")
 
 
+def given(value, default):
+    """``value``, or ``default`` where none is given; a blank text is a value, and no valid day."""
+    return default if value is None else value
+
+
 def parse_day(value) -> dt.date:
-    """A date from a ``date`` or strict ``YYYY-MM-DD`` text; anything else raises."""
+    """A date from a ``date`` or a ``YYYY-MM-DD`` text, outer blanks aside; anything else raises."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    if isinstance(value, str):
+    if isinstance(value, str) and re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", value.strip()):
         try:
             return dt.date.fromisoformat(value.strip())
         except ValueError as e:

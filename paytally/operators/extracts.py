@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paytally.config import Settings
 from paytally.functions import json_fields as J
-from paytally.functions.time import created_between, day_range_utc, micros_between, to_zone
+from paytally.functions.time import given, created_between, day_range_utc, micros_between, to_zone
 from paytally.operators.joins import left_join_spread_nulls, small
 from paytally.sources.tables import PaymentTables
 
@@ -96,8 +96,8 @@ def extract_invoices(tables: PaymentTables, settings: Settings,
                      first_day=None, last_day=None) -> DataFrame:
     """H2H invoices of a window of local days, with names and card-issuer
     fields; timestamps shown in the reporting zone."""
-    f = invoice_facts(tables, settings, first_day or settings.window_start,
-                      last_day or settings.window_end)
+    f = invoice_facts(tables, settings, given(first_day, settings.window_start),
+                      given(last_day, settings.window_end))
     return f.select(*[F.col(c) for c in INVOICE_EXTRACT_COLUMNS[:4]],
                     F.col("created_local").alias("created_at"),
                     F.col("finished_local").alias("finished_at"),
@@ -134,8 +134,8 @@ def payout_facts(tables: PaymentTables, settings: Settings, first_day, last_day,
 def extract_payouts(tables: PaymentTables, settings: Settings,
                     first_day=None, last_day=None) -> DataFrame:
     """Payout attempts of allow-listed merchants in a window of local days."""
-    f = payout_facts(tables, settings, first_day or settings.window_start,
-                     last_day or settings.window_end)
+    f = payout_facts(tables, settings, given(first_day, settings.window_start),
+                     given(last_day, settings.window_end))
     return f.select("attempt_id", "order_id", "amount",
                     F.col("created_local").alias("created_at"),
                     F.col("finished_local").alias("finished_at"),
@@ -154,8 +154,8 @@ def _card_days(settings: Settings, first_day, last_day, closed_days: bool):
     """UTC bounds of card-zone days, and the extra per-day filter that ends each
     day at 23:59:59 when ``closed_days`` is set (the rest of that last second
     is then left out)."""
-    lo, hi = day_range_utc(first_day or settings.window_start,
-                           last_day or settings.window_end, settings.card_zone)
+    lo, hi = day_range_utc(given(first_day, settings.window_start),
+                           given(last_day, settings.window_end), settings.card_zone)
     extra = None
     if closed_days:
         local = to_zone("created_at", settings.card_zone)

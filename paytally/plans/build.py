@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paytally.config import INVOICE, PAYIN, PAYOUT, Settings
 from paytally.functions import periods
-from paytally.functions.time import parse_day
+from paytally.functions.time import given, parse_day
 from paytally.operators import extracts, payers, summaries
 from paytally.sources.tables import PaymentTables
 
@@ -65,8 +65,8 @@ def summary_slices(tables: PaymentTables, settings: Settings,
 def summary_slice_rows(tables: PaymentTables, settings: Settings, granularity: str,
                        order_type: str, first_day=None, last_day=None,
                        counts: DataFrame | None = None) -> DataFrame:
-    a = parse_day(first_day or settings.window_start)
-    b = parse_day(last_day or settings.window_end)
+    a = parse_day(given(first_day, settings.window_start))
+    b = parse_day(given(last_day, settings.window_end))
     return summary_slices(tables, settings, {(granularity, order_type): (a, b)}, counts)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paytally import schemas
 from paytally.config import DEFAULTS, PAYIN, PAYOUT, Settings
 from paytally.functions import periods
-from paytally.functions.time import parse_day
+from paytally.functions.time import given, parse_day
 from paytally.operators import compare
 from paytally.plans import build
 from paytally.sinks.store import SummaryStore, card_scope
@@ -35,7 +35,7 @@ def _write_days(tables: PaymentTables, store: SummaryStore, settings: Settings,
 def upload(tables: PaymentTables, store: SummaryStore, order_type: str,
            settings: Settings = DEFAULTS, day=None) -> DataFrame:
     """Replace one card-zone day of one order type; returns the rows written."""
-    d = parse_day(day or settings.run_day)
+    d = parse_day(given(day, settings.run_day))
     return _write_days(tables, store, settings, {order_type: (d, d)})
 
 
@@ -68,7 +68,7 @@ def full_cycle(tables: PaymentTables, store: SummaryStore, settings: Settings =
     A failure of one order type does not stop the other; it is raised after
     both have run. Returns the stored rows of each order type from its update
     window start through the run day."""
-    d = parse_day(day or settings.run_day)
+    d = parse_day(given(day, settings.run_day))
     starts, errors = {}, []
     for o in ORDER_TYPES:
         try:
@@ -88,14 +88,14 @@ def full_cycle(tables: PaymentTables, store: SummaryStore, settings: Settings =
 
 def backfill(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
              first_day=None, last_day=None) -> DataFrame:
-    a = parse_day(first_day or settings.history_first_day)
-    b = parse_day(last_day or settings.history_last_day)
+    a = parse_day(given(first_day, settings.history_first_day))
+    b = parse_day(given(last_day, settings.history_last_day))
     return _write_days(tables, store, settings, {o: (a, b) for o in (PAYIN, PAYOUT)})
 
 
 def catch_up(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
              as_of=None) -> DataFrame:
-    until = parse_day(as_of or settings.run_day)
+    until = parse_day(given(as_of, settings.run_day))
     marks = {r["order_type"]: r["max_date"] for r in S.card_marks(store.read()).collect()}
     windows = {}
     for o in (PAYIN, PAYOUT):
@@ -124,7 +124,7 @@ def record_activity(tables: PaymentTables, activity_path: str, settings: Setting
     the card summary) and return the appended rows, busiest first."""
     from paytally.plans.reports import card_activity_rows
     from paytally.operators.joins import materialize
-    rows = materialize(card_activity_rows(tables, settings, since or settings.card_activity_start))
+    rows = materialize(card_activity_rows(tables, settings, given(since, settings.card_activity_start)))
     rows.write.mode("append").parquet(activity_path)
     return rows.orderBy(F.col("orders_count").desc(), F.col("created_at"), F.col("pan"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paytally import schemas
 from paytally.config import DEFAULTS, INVOICE, PAYOUT, Settings
 from paytally.functions import periods
-from paytally.functions.time import parse_day
+from paytally.functions.time import given, parse_day
 from paytally.operators import compare
 from paytally.operators.joins import materialize
 from paytally.plans import build
@@ -44,8 +44,8 @@ def _write_slices(tables: PaymentTables, store: SummaryStore, settings: Settings
 def upload(tables: PaymentTables, store: SummaryStore, granularity: str, order_type: str,
            settings: Settings = DEFAULTS, first_day=None, last_day=None) -> DataFrame:
     """Replace the buckets of one slice over a window; returns the rows written."""
-    a = parse_day(first_day or settings.window_start)
-    b = parse_day(last_day or settings.window_end)
+    a = parse_day(given(first_day, settings.window_start))
+    b = parse_day(given(last_day, settings.window_end))
     return _write_slices(tables, store, settings, {(granularity, order_type): (a, b)})
 
 
@@ -53,8 +53,8 @@ def full_load(tables: PaymentTables, store: SummaryStore, settings: Settings = D
               first_day=None, last_day=None) -> DataFrame:
     """Daily and monthly slices of invoices and payouts for the reporting
     window, in one write."""
-    a = parse_day(first_day or settings.window_start)
-    b = parse_day(last_day or settings.window_end)
+    a = parse_day(given(first_day, settings.window_start))
+    b = parse_day(given(last_day, settings.window_end))
     slices = [("D", INVOICE), ("M", INVOICE), ("D", PAYOUT), ("M", PAYOUT)]
     return _write_slices(tables, store, settings, {s: (a, b) for s in slices})
 
@@ -62,8 +62,8 @@ def full_load(tables: PaymentTables, store: SummaryStore, settings: Settings = D
 def backfill(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
              first_day=None, last_day=None) -> DataFrame:
     """All six slices over the whole history, every bucket replaced."""
-    a = parse_day(first_day or settings.history_first_day)
-    b = parse_day(last_day or settings.history_last_day)
+    a = parse_day(given(first_day, settings.history_first_day))
+    b = parse_day(given(last_day, settings.history_last_day))
     return _write_slices(tables, store, settings, {s: (a, b) for s in build.ALL_SLICES})
 
 
@@ -71,7 +71,7 @@ def catch_up(tables: PaymentTables, store: SummaryStore, settings: Settings = DE
              as_of=None) -> DataFrame:
     """Every whole bucket missing after each slice's latest stored date, up to
     ``as_of``; a rerun finds nothing missing."""
-    until = parse_day(as_of or settings.run_day)
+    until = parse_day(given(as_of, settings.run_day))
     marks = {(r["granularity"], r["order_type"]): r["max_date"]
              for r in S.payment_marks(store.read()).collect()}
     windows = {}

@@ -15,7 +15,7 @@ from paytally.config import DEFAULTS, INVOICE, PAYIN, PAYOUT, Settings
 from paytally.functions import json_fields as J
 from paytally.functions import periods
 from paytally.functions.measures import cluster_label, money_2dp
-from paytally.functions.time import local_midnight_utc, ntz, parse_day
+from paytally.functions.time import given, local_midnight_utc, ntz, parse_day
 from paytally.operators import audits, extracts, payers, summaries
 from paytally.operators.joins import fits, small
 from paytally.plans import build
@@ -65,8 +65,8 @@ def payer_clusters(spark, base_dir, settings: Settings = DEFAULTS):
 
 def invoice_payer_clusters(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
     t = _t(spark, base_dir)
-    facts = extracts.invoice_facts(t, settings, first_day or settings.window_start,
-                                   last_day or settings.window_end, with_payer_ip=False)
+    facts = extracts.invoice_facts(t, settings, given(first_day, settings.window_start),
+                                   given(last_day, settings.window_end), with_payer_ip=False)
     return payers.invoice_payer_clusters(facts, payers.payer_order_counts(t, settings), settings)
 
 
@@ -90,8 +90,8 @@ def payer_lookup(spark, base_dir, settings: Settings = DEFAULTS, payer_list: Dat
 
 
 def window_distinct_payers(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
-    f = extracts.invoice_facts(_t(spark, base_dir), settings, first_day or settings.window_start,
-                               last_day or settings.window_end, with_payer_ip=False)
+    f = extracts.invoice_facts(_t(spark, base_dir), settings, given(first_day, settings.window_start),
+                               given(last_day, settings.window_end), with_payer_ip=False)
     return f.where(F.col("payer_id").isNotNull()).select("payer_id").distinct()
 
 
@@ -124,7 +124,7 @@ def cluster_migration(spark, base_dir, settings: Settings = DEFAULTS,
 
 def load_audit(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
     t = _t(spark, base_dir)
-    a, b = first_day or settings.window_start, last_day or settings.window_end
+    a, b = given(first_day, settings.window_start), given(last_day, settings.window_end)
     inv = payers.attach_history(extracts.invoice_facts(t, settings, a, b, with_payer_ip=False),
                                 payers.payer_order_counts(t, settings), settings)
     i = inv.groupBy("processing_date").agg(
@@ -141,7 +141,7 @@ def load_audit(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, l
 def payments_summary_all_slices(spark, base_dir, settings: Settings = DEFAULTS,
                                 first_day=None, last_day=None):
     """All six payment-summary slices for a window, each widened to whole buckets."""
-    a, b = parse_day(first_day or settings.window_start), parse_day(last_day or settings.window_end)
+    a, b = parse_day(given(first_day, settings.window_start)), parse_day(given(last_day, settings.window_end))
     return build.summary_slices(_t(spark, base_dir), settings,
                                 {s: (a, b) for s in build.ALL_SLICES})
 
@@ -149,7 +149,7 @@ def payments_summary_all_slices(spark, base_dir, settings: Settings = DEFAULTS,
 def approx_invoice_user_count(spark, base_dir, settings: Settings = DEFAULTS,
                               first_day=None, last_day=None):
     """Daily invoice summary with an estimated distinct-payer count."""
-    a, b = parse_day(first_day or settings.window_start), parse_day(last_day or settings.window_end)
+    a, b = parse_day(given(first_day, settings.window_start)), parse_day(given(last_day, settings.window_end))
     return build.summary_slices(_t(spark, base_dir), settings, {("D", INVOICE): (a, b)},
                                 user_count="approx")
 
@@ -157,7 +157,7 @@ def approx_invoice_user_count(spark, base_dir, settings: Settings = DEFAULTS,
 def card_activity(spark, base_dir, settings: Settings = DEFAULTS, since: dt.datetime | None = None):
     """Distinct H2H invoices per card token and creation instant since a UTC
     start, busiest first; a NULL token is one group."""
-    rows = card_activity_rows(_t(spark, base_dir), settings, since or settings.card_activity_start)
+    rows = card_activity_rows(_t(spark, base_dir), settings, given(since, settings.card_activity_start))
     return rows.orderBy(F.col("orders_count").desc(), F.col("created_at"), F.col("pan"))
 
 
@@ -174,8 +174,8 @@ def card_activity_rows(t: PaymentTables, settings: Settings, start: dt.datetime)
 def approx_daily_distinct_cards(spark, base_dir, settings: Settings = DEFAULTS,
                                 first_day=None, last_day=None):
     t = _t(spark, base_dir)
-    a = first_day or settings.history_first_day
-    b = last_day or settings.history_last_day
+    a = given(first_day, settings.history_first_day)
+    b = given(last_day, settings.history_last_day)
     parts = []
     for o in (PAYIN, PAYOUT):
         f, _, _ = build.card_facts(t, settings, o, a, b)
@@ -195,8 +195,8 @@ def engine_daily_success(spark, base_dir, settings: Settings = DEFAULTS, first_d
     decimals, half to even) and mean seconds to close; a processor-health view
     of the same facts the payments summary reads."""
     t = _t(spark, base_dir)
-    f = extracts.invoice_facts(t, settings, first_day or settings.window_start,
-                               last_day or settings.window_end, with_payer_ip=False)
+    f = extracts.invoice_facts(t, settings, given(first_day, settings.window_start),
+                               given(last_day, settings.window_end), with_payer_ip=False)
     ok = F.col("status_id").eqNullSafe(F.lit(settings.invoice_success))
     g = f.groupBy(F.col("processing_date").alias("date"), "engine_id", "engine").agg(
         F.count(F.lit(1)).alias("orders_count"), F.count_if(ok).alias("success_orders_count"),

@@ -51,13 +51,15 @@ ACTIVITY = Layout(
 
 
 def fact_stream(spark: SparkSession, tables: PaymentTables, name: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one source table, with its fixed schema. A table
     stored as a folder streams its files; a single file streams from its
-    folder through a file-name filter."""
+    folder through a file-name filter. ``max_files_per_trigger`` bounds a
+    micro-batch; without it each one takes all files that have arrived."""
     path = tables.path(name)
-    reader = (spark.readStream.schema(schemas.SOURCE_SCHEMAS[name])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(schemas.SOURCE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and not os.path.isdir(local):
         folder, file_name = os.path.split(path)
@@ -74,9 +76,13 @@ def _run(stream: DataFrame, fn, checkpoint: str, trigger: dict | None) -> None:
         raise q.exception()
 
 
-def _days(df: DataFrame, day_col, first, last) -> list:
-    return sorted(d for (d,) in df.select(day_col.alias("d")).distinct().collect()
-                  if d is not None and first <= d <= last)
+def _days(df: DataFrame, day_col) -> list:
+    return sorted(d for (d,) in df.select(day_col.alias("d")).distinct().collect() if d is not None)
+
+
+def _in_history(rows: DataFrame, day: str, settings: Settings) -> DataFrame:
+    """The reported days; the stored summary itself holds every day that has arrived."""
+    return rows.where(F.col(day).between(F.lit(settings.history_first_day), F.lit(settings.history_last_day)))
 
 
 def invoice_daily_summary_stream(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS,
@@ -88,17 +94,16 @@ def invoice_daily_summary_stream(spark: SparkSession, base_dir: str, settings: S
     counts = PayerCounts(spark, f"{work}/payer_counts")
     payer_days = PayerDays(spark, f"{work}/payer_days")
     store = SummaryStore(spark, f"{work}/summary", PAYMENTS)
-    first, last, zone = settings.history_first_day, settings.history_last_day, settings.report_zone
-    local_day = F.to_date(to_zone("created_at", zone))
+    local_day = F.to_date(to_zone("created_at", settings.report_zone))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         added = landed.added_by(batch_id, landed.land(df, batch_id))
         fresh, moved, save_counts = counts.advance(added, batch_id, settings)
         payer_days.add(added, local_day)
         moved_days = payer_days.days_of(moved, settings.broadcast_max_rows)
-        days = _days(df.select(local_day.alias("day")).unionByName(moved_days), F.col("day"), first, last)
+        days = _days(df.select(local_day.alias("day")).unionByName(moved_days), F.col("day"))
         if days:
-            t = tables.with_table("invoice", landed.read())
+            t = tables.with_table("invoice", landed.read(days))
             new = build.summary_slices(t, settings, {("D", INVOICE): (days[0], days[-1])},
                                        counts=counts.merged(fresh))
             new = new.where(F.col("date_start").isin(days))
@@ -106,7 +111,8 @@ def invoice_daily_summary_stream(spark: SparkSession, base_dir: str, settings: S
         save_counts()
 
     _run(fact_stream(spark, tables, "invoice"), batch, f"{work}/checkpoints/invoice", trigger)
-    return store.read_or_empty().where((F.col("granularity") == "D") & (F.col("order_type") == INVOICE))
+    return _in_history(store.read_or_empty(), "date_start", settings) \
+        .where((F.col("granularity") == "D") & (F.col("order_type") == INVOICE))
 
 
 def payout_daily_summary_stream(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS,
@@ -116,20 +122,20 @@ def payout_daily_summary_stream(spark: SparkSession, base_dir: str, settings: Se
     tables = PaymentTables(spark, base_dir)
     landed = LandedTable(spark, f"{work}/payout_landed", schemas.WITHDRAW_ENGINE)
     store = SummaryStore(spark, f"{work}/summary", PAYMENTS)
-    first, last = settings.history_first_day, settings.history_last_day
     local_day = F.to_date(to_zone("created_at", settings.report_zone))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         landed.land(df, batch_id)
-        days = _days(df.where(F.col("client_id").isin(list(settings.payout_clients))), local_day, first, last)
+        days = _days(df.where(F.col("client_id").isin(list(settings.payout_clients))), local_day)
         if days:
-            t = tables.with_table("withdraw_engine", landed.read())
+            t = tables.with_table("withdraw_engine", landed.read(days))
             new = build.summary_slices(t, settings, {("D", PAYOUT): (days[0], days[-1])})
             new = new.where(F.col("date_start").isin(days))
             store.replace(new, [payment_scope("D", PAYOUT, d, d) for d in days])
 
     _run(fact_stream(spark, tables, "withdraw_engine"), batch, f"{work}/checkpoints/payout", trigger)
-    return store.read_or_empty().where((F.col("granularity") == "D") & (F.col("order_type") == PAYOUT))
+    return _in_history(store.read_or_empty(), "date_start", settings) \
+        .where((F.col("granularity") == "D") & (F.col("order_type") == PAYOUT))
 
 
 def card_summary_stream(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS,
@@ -138,7 +144,6 @@ def card_summary_stream(spark: SparkSession, base_dir: str, settings: Settings =
     work = work_dir or work_path(spark, "card-stream")
     tables = PaymentTables(spark, base_dir)
     store = SummaryStore(spark, f"{work}/summary", CARDS)
-    first, last = settings.history_first_day, settings.history_last_day
     day = F.to_date(to_zone("created_at", settings.card_zone))
     for order_type, name, schema in ((PAYIN, "invoice", schemas.INVOICE),
                                      (PAYOUT, "withdraw_engine", schemas.WITHDRAW_ENGINE)):
@@ -146,15 +151,15 @@ def card_summary_stream(spark: SparkSession, base_dir: str, settings: Settings =
 
         def batch(df: DataFrame, batch_id: int, landed=landed, order_type=order_type, name=name) -> None:
             landed.land(df, batch_id)
-            days = _days(df, day, first, last)
+            days = _days(df, day)
             if days:
-                t = tables.with_table(name, landed.read())
+                t = tables.with_table(name, landed.read(days))
                 new = build.card_slice_rows(t, settings, order_type, days[0], days[-1])
                 new = new.where(F.col("date").isin(days))
                 store.replace(new, [card_scope(order_type, d, d) for d in days])
 
         _run(fact_stream(spark, tables, name), batch, f"{work}/checkpoints/{name}", trigger)
-    return store.read_or_empty()
+    return _in_history(store.read_or_empty(), "date", settings)
 
 
 def card_activity_stream(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS,
@@ -171,7 +176,7 @@ def card_activity_stream(spark: SparkSession, base_dir: str, settings: Settings
         days = sorted(d for (d,) in df.where(F.col("created_at") >= ntz(start))
                       .select(F.to_date("created_at")).distinct().collect())
         if days:
-            t = tables.with_table("invoice", landed.read().where(F.to_date("created_at").isin(days)))
+            t = tables.with_table("invoice", landed.read(days).where(F.to_date("created_at").isin(days)))
             rows = reports.card_activity_rows(t, settings, start)
             new = rows.withColumn("created_day", F.to_date("created_at"))
             store.replace(new, [Scope((), d, d) for d in days])

@@ -10,6 +10,8 @@ anti-join and the batch lookup read only the days the batch touches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,10 +45,16 @@ class LandedTable:
     def _all(self) -> DataFrame:
         return self.spark.read.schema(self._stored).parquet(self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, days: list | None = None) -> DataFrame:
+        """The landed rows, or those of the given days in any time zone: only
+        the folders of these days and their neighbours are read."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self._all().select(*self.schema.names)
+        rows = self._all()
+        if days is not None:
+            near = {d + dt.timedelta(days=k) for d in days for k in (-1, 0, 1)}
+            rows = rows.where(F.col(DAY).isin(sorted(near)))
+        return rows.select(*self.schema.names)
 
     def days_of(self, batch: DataFrame) -> list:
         return [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
@@ -63,7 +71,7 @@ class LandedTable:
             rows = materialize(rows.join(have, ["id", DAY], "left_anti"))
         cores = self.spark.sparkContext.defaultParallelism
         (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*self._stored.names)
-         .repartition(max(1, min(len(days), 4 * cores)), DAY)
+         .repartition(4 * cores, DAY, F.pmod("id", F.lit(-(-4 * cores // len(days)))))
          .write.mode("append").partitionBy(DAY).parquet(self.path))
         return days
 
