@@ -35,7 +35,7 @@ class BoostedTrees:
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         """Fits on four fifths of the rows and calibrates on the rest."""
-        held = np.arange(len(y)) % 5 == 4
+        held = np.random.default_rng(1).random(len(y)) < 0.2
         mean = np.clip(y[~held].mean(), 0.01, 0.99)
         self.start = float(np.log(mean / (1 - mean)))
         a, b = x[~held], y[~held]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm.text import bytes_of, documents, slices, texts_of
+from paytally.llm.text import bytes_of, documents, sample, slices, texts_of
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -72,7 +72,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 20
         bags.append((bucket, (n / max(1, n.sum())).astype(np.float32)))
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
-    held = np.arange(len(y)) % 10 == 9
+    held = rng.random(len(y)) < 0.1
     order = np.flatnonzero(~held)
     for epoch in range(epochs):
         for i in rng.permutation(order):
@@ -102,10 +102,10 @@ def _held_out() -> F.Column:
 
 
 def fit_model(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """A model from at most ``rows`` labelled documents outside the held-out third; None without any."""
-    sample = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~_held_out()) \
-        .select("text", "lang").orderBy(F.xxhash64("doc_id")).limit(rows).collect()
-    return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
+    """A model from about ``rows`` labelled documents outside the held-out third; None without any."""
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~_held_out())
+    found = sorted(sample(labelled, rows).select("text", "lang").collect())
+    return train([r["text"] for r in found], [r["lang"] for r in found]) if found else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

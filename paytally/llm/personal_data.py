@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paytally.llm import spans as S
 from paytally.llm.boosting import BoostedTrees
-from paytally.llm.text import bytes_of, documents, per_slice, texts_of
+from paytally.llm.text import bytes_of, documents, per_slice, sample, texts_of
 
 BASE = ["email", "ip", "card", "phone"]
 KINDS = [*BASE, "loose_email", "loose_card", "loose_phone"]
@@ -167,13 +167,13 @@ def personal_spans(texts: pa.Array, model: BoostedTrees | None) -> list[list[S.S
 
 
 def fit_model(docs: DataFrame, rows: int = SAMPLE_ROWS) -> BoostedTrees | None:
-    """Trees for this corpus, from at most ``rows`` documents with an e-mail address or a phone number."""
-    sample = texts_of(docs).filter(F.col("text").rlike(r"@|\+[0-9]")).orderBy(F.xxhash64("doc_id")).limit(rows)
+    """Trees for this corpus, from about ``rows`` documents with an e-mail address or a phone number."""
+    some = sample(texts_of(docs).filter(F.col("text").rlike(r"@|\+[0-9]")), rows)
 
     def surroundings(part: pa.RecordBatch) -> pa.RecordBatch:
         found = [t[max(0, a - 40):b + 20] for t in part.column("text").to_pylist() for _, a, b in strict_spans(t)[:5]]
         return pa.record_batch([pa.array(found, pa.string())], names=["said"])
-    return train([r["said"] for r in sample.mapInArrow(per_slice(surroundings), "said string").collect()])
+    return train(sorted(r["said"] for r in some.mapInArrow(per_slice(surroundings), "said string").collect()))
 
 
 def find_personal_data(docs: DataFrame, model: BoostedTrees | None) -> DataFrame:

@@ -38,6 +38,14 @@ def texts_of(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *columns)
 
 
+def sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the documents, the same ones each time; all of them if there are no more.
+
+    A share of all hashes is kept, so no task or driver ranks rows."""
+    n, whole = docs.count(), 1 << 40
+    return docs if n <= rows else docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(whole)) < F.lit(whole * rows // n))
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``limit`` bytes; a longer text comes alone."""
     if not batch.num_rows:
