@@ -16,6 +16,10 @@ Commands
   report NAME         run a read-only report and write it as Parquet
   stream NAME         run a streaming job until the available files are done
 
+Uploads, full loads, card cycles and catch-ups need their dates: either explicit
+ones (--first and --last, or --day) or the day of the run (--as-of), from which
+the period follows: that day, or the whole week or month before.
+
 Only row counts are printed; card tokens never are.
 """
 
@@ -25,9 +29,12 @@ import argparse
 import sys
 
 from paytally.config import DEFAULTS
+from paytally.functions import periods
+from paytally.functions.time import parse_day
 from paytally.plans import cards, payments, reports
 from paytally.session import build_session
 from paytally.sinks.store import CARDS, PAYMENTS, SummaryStore
+from paytally.sources.payer_list import read_payer_csv
 from paytally.sources.tables import PaymentTables
 from paytally.streaming import jobs as streams
 
@@ -52,15 +59,33 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--first")
     p.add_argument("--last")
     p.add_argument("--day")
-    p.add_argument("--as-of")
+    p.add_argument("--as-of", help="day of the run, as YYYY-MM-DD")
+    p.add_argument("--payers", help="CSV file of payer ids for the report payer_lookup")
     p.add_argument("--kind", choices=["payments", "cards"])
     p.add_argument("--source", help="Parquet export to load with init-store")
     p.add_argument("--master")
     return p
 
 
+def _dates(parser: argparse.ArgumentParser, a: argparse.Namespace) -> None:
+    """Fill in the period of a dated command from the day of the run; without any date, stop."""
+    ranged = {"payments-upload": a.granularity, "payments-full-load": "M"}
+    if a.command in ranged and (a.first is None or a.last is None):
+        if a.as_of is None or a.first is not None or a.last is not None:
+            parser.error(f"{a.command} needs --first and --last, or --as-of")
+        a.first, a.last = periods.upload_window(parse_day(a.as_of), ranged[a.command])
+    if a.command in ("cards-upload", "cards-full-cycle"):
+        a.day = a.as_of if a.day is None else a.day
+        if a.day is None:
+            parser.error(f"{a.command} needs --day or --as-of")
+    if a.command.endswith("catch-up") and a.as_of is None:
+        parser.error(f"{a.command} needs --as-of")
+
+
 def main(argv=None) -> int:
-    a = _parser().parse_args(argv)
+    parser = _parser()
+    a = parser.parse_args(argv)
+    _dates(parser, a)
     spark = build_session(a.master)
     t = PaymentTables(spark, a.tables)
     pay = SummaryStore(spark, a.store, PAYMENTS) if a.store else None
@@ -95,7 +120,8 @@ def main(argv=None) -> int:
         if a.name not in REPORTS:
             print(f"unknown report {a.name!r}; one of: {', '.join(sorted(REPORTS))}", file=sys.stderr)
             return 2
-        out = getattr(reports, a.name)(spark, a.tables)
+        options = {"payer_list": read_payer_csv(spark, a.payers)} if a.name == "payer_lookup" and a.payers else {}
+        out = getattr(reports, a.name)(spark, a.tables, **options)
         out.write.mode("overwrite").parquet(a.out)
     elif c == "stream":
         if a.name not in STREAMS:

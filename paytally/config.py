@@ -57,10 +57,9 @@ class Settings:
     salt_buckets: int = 32
     rows_per_salt: int = 2_000_000
     max_salt_buckets: int = 4096
-    # Relative standard deviation for approximate distinct counts; estimates at
-    # or below exact_below are recounted exactly.
-    approx_rsd: float = 0.01
-    exact_below: int = 50
+    # Size of the sketches behind estimated distinct counts: 2 ** sketch_bits
+    # registers, a standard error of 0.7 % at 14.
+    sketch_bits: int = 14
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

@@ -151,6 +151,14 @@ def period_bounds(start, granularity) -> tuple[Column, Column]:
     return lo, hi
 
 
+def upload_window(as_of: dt.date, granularity: str) -> tuple[dt.date, dt.date]:
+    """First and last day that a run on ``as_of`` loads: that day, or the whole week or month before its own."""
+    if granularity == "D":
+        return as_of, as_of
+    before = widen(as_of, as_of, granularity)[0] - dt.timedelta(days=1)
+    return widen(before, before, granularity)
+
+
 def upload_window_cols(as_of, granularity, job) -> tuple[Column, Column]:
     """Window an upload covers. Summary jobs: D is the as-of day, W the whole
     week before the as-of week, M the month before the as-of month. Card jobs

@@ -8,19 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paytally import schemas
-from paytally.operators.joins import small
+from paytally.config import Settings
+from paytally.operators.joins import left_join_spread_nulls, small
 
 
-def orphan_ids(facts: DataFrame, fact_id: str, column: str, target: DataFrame,
-               table_name: str, max_broadcast_rows: int) -> DataFrame:
-    """Non-NULL ``column`` values of ``facts`` missing from ``target.id``, with
-    the number of distinct fact ids carrying each."""
-    t = small(target.select(F.col("id").alias("_tid")), max_broadcast_rows)
-    f = facts.select(fact_id, column).where(F.col(column).isNotNull())
-    miss = f.join(t, f[column] == t["_tid"], "left_anti")
-    return (miss.groupBy(column).agg(F.count_distinct(fact_id).alias("rows"))
-            .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                    F.col(column).alias("missing_id"), "rows"))
+def orphan_ids(facts: DataFrame, table_name: str, targets: dict[str, DataFrame], settings: Settings) -> DataFrame:
+    """Non-NULL references of ``facts`` to rows that don't exist, with the number of distinct facts carrying each.
+
+    ``targets``: for each reference column the table whose ``id`` it names. One pass over the facts
+    checks all columns; only missing references are aggregated."""
+    rows = facts.select("id", *targets)
+    for column, target in targets.items():
+        known = small(target.select(F.col("id").alias(f"_{column}")).distinct(), settings.broadcast_max_rows)
+        rows = left_join_spread_nulls(rows, known, column, f"_{column}", "id", settings.salt_buckets)
+    missing = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                 F.when(F.col(f"_{c}").isNull(), F.col(c)).cast("long").alias("missing_id"))
+                        for c in targets])
+    return (rows.select("id", F.inline(missing)).where(F.col("missing_id").isNotNull())
+            .groupBy("column_name", "missing_id").agg(F.count_distinct("id").alias("rows"))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "missing_id", "rows"))
 
 
 def duplicate_keys(stored: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def fits(df: DataFrame, max_rows: int, memo_key: tuple | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows+1).
 
     With ``memo_key`` (e.g. a lookup table's path) the answer is remembered
-    for the life of the Spark application."""
+    for the life of the Spark application; give none for a table that grows."""
     if memo_key is not None:
         key = (df.sparkSession.sparkContext.applicationId, max_rows) + tuple(memo_key)
         if key not in _FITS:
@@ -40,6 +40,14 @@ def small(df: DataFrame, max_rows: int, memo_key: tuple | None = None) -> DataFr
     return F.broadcast(df) if fits(df, max_rows, memo_key) else df
 
 
+def saved(df: DataFrame) -> str:
+    """Folder under the shared checkpoint folder to which ``df`` was written as Parquet."""
+    from paytally.session import work_path
+    path = work_path(df.sparkSession, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and written as a Parquet table in the shared
     checkpoint folder, then read back.
@@ -47,10 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The plan runs a single time; the result's lineage starts at those files,
     so it survives the loss of the executors that computed it and a later
     write never re-reads the inputs it replaces."""
-    from paytally.session import work_path
-    path = work_path(df.sparkSession, "materialized")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(saved(df))
 
 
 def _spread(row_id: Column, buckets: int) -> Column:

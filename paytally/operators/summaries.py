@@ -17,7 +17,6 @@ from paytally.config import INVOICE, PAYOUT, Settings
 from paytally.functions import periods
 from paytally.functions.measures import mean_seconds_2dp, money_2dp
 from paytally.functions.time import micros_between, to_zone
-from paytally.operators.joins import materialize, small
 
 _MICROS = T.DecimalType(38, 0)
 
@@ -86,10 +85,8 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
     aggs = _measures(F.col("_ok"), "order_id", "distinct" if users == "distinct" else "zero")
     keys = ["date_start", "date_end", *schemas.DIMENSIONS]
     if users == "approx":
-        aggs[2] = F.approx_count_distinct("payer_id", settings.approx_rsd).cast("long").alias("user_count")
+        aggs[2] = F.coalesce(estimated_distinct("payer_id", settings), F.lit(0)).cast("long").alias("user_count")
     agg = rows.groupBy(*keys).agg(*aggs)
-    if users == "approx":
-        agg = exact_when_small(agg, rows, keys, "payer_id", "user_count", settings)
     return agg.select(
         "date_start", "date_end", *schemas.DIMENSIONS,
         "orders_count", "success_orders_count", "user_count", *_finish(),
@@ -99,25 +96,11 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
            F.coalesce("_reject", F.lit(0)).alias("reject_amount_exact")] if keep_exact else []))
 
 
-def exact_when_small(estimates: DataFrame, rows: DataFrame, keys, value: str, out: str,
-                     settings: Settings) -> DataFrame:
-    """Replace estimated distinct counts of at most ``settings.exact_below``
-    by exact counts.
-
-    A HyperLogLog estimate is off by whole values when two of a few values
-    share a register, which for a handful of values is a large relative
-    error. Only the groups whose estimate is small are recounted exactly, from
-    the rows of those groups alone: the estimates are materialised once, and
-    the small groups' keys are broadcast when a row-count check allows, so the
-    facts are filtered map-side rather than shuffled by group."""
-    estimates = materialize(estimates)
-    few = small(estimates.where(F.col(out) <= settings.exact_below).select(*keys),
-                settings.broadcast_max_rows)
-    exact = (rows.join(few, list(keys), "left_semi").groupBy(*keys)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (estimates.join(exact, list(keys), "left")
-            .withColumn(out, F.coalesce(F.col("_exact"), F.col(out))).drop("_exact")
-            .select(*estimates.columns))
+def estimated_distinct(value: str, settings: Settings) -> Column:
+    """Estimated number of distinct values, from a mergeable sketch in one pass.
+
+    The sketch holds its first values exactly, so small groups get their true count."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(settings.sketch_bits)))
 
 
 def card_summary(facts: DataFrame, order_type: str, success: int,

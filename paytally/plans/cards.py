@@ -56,6 +56,7 @@ def _new_and_old(tables, rows, order_type, settings):
 def update(tables: PaymentTables, store: SummaryStore, order_type: str,
            settings: Settings = DEFAULTS) -> DataFrame:
     """Patch stored card rows of the last month whose tracked measures changed."""
+    store.recover()
     new, old = _new_and_old(tables, store.read((("order_type", order_type),)), order_type, settings)
     changed = compare.changed_rows(new, old, schemas.CARD_KEY, schemas.CARD_TRACKED)
     return store.patch(changed, (("order_type", order_type),))
@@ -69,6 +70,7 @@ def full_cycle(tables: PaymentTables, store: SummaryStore, settings: Settings =
     both have run. Returns the stored rows of each order type from its update
     window start through the run day."""
     d = parse_day(given(day, settings.run_day))
+    store.recover()
     starts, errors = {}, []
     for o in ORDER_TYPES:
         try:
@@ -96,6 +98,7 @@ def backfill(tables: PaymentTables, store: SummaryStore, settings: Settings = DE
 def catch_up(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
              as_of=None) -> DataFrame:
     until = parse_day(given(as_of, settings.run_day))
+    store.recover()
     marks = {r["order_type"]: r["max_date"] for r in S.card_marks(store.read()).collect()}
     windows = {}
     for o in (PAYIN, PAYOUT):
@@ -115,6 +118,10 @@ def diff(tables: PaymentTables, rows: DataFrame, settings: Settings = DEFAULTS)
         p = compare.differing(compare.pairs(new, old, schemas.CARD_KEY, schemas.CARD_TRACKED),
                               schemas.CARD_TRACKED)
         parts.append(p.select(F.lit(o).alias("order_type"), "*"))
+    if not parts:  # nothing is stored, so nothing is compared; the columns stay the same
+        none = tables.spark.createDataFrame([], schemas.CARD_SUMMARY)
+        p = compare.pairs(none, rows.limit(0), schemas.CARD_KEY, schemas.CARD_TRACKED)
+        return p.select(F.lit("").alias("order_type"), "*")
     return reduce(DataFrame.unionByName, parts)
 
 

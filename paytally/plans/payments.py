@@ -72,6 +72,7 @@ def catch_up(tables: PaymentTables, store: SummaryStore, settings: Settings = DE
     """Every whole bucket missing after each slice's latest stored date, up to
     ``as_of``; a rerun finds nothing missing."""
     until = parse_day(given(as_of, settings.run_day))
+    store.recover()
     marks = {(r["granularity"], r["order_type"]): r["max_date"]
              for r in S.payment_marks(store.read()).collect()}
     windows = {}
@@ -109,6 +110,7 @@ def update(tables: PaymentTables, store: SummaryStore, granularity: str, order_t
            settings: Settings = DEFAULTS) -> DataFrame:
     """Patch stored rows of one slice whose tracked measures changed; returns
     one row per changed key with the new values."""
+    store.recover()
     rows = store.read((("granularity", granularity), ("order_type", order_type)))
     changed = changed_rows(tables, rows, granularity, order_type, settings)
     return store.patch(changed, (("granularity", granularity), ("order_type", order_type)))
@@ -122,6 +124,9 @@ def _each_slice(tables, stored_rows, settings, fn) -> DataFrame:
     marks = {(r["granularity"], r["order_type"]): r["max_date"]
              for r in S.payment_marks(stored_rows).collect()}
     windows = {s: periods.update_window(marks[s], s[0]) for s in build.ALL_SLICES if marks.get(s)}
+    if not windows:  # nothing is stored, so nothing is compared; the columns stay the same
+        none = tables.spark.createDataFrame([], schemas.PAYMENT_SUMMARY)
+        return fn(none, stored_rows.limit(0)).select(F.lit("").alias("granularity"), F.lit("").alias("order_type"), "*")
     new_all = materialize(build.summary_slices(tables, settings, windows))
     parts = []
     for (g, o), (a, b) in windows.items():
@@ -146,12 +151,10 @@ def stale_keys(tables: PaymentTables, stored_rows: DataFrame, settings: Settings
 
 def reconcile(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace each slice's update window with a fresh recomputation."""
-    rows = store.read()
-    windows = {}
-    for g, o in build.ALL_SLICES:
-        h = S.payment_mark(rows, g, o)
-        if h is not None:
-            windows[(g, o)] = periods.update_window(h, g)
+    store.recover()
+    marks = {(r["granularity"], r["order_type"]): r["max_date"]
+             for r in S.payment_marks(store.read()).collect()}
+    windows = {s: periods.update_window(marks[s], s[0]) for s in build.ALL_SLICES if marks.get(s)}
     return _write_slices(tables, store, settings, windows)
 
 

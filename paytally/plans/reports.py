@@ -47,11 +47,13 @@ def extract_card_payouts(spark, base_dir, settings: Settings = DEFAULTS, first_d
 
 def invoice_bin_info(spark, base_dir, settings: Settings = DEFAULTS):
     """Card-issuer fields and card token of every distinct invoice id, with a
-    flag for malformed payloads (the quarantine is ``json_ok = false``)."""
-    inv = _t(spark, base_dir).invoice().select("id", "extra").dropDuplicates(["id"])
+    flag for malformed payloads (the quarantine is ``json_ok = false``).
+
+    Repeated ids are exact copies, so the few parsed fields are made distinct
+    and the payloads themselves are never shuffled."""
     p = J.parse_payload("extra")
-    return inv.select("id", *J.bin_info(p), J.card_pan(p).alias("pan"),
-                      J.json_ok("extra").alias("json_ok"))
+    return _t(spark, base_dir).invoice().select(
+        "id", *J.bin_info(p), J.card_pan(p).alias("pan"), J.json_ok("extra").alias("json_ok")).distinct()
 
 
 # ------------------------------------------------------------------ payers
@@ -185,9 +187,8 @@ def approx_daily_distinct_cards(spark, base_dir, settings: Settings = DEFAULTS,
             else F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(settings.card_zone), F.col("created_at"))).alias("date"),
             "pan"))
     u = parts[0].unionByName(parts[1])
-    est = u.groupBy("order_type", "date").agg(
-        F.approx_count_distinct("pan", settings.approx_rsd).cast("long").alias("distinct_cards"))
-    return summaries.exact_when_small(est, u, ["order_type", "date"], "pan", "distinct_cards", settings)
+    return u.groupBy("order_type", "date").agg(
+        summaries.estimated_distinct("pan", settings).cast("long").alias("distinct_cards"))
 
 
 def engine_daily_success(spark, base_dir, settings: Settings = DEFAULTS, first_day=None, last_day=None):
@@ -255,19 +256,9 @@ def card_payments_reconcile(spark, base_dir, settings: Settings = DEFAULTS):
 
 def orphan_reference_audit(spark, base_dir, settings: Settings = DEFAULTS):
     t = _t(spark, base_dir)
-    m = settings.broadcast_max_rows
-    inv, we = t.invoice(), t.withdraw_engine()
-    parts = [
-        audits.orphan_ids(inv, "id", "client_id", t.clients(), "invoice", m),
-        audits.orphan_ids(inv, "id", "engine_id", t.engines(), "invoice", m),
-        audits.orphan_ids(inv, "id", "currency_id", t.currencies(), "invoice", m),
-        audits.orphan_ids(inv, "id", "order_type_id", t.order_types(), "invoice", m),
-        audits.orphan_ids(we, "id", "client_id", t.clients(), "withdraw_engine", m),
-        audits.orphan_ids(we, "id", "engine_id", t.engines(), "withdraw_engine", m),
-        audits.orphan_ids(we, "id", "currency_id", t.currencies(), "withdraw_engine", m),
-        audits.orphan_ids(we, "id", "order_id", t.withdraw(), "withdraw_engine", m),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    shared = {"client_id": t.clients(), "engine_id": t.engines(), "currency_id": t.currencies()}
+    return audits.orphan_ids(t.invoice(), "invoice", shared | {"order_type_id": t.order_types()}, settings) \
+        .unionByName(audits.orphan_ids(t.withdraw_engine(), "withdraw_engine", shared | {"order_id": t.withdraw()}, settings))
 
 
 # ------------------------------------------------------------------ stored tables

@@ -12,10 +12,11 @@ That makes both maintenance writes local to the buckets they touch:
   with the new measures, unchanged rows included, so nothing is inserted or
   deleted.
 
-Every write first materialises its rows with a reliable checkpoint, so a
-write never reads the partitions it is replacing and a lost executor
-recomputes from the checkpoint rather than from a half-written table. A
-rerun of the same write leaves the same table.
+Every write first saves its rows in the shared checkpoint folder, so a write
+never reads the partitions it is replacing and a lost executor recomputes from
+the saved rows rather than from a half-written table. A write that a crash
+cuts off is completed from them by the next one (``recover``). A rerun of the
+same write leaves the same table.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paytally import schemas
-from paytally.operators.joins import materialize
+from paytally.operators.joins import materialize, saved
+from paytally.sinks import pending
 
 
-# Upper bound on the tasks of one summary write.
-MAX_WRITE_TASKS = 20000
 # Rows per file before a bucket folder is split over several files.
 ROWS_PER_FILE = 2_000_000
 
@@ -80,9 +80,7 @@ class SummaryStore:
     def create(cls, spark: SparkSession, rows: DataFrame, path: str, layout: Layout) -> "SummaryStore":
         """Write ``rows`` (e.g. an export of an existing summary) as a new store."""
         store = cls(spark, path, layout)
-        rows = materialize(rows.select(*layout.schema.names))
-        n = rows.select(*layout.partition_cols).distinct().count()
-        store._write(rows, n, mode="errorifexists")
+        store._write(materialize(rows.select(*layout.schema.names)), mode="errorifexists")
         return store
 
     # ---------------------------------------------------------- reads
@@ -114,12 +112,6 @@ class SummaryStore:
             df = df.where(F.col(c) == F.lit(v))
         return df.select(*self.layout.schema.names)
 
-    def _in_scope(self, df: DataFrame, scope: Scope) -> Column:
-        cond = F.col(self.layout.bucket_col).between(F.lit(scope.first), F.lit(scope.last))
-        for c, v in scope.slice_values:
-            cond = cond & (F.col(c) == F.lit(v))
-        return cond
-
     def _partition_dir(self, values: dict) -> str:
         parts = []
         for c in self.layout.partition_cols:
@@ -127,39 +119,60 @@ class SummaryStore:
             parts.append(f"{c}={v.isoformat() if isinstance(v, dt.date) else v}")
         return "/".join([self.path] + parts)
 
-    def _write(self, rows: DataFrame, n_partitions: int, mode: str = "overwrite") -> None:
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Write ``rows`` (already materialised) into their bucket folders;
         with the default mode, a dynamic overwrite of exactly those folders.
 
-        A bucket holding more than ROWS_PER_FILE rows is spread over several
-        files by a salt of its key columns; small buckets share tasks, at most
-        a few per core, so neither one task writes every folder in turn nor
-        does one huge bucket land in a single task."""
+        A bucket holding more than ROWS_PER_FILE rows is spread over as many
+        files as its own size asks for, by a hash of its key columns. Small
+        buckets share tasks, a few per core, so one task doesn't write every
+        folder in turn."""
         lay = self.layout
-        total = rows.count()
-        per_bucket = max(1, -(-total // max(1, n_partitions)))
-        salt = max(1, -(-per_bucket // ROWS_PER_FILE))
+        sizes = rows.groupBy(*lay.partition_cols).agg(F.count(F.lit(1)).alias("_rows")) \
+            .withColumn("_files", F.ceil(F.col("_rows") / F.lit(ROWS_PER_FILE)).cast("long"))
+        n = sizes.agg(F.count(F.lit(1)).alias("buckets"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+                      F.count_if(F.col("_files") > 1).alias("large")).first()
+        out, spread = rows.select(*lay.schema.names), F.lit(0)
+        if n["large"]:
+            large = materialize(sizes.where(F.col("_files") > 1))
+            keys = [out[c] for c in lay.key if c not in lay.partition_cols]
+            out = out.join(F.broadcast(large), null_safe_on(out, large, lay.partition_cols), "left").select(
+                *[out[c] for c in lay.schema.names],
+                F.pmod(F.xxhash64(*keys), F.coalesce("_files", F.lit(1))).alias("_file"))
+            spread = F.col("_file")
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(1, min(n_partitions * salt, 4 * cores, MAX_WRITE_TASKS))
-        keys = [c for c in lay.key if c not in lay.partition_cols]
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(salt)) if salt > 1 else F.lit(0)
-        out = rows.select(*lay.schema.names).repartition(tasks, *lay.partition_cols, spread)
+        tasks = max(1, min(n["buckets"], 4 * cores), -(-n["rows"] // ROWS_PER_FILE))
+        out = out.repartition(tasks, *lay.partition_cols, spread).drop("_file")
         writer = out.write.mode(mode)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*lay.partition_cols).parquet(self.path)
 
-    def _clear(self, partition_values: list[dict]) -> None:
+    def _overwrite(self, path: str, emptied: list[str] = ()) -> None:
+        """Put the rows saved at ``path`` in place of their buckets', and empty some folders."""
+        pending.begin(self.spark, self.path, path, emptied)
+        self._write(self.spark.read.schema(self.layout.schema).parquet(path))
+        self._clear(emptied)
+        pending.finish(self.spark, self.path)
+
+    def recover(self) -> None:
+        """Complete the last write if a crash cut it off. Jobs call this before they read what they update."""
+        if left := pending.unfinished(self.spark, self.path):
+            self._overwrite(*left)
+
+    def _clear(self, folders: list[str]) -> None:
         data_cols = [f for f in self.layout.schema.fields if f.name not in self.layout.partition_cols]
         empty = self.spark.createDataFrame([], T.StructType(data_cols))
-        for v in partition_values:
-            empty.write.mode("overwrite").parquet(self._partition_dir(v))
+        for folder in folders:
+            empty.write.mode("overwrite").parquet(folder)
 
     # ---------------------------------------------------------- writes
     def replace(self, new_rows: DataFrame, scopes: list[Scope]) -> DataFrame:
         """Make each scope's buckets hold exactly its new rows; scopes with no
         new rows are left untouched. Returns the rows written."""
-        rows = materialize(new_rows.select(*self.layout.schema.names))
+        self.recover()
+        path = saved(new_rows.select(*self.layout.schema.names))
+        rows = self.spark.read.schema(self.layout.schema).parquet(path)
         pcols = list(self.layout.partition_cols)
         filled = {tuple(r) for r in rows.select(*pcols).distinct().collect()}
         if not filled:
@@ -173,8 +186,7 @@ class SummaryStore:
                     key = tuple(values[c] for c in pcols)
                     if key not in filled and any(self._scope_has(s, values) for s in live):
                         stale.append(values)
-        self._write(rows, len(filled))
-        self._clear(stale)
+        self._overwrite(path, [self._partition_dir(v) for v in stale])
         return rows
 
     def stored_partitions(self, slice_values=()) -> list[dict]:
@@ -219,6 +231,7 @@ class SummaryStore:
         ``changed`` (one row per key, new values); keep every other column and
         row. Returns ``changed``."""
         lay = self.layout
+        self.recover()
         changed = materialize(changed.select(*lay.schema.names))
         buckets = [r[0] for r in changed.select(lay.bucket_col).distinct().collect()]
         if not buckets:
@@ -227,11 +240,10 @@ class SummaryStore:
         new = changed.select(*lay.key, *[F.col(m).alias(f"_new_{m}") for m in lay.tracked],
                              F.lit(True).alias("_hit"))
         j = old.join(new, null_safe_on(old, new, lay.key), "left")
-        out = materialize(j.select(*[
+        self._overwrite(saved(j.select(*[
             (F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(old[c]).alias(c)
              if c in lay.tracked else old[c].alias(c))
-            for c in lay.schema.names]))
-        self._write(out, len(buckets))
+            for c in lay.schema.names])))
         return changed
 
 

@@ -20,7 +20,8 @@ from paytally.config import Settings
 from paytally.functions.measures import cluster_label
 from paytally.functions.time import ntz
 from paytally.operators import payers
-from paytally.operators.joins import materialize, small
+from paytally.operators.joins import materialize, saved, small
+from paytally.sinks import pending
 
 BUCKETS = 64
 
@@ -35,6 +36,8 @@ class _BucketedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        if left := pending.unfinished(spark, self.path):  # a crash cut the last write off
+            self._overwrite(left[0])
 
     def exists(self) -> bool:
         try:
@@ -51,11 +54,14 @@ class _BucketedTable:
         df = self.spark.read.schema(self.schema).parquet(self.path)
         return df if buckets is None else df.where(F.col("bucket").isin(buckets))
 
-    def _overwrite(self, rows: DataFrame, buckets: list) -> None:
-        cores = self.spark.sparkContext.defaultParallelism
-        (rows.select(*self.schema.names).repartition(max(1, min(len(buckets), 4 * cores)), "bucket")
+    def _overwrite(self, path: str) -> None:
+        """Put the rows saved at ``path`` in place of their buckets'."""
+        pending.begin(self.spark, self.path, path)
+        tasks = min(BUCKETS, 4 * self.spark.sparkContext.defaultParallelism)
+        (self.spark.read.schema(self.schema).parquet(path).repartition(tasks, "bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
+        pending.finish(self.spark, self.path)
 
 
 class PayerCounts(_BucketedTable):
@@ -97,7 +103,7 @@ class PayerCounts(_BucketedTable):
 
         def save() -> None:
             if buckets:
-                self._overwrite(new.drop("_changed", "_old"), buckets)
+                self._overwrite(saved(new.select(*self.schema.names)))
 
         return fresh, moved, save
 
@@ -118,8 +124,7 @@ class PayerDays(_BucketedTable):
         buckets = [r[0] for r in pairs.select("bucket").distinct().collect()]
         if not buckets:
             return
-        rows = materialize(self._read(buckets).unionByName(pairs).distinct())
-        self._overwrite(rows, buckets)
+        self._overwrite(saved(self._read(buckets).unionByName(pairs).distinct().select(*self.schema.names)))
 
     def days_of(self, payer_ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
         """Distinct days on which any of ``payer_ids`` has landed invoices."""

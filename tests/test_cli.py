@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from paytally import schemas
 from paytally.__main__ import main
 
@@ -23,3 +25,24 @@ def test_cli_store_upload_and_report(spark, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "init-store: 1 rows" in out and "payments-upload: 3 rows" in out and "report: 2 rows" in out
     assert spark.read.parquet(store).count() == 4
+
+
+def test_cli_takes_periods_from_the_day_of_the_run(spark, tmp_path, capsys):
+    folder = write_folder(spark, invoices=GOLDEN_INVOICES)
+    store = str(tmp_path / "store")
+    upload = ["payments-upload", "--tables", folder, "--store", store, "--order-type", "invoice", "--granularity"]
+    assert main([*upload, "W", "--as-of", "2025-08-13"]) == 0
+    assert {(r.date_start, r.date_end) for r in spark.read.parquet(store).collect()} \
+        == {(dt.date(2025, 8, 4), dt.date(2025, 8, 10))}
+    for undated in (upload + ["D"], ["cards-upload", "--tables", folder], ["cards-catch-up", "--tables", folder],
+                    upload + ["D", "--first", "2025-08-04"]):
+        with pytest.raises(SystemExit):
+            main(undated)
+
+
+def test_cli_looks_up_payers_of_a_csv(spark, tmp_path):
+    folder = write_folder(spark, invoices=GOLDEN_INVOICES)
+    (tmp_path / "payers.csv").write_text("payer_id\n 20 \nnobody\n")
+    assert main(["report", "payer_lookup", "--tables", folder, "--payers", str(tmp_path / "payers.csv"),
+                 "--out", str(tmp_path / "found")]) == 0
+    assert [(r.payer_id, r.orders_count) for r in spark.read.parquet(str(tmp_path / "found")).collect()] == [(20, 2)]
