@@ -30,6 +30,8 @@ class Settings:
     # Status codes meaning success.
     invoice_success: int = 2
     payout_success: int = 4
+    # Status code of a payment or payout that is still under way.
+    pending: int = 1
     # Start of payer history, a local date in report_zone (inclusive).
     history_start: dt.date = dt.date(2025, 4, 1)
     # Card activity counts invoices created at or after this UTC instant.

@@ -52,17 +52,8 @@ def _finish() -> list[Column]:
     ]
 
 
-def payments_summary(facts: DataFrame, granularity: str, order_type: str,
-                     settings: Settings, keep_exact: bool = False,
-                     user_count: str = "exact") -> DataFrame:
-    """One row per bucket and combination of the seven dimensions.
-
-    ``facts`` come from ``invoice_facts`` (with ``cluster`` attached) or
-    ``payout_facts``. NULL dimensions become the missing marker.
-    ``user_count='approx'`` estimates distinct payers with HyperLogLog++
-    (mergeable partial sketches, no per-payer shuffle); ``keep_exact`` adds
-    the DECIMAL money sums before rounding.
-    """
+def _bucketed(facts: DataFrame, granularity: str, order_type: str, settings: Settings) -> DataFrame:
+    """The facts with their bucket, the seven dimensions without NULLs, and what the measures need."""
     periods.check_granularity(granularity)
     is_invoice = order_type == INVOICE
     if order_type not in (INVOICE, PAYOUT):
@@ -73,7 +64,7 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
             for d in schemas.DIMENSIONS if d != "cluster"]
     cluster = (F.coalesce(F.col("cluster"), F.lit(settings.missing)) if is_invoice
                else F.lit(settings.missing)).alias("cluster")
-    rows = facts.select(
+    return facts.select(
         periods.bucket_start(day, granularity).alias("date_start"),
         periods.bucket_end(day, granularity).alias("date_end"),
         *dims, cluster,
@@ -81,6 +72,20 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
         (F.col("payer_id") if is_invoice else F.lit(None).cast("long")).alias("payer_id"),
         F.col("status_id").eqNullSafe(F.lit(success)).alias("_ok"),
         "amount", "close_us")
+
+
+def payments_summary(facts: DataFrame, granularity: str, order_type: str,
+                     settings: Settings, keep_exact: bool = False,
+                     user_count: str = "exact") -> DataFrame:
+    """One row per bucket and combination of the seven dimensions.
+
+    ``facts`` come from ``invoice_facts`` (with ``cluster`` attached) or
+    ``payout_facts``. NULL dimensions become the missing marker.
+    ``user_count='approx'`` estimates distinct payers with HyperLogLog++
+    (mergeable partial sketches, no per-payer shuffle); ``keep_exact`` adds
+    the DECIMAL money sums before rounding.
+    """
+    rows, is_invoice = _bucketed(facts, granularity, order_type, settings), order_type == INVOICE
     users = ("zero" if not is_invoice else "approx" if user_count == "approx" else "distinct")
     aggs = _measures(F.col("_ok"), "order_id", "distinct" if users == "distinct" else "zero")
     keys = ["date_start", "date_end", *schemas.DIMENSIONS]
@@ -96,6 +101,22 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
            F.coalesce("_reject", F.lit(0)).alias("reject_amount_exact")] if keep_exact else []))
 
 
+def dimension_totals(facts: DataFrame, granularity: str, order_type: str, settings: Settings) -> DataFrame:
+    """The measures of each bucket for every value of each dimension, and for
+    all its facts (dimension 'total', value NULL).
+
+    Each fact counts once for each dimension; distinct payers are combined per
+    task first, so the totals don't gather their facts in one place."""
+    sides = [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in schemas.DIMENSIONS]
+    total = F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value"))
+    rows = _bucketed(facts, granularity, order_type, settings) \
+        .select("date_start", F.explode(F.array(*sides, total)).alias("_side"), "order_id", "payer_id", "_ok", "amount", "close_us")
+    return rows.groupBy("date_start", F.col("_side.dimension").alias("dimension"), F.col("_side.value").alias("value")) \
+        .agg(*_measures(F.col("_ok"), "order_id", "distinct" if order_type == INVOICE else "zero")) \
+        .select(F.lit(order_type).alias("order_type"), "date_start", "dimension", "value",
+                "orders_count", "success_orders_count", "user_count", *_finish())
+
+
 def estimated_distinct(value: str, settings: Settings) -> Column:
     """Estimated number of distinct values, from a mergeable sketch in one pass.
 

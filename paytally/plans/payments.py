@@ -5,6 +5,8 @@
 * update: recompute the trailing window behind the stored high-water mark and
   patch stored rows whose tracked measures changed late.
 * diff and stale keys: what an update would change or leave alone, read-only.
+* requested loads: work off a log of requested uploads.
+* restore: rebuild the stored summary from the reporting warehouse's copy.
 * reconcile: replace each slice's whole update window with a recomputation.
 """
 
@@ -17,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally import schemas
-from paytally.config import DEFAULTS, INVOICE, PAYOUT, Settings
+from paytally.config import DEFAULTS, GRANULARITIES, INVOICE, PAYOUT, Settings
 from paytally.functions import periods
+from paytally.functions.measures import nan_to_null
 from paytally.functions.time import given, parse_day
 from paytally.operators import compare
-from paytally.operators.joins import materialize
+from paytally.operators.joins import materialize, small
 from paytally.plans import build
 from paytally.session import work_path
 from paytally.sinks.store import PAYMENTS, SummaryStore, null_safe_on, payment_scope
@@ -83,6 +86,49 @@ def catch_up(tables: PaymentTables, store: SummaryStore, settings: Settings = DE
     return _write_slices(tables, store, settings, windows)
 
 
+def requested_loads(tables: PaymentTables, store: SummaryStore,
+                    settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """Load the period that each requested upload's run date calls for.
+
+    Returns the rows written, and the requests not taken with the reason. A
+    period requested several times is loaded once; one without facts keeps
+    what is stored. Typed dates in a request are ignored."""
+    r = tables.load_requests()
+
+    def isnt(column, *values):
+        return ~F.coalesce(F.col(column).isin(*values), F.lit(False))
+    reason = F.when(isnt("job", "summary"), "another job").when(isnt("mode", "upload"), "not an upload") \
+        .when(isnt("granularity", *GRANULARITIES), "unknown granularity") \
+        .when(isnt("order_type", INVOICE, PAYOUT), "unknown order type").when(F.col("as_of").isNull(), "no run date")
+    judged = r.withColumn("reason", reason)
+    refused = materialize(judged.where(F.col("reason").isNotNull()))
+    first, last = periods.upload_window_cols("as_of", "granularity", "job")
+    wanted = materialize(judged.where(F.col("reason").isNull()).select(
+        "granularity", "order_type", first.alias("date_start"), last.alias("_last")).distinct())
+    asked = [(w["granularity"], w["order_type"], w["date_start"], w["_last"]) for w in wanted.collect()]
+    spans = {}
+    for g, o, a, b in asked:
+        low, high = spans.get((g, o), (a, b))
+        spans[g, o] = min(a, low), max(b, high)
+    if not spans:
+        return tables.spark.createDataFrame([], schemas.PAYMENT_SUMMARY), refused
+    new = build.summary_slices(tables, settings, spans).join(
+        small(wanted.drop("_last"), settings.broadcast_max_rows), ["granularity", "order_type", "date_start"], "left_semi")
+    return store.replace(new, [payment_scope(*w) for w in asked]), refused
+
+
+def restore(copy: DataFrame, path: str) -> tuple[SummaryStore, DataFrame]:
+    """Write the warehouse's copy of the payments summary as a new store at ``path``.
+
+    Counts must be whole numbers, and the number of orders must be there. Rows
+    that break this are set aside whole and returned with their original values."""
+    whole = [F.col(c).isNull() | (~F.isnan(c) & (F.col(c) == F.rint(c)) & (F.col(c) >= -2.0 ** 63) & (F.col(c) < 2.0 ** 63))
+             for c in schemas.COUNTS]
+    fits = F.col("orders_count").isNotNull() & reduce(lambda a, b: a & b, whole)
+    good = schemas.conform(copy.where(fits), schemas.PAYMENT_SUMMARY).withColumn("avg_close_time", nan_to_null("avg_close_time"))
+    return SummaryStore.create(copy.sparkSession, good, path, PAYMENTS), materialize(copy.where(~fits))
+
+
 def _update_window(store_rows: DataFrame, granularity: str, order_type: str):
     h = S.payment_mark(store_rows, granularity, order_type)
     if h is None:
@@ -198,3 +244,9 @@ def summary_update_rerun_check(spark: SparkSession, base_dir: str, settings: Set
     summary: the second run must find nothing, the real table is never touched."""
     t = PaymentTables(spark, base_dir)
     return update_rerun_check(spark, t, t.payment_summary(), "D", INVOICE, settings)
+
+
+def summary_store_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payments summary as restored from the warehouse's copy into a new store."""
+    store, _ = restore(PaymentTables(spark, base_dir).read("warehouse_payments"), work_path(spark, "restored-summary"))
+    return store.read()

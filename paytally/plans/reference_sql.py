@@ -57,21 +57,24 @@ def extract(name: str, lo: str, hi: str) -> str:
     return text(name).replace("{lo}", lo).replace("{hi}", hi)
 
 
-def payments_summary_slice(granularity: str, order_type: str, lo: str, hi: str) -> str:
+def _filled(name: str, order_type: str, lo: str, hi: str, **more: str) -> str:
     facts = (_INVOICE_FACTS if order_type == "invoice" else _PAYOUT_FACTS)
     cluster = ("CASE WHEN h.n IS NULL THEN '-' WHEN h.n = 1 THEN '1' WHEN h.n = 2 THEN '2' "
                "WHEN h.n <= 5 THEN '3 - 5' WHEN h.n <= 10 THEN '6 - 10' ELSE '10+' END"
                if order_type == "invoice" else "'-'")
-    start, end = _BUCKETS[granularity]
-    sql = text("payments_summary_slice")
-    for k, v in (("{facts}", facts), ("{cluster}", cluster), ("{bucket_start}", start),
-                 ("{bucket_end}", end), ("{success}", "2" if order_type == "invoice" else "4"),
-                 ("{granularity}", granularity), ("{order_type}", order_type),
-                 ("{lo}", lo), ("{hi}", hi)):
-        sql = sql.replace(k, v)
+    values = {"facts": facts, "cluster": cluster, **more, "success": "2" if order_type == "invoice" else "4",
+              "order_type": order_type, "lo": lo, "hi": hi}
+    sql = text(name)
+    for k, v in values.items():
+        sql = sql.replace("{" + k + "}", v)
     return sql
 
 
+def payments_summary_slice(granularity: str, order_type: str, lo: str, hi: str) -> str:
+    start, end = _BUCKETS[granularity]
+    return _filled("payments_summary_slice", order_type, lo, hi, bucket_start=start, bucket_end=end, granularity=granularity)
+
+
 def card_summary_days(order_type: str, lo: str, hi: str) -> str:
     facts = _CARD_PAYIN_FACTS if order_type == "payin" else _CARD_PAYOUT_FACTS
     sql = text("card_summary_days")
@@ -96,3 +99,22 @@ def payments_slices(slices, bounds) -> str:
 
 def card_days_union(order_types, lo: str, hi: str) -> str:
     return "\nUNION ALL\n".join(f"({card_summary_days(o, lo, hi)})" for o in order_types)
+
+
+# Bounds that leave no fact out.
+EVER = ("0001-01-01 00:00:00", "9999-12-31 00:00:00")
+
+
+def dimension_totals() -> str:
+    return "\nUNION ALL\n".join(f"({_filled('month_dimension_totals', o, *EVER)})" for o in ("invoice", "payout"))
+
+
+def requested_periods() -> str:
+    """Summary rows of the periods that the log's valid upload requests call for."""
+    rows = payments_slices([(g, o) for o in ("invoice", "payout") for g in "DWM"], dict.fromkeys("DWM", EVER))
+    return f"""SELECT * FROM ({rows}) WHERE (granularity, order_type, date_start) IN (
+  SELECT (granularity, order_type, CAST(CASE granularity WHEN 'D' THEN as_of
+            WHEN 'W' THEN date_trunc('week', as_of) - INTERVAL 7 DAY
+            ELSE date_trunc('month', as_of) - INTERVAL 1 MONTH END AS DATE))
+  FROM load_requests WHERE job = 'summary' AND mode = 'upload' AND granularity IN ('D', 'W', 'M')
+    AND order_type IN ('invoice', 'payout') AND as_of IS NOT NULL)"""

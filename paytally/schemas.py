@@ -63,6 +63,13 @@ PAYMENT_SUMMARY = _schema(
     ("order_type", T.StringType()),
 )
 
+COUNTS = ("orders_count", "success_orders_count", "user_count")
+SUMS = ("amount_sum", "success_amount_sum", "reject_amount_sum")
+# The warehouse's copy of the payments summary, with the types it has there.
+WAREHOUSE_PAYMENTS = T.StructType([
+    T.StructField(f.name, T.DoubleType() if f.name in COUNTS else _DEC if f.name in SUMS else f.dataType, True)
+    for f in PAYMENT_SUMMARY.fields])
+
 CARD_MEASURES = ("orders_count", "success_orders_count", "amount_sum",
                  "success_amount_sum", "reject_amount_sum", "avg_close_time")
 CARD_TRACKED = CARD_MEASURES[1:]
@@ -91,6 +98,7 @@ SOURCE_SCHEMAS = {
     "payment_summary": PAYMENT_SUMMARY,
     "card_summary": CARD_SUMMARY,
     "load_requests": LOAD_REQUESTS,
+    "warehouse_payments": WAREHOUSE_PAYMENTS,
 }
 
 

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = ("invoice", "withdraw_engine", "withdraw", "client", "engine", "currency_list",
           "invoice_order_type_list", "payer_list", "payment_summary", "card_summary",
-          "load_requests")
+          "load_requests", "warehouse_payments")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

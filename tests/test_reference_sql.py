@@ -6,7 +6,9 @@ import os
 import pytest
 
 from paytally.config import DEFAULTS
-from paytally.plans import build, reference_sql as R, reports
+from paytally.plans import build, insights, payments, reference_sql as R, reports
+from paytally.session import work_path
+from paytally.sinks.store import PAYMENTS, SummaryStore
 from paytally.sources.tables import PaymentTables
 
 from tests.compare import duck, rows_equal
@@ -47,6 +49,11 @@ CASES = {
     "payments_summary_duplicate_keys": (reports.payments_summary_duplicate_keys, lambda: R.text("stored_duplicate_keys")),
     "stored_summary_validation": (reports.stored_summary_validation, lambda: R.text("stored_invariants")),
     "request_upload_windows": (reports.request_upload_windows, lambda: R.text("request_run_windows")),
+    "merchant_daily_balance": (insights.merchant_daily_balance, lambda: R.text("merchant_balances")),
+    "payer_retention": (insights.payer_retention, lambda: R.text("payer_cohorts")),
+    "payments_breakdown": (insights.payments_breakdown, R.dimension_totals),
+    "withdrawal_outcomes": (insights.withdrawal_outcomes, lambda: R.text("withdrawal_attempts")),
+    "summary_store_restore": (payments.summary_store_restore, lambda: R.text("restored_summary")),
     "request_update_windows": (reports.request_update_windows, lambda: R.text("request_update_spans")),
 }
 
@@ -99,3 +106,21 @@ def test_all_slices_and_history_match_reference(spark, root, scale):
     got, want = rows_equal(df, duck(folder), R.card_days_union(("payin", "payout"), "2025-03-01 00:00:00",
                                                                "2025-09-01 00:00:00"))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_requested_loads_replace_their_periods_alone(spark, root, scale):
+    folder = _folder(root, scale)
+    t = PaymentTables(spark, folder)
+    store = SummaryStore.create(spark, t.payment_summary(), work_path(spark, "requests"), PAYMENTS)
+    rows, refused = payments.requested_loads(t, store)
+    got, want = rows_equal(rows, duck(folder), R.requested_periods())
+    assert got == want and got
+    assert refused.where("reason is null").isEmpty()
+    periods = rows.select("granularity", "order_type", "date_start").distinct()
+    key = ["granularity", "order_type", "date_start"]
+    kept = t.payment_summary().join(periods, key, "left_anti").select(*rows.columns)
+    stored = store.read()
+    assert stored.exceptAll(kept.unionAll(rows)).isEmpty() and kept.unionAll(rows).exceptAll(stored).isEmpty()
+    payments.requested_loads(t, store)
+    assert store.read().count() == kept.count() + rows.count()
