@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm.text import LOWER, bytes_of, documents, per_slice, slices, texts_of
+from paytally.llm.text import bytes_of, documents, per_slice, slices, texts_of
 
 Q = 8
 EDIT_RATE = 0.1
@@ -33,9 +34,9 @@ _FILTER_BITS = 22
 
 def squeeze(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased letters and digits of all texts, and where each text starts."""
-    data, at = bytes_of(texts)
+    data, at = bytes_of(pc.utf8_lower(texts))
     kept = _KEPT[data]
-    return LOWER[data[kept]], np.concatenate(([0], np.cumsum(kept)))[at]
+    return data[kept], np.concatenate(([0], np.cumsum(kept)))[at]
 
 
 def grams(data: np.ndarray) -> np.ndarray:

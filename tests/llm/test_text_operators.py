@@ -228,6 +228,12 @@ def test_leaks_within_the_edit_budget(spark, rng):
     assert contamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_in_capital_letters():
+    passage = "Été déjà où l'œuvre naît, ça brûle à Noël; Über größere Bäume, niño, señal y árbol"
+    index = contamination.Passages([(1, passage)])
+    assert index.find(pa.array([passage.upper().replace("SS", "ß"), passage.lower(), "Other words"])) == [(0, 1, 0), (1, 1, 0)]
+
+
 def test_groups_equal_brute_force(spark, rng):
     texts = []
     for _ in range(12):
