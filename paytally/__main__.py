@@ -7,6 +7,8 @@ Commands
   payments-backfill   all six slices over the whole history
   payments-catch-up   every whole bucket missing after each slice's mark
   payments-reconcile  replace each slice's update window
+  payments-requested  load the periods that the log of requested uploads calls for
+  payments-restore    write the warehouse's copy of the summary as a new store
   cards-upload        replace one day of one card order type
   cards-update        patch the last month of one card order type
   cards-full-cycle    update then upload, payouts then payins
@@ -28,19 +30,19 @@ from __future__ import annotations
 import argparse
 import sys
 
+from paytally import schemas
 from paytally.config import DEFAULTS
 from paytally.functions import periods
 from paytally.functions.time import parse_day
-from paytally.plans import cards, payments, reports
+from paytally.plans import cards, insights, payments, reports
 from paytally.session import build_session
 from paytally.sinks.store import CARDS, PAYMENTS, SummaryStore
 from paytally.sources.payer_list import read_payer_csv
 from paytally.sources.tables import PaymentTables
 from paytally.streaming import jobs as streams
 
-REPORTS = [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
-           and getattr(getattr(reports, n), "__module__", "") == reports.__name__
-           and n not in ("card_activity_rows",)]
+REPORTS = {n: f for module in (reports, insights) for n, f in vars(module).items()
+           if not n.startswith("_") and callable(f) and f.__module__ == module.__name__ and n != "card_activity_rows"}
 STREAMS = ["invoice_daily_summary_stream", "payout_daily_summary_stream", "card_summary_stream",
            "card_activity_stream", "payer_order_counts_stream", "invoice_stream_ingest"]
 
@@ -103,6 +105,14 @@ def main(argv=None) -> int:
         out = payments.catch_up(t, pay, DEFAULTS, a.as_of)
     elif c == "payments-reconcile":
         out = payments.reconcile(t, pay)
+    elif c == "payments-requested":
+        out, refused = payments.requested_loads(t, pay)
+        for r in refused.groupBy("reason").count().orderBy("reason").collect():
+            print(f"not taken, {r['reason']}: {r['count']} requests")
+    elif c == "payments-restore":
+        store, aside = payments.restore(t.read("warehouse_payments"), a.store)
+        out = store.read()
+        print(f"set aside: {aside.count()} rows")
     elif c == "cards-upload":
         out = cards.upload(t, card, a.order_type, DEFAULTS, a.day)
     elif c == "cards-update":
@@ -115,14 +125,15 @@ def main(argv=None) -> int:
         out = cards.catch_up(t, card, DEFAULTS, a.as_of)
     elif c == "init-store":
         layout = PAYMENTS if a.kind == "payments" else CARDS
-        out = SummaryStore.create(spark, spark.read.parquet(a.source), a.store, layout).read()
+        rows = schemas.conform(spark.read.parquet(a.source), layout.schema)
+        out = SummaryStore.create(spark, rows, a.store, layout).read()
     elif c == "report":
         if a.name not in REPORTS:
             print(f"unknown report {a.name!r}; one of: {', '.join(sorted(REPORTS))}", file=sys.stderr)
             return 2
         options = {"payer_list": read_payer_csv(spark, a.payers)} if a.name == "payer_lookup" and a.payers else {}
-        out = getattr(reports, a.name)(spark, a.tables, **options)
-        out.write.mode("overwrite").parquet(a.out)
+        out = REPORTS[a.name](spark, a.tables, **options)
+        out.write.parquet(a.out)
     elif c == "stream":
         if a.name not in STREAMS:
             print(f"unknown stream {a.name!r}; one of: {', '.join(STREAMS)}", file=sys.stderr)

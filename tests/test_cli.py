@@ -1,6 +1,7 @@
 """The command-line entry runs jobs and reports against a built folder."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -46,3 +47,27 @@ def test_cli_looks_up_payers_of_a_csv(spark, tmp_path):
     assert main(["report", "payer_lookup", "--tables", folder, "--payers", str(tmp_path / "payers.csv"),
                  "--out", str(tmp_path / "found")]) == 0
     assert [(r.payer_id, r.orders_count) for r in spark.read.parquet(str(tmp_path / "found")).collect()] == [(20, 2)]
+
+
+def test_cli_loads_requests_and_restores(spark, tmp_path, capsys):
+    folder = write_folder(spark, invoices=GOLDEN_INVOICES)
+    now, day = dt.datetime(2025, 8, 13), dt.date(2025, 8, 13)
+    spark.createDataFrame([(1, now, "summary", "upload", "W", "invoice", "typed", None, day),
+                           (2, now, "summary", "upload", "W", "invoice", None, None, day),
+                           (3, now, "summary", "upload", "Q", "invoice", None, None, day),
+                           (4, now, None, "upload", "D", "invoice", None, None, day)],
+                          schemas.LOAD_REQUESTS).write.mode("overwrite").parquet(f"{folder}/load_requests.parquet")
+    store = str(tmp_path / "store")
+    assert main(["payments-requested", "--tables", folder, "--store", store]) == 0
+    assert {r.date_start for r in spark.read.parquet(store).collect()} == {dt.date(2025, 8, 4)}
+
+    def stored(orders, successes):
+        return (day, day, " RUB", *["-"] * 6, orders, successes, None, Decimal("1.10"), None, None, float("nan"), "D", "invoice")
+    spark.createDataFrame([stored(2.0, None), stored(2.0, None), stored(2.5, 1.0), stored(None, 1.0), stored(2.0, float("nan"))],
+                          schemas.WAREHOUSE_PAYMENTS).write.parquet(f"{folder}/warehouse_payments.parquet")
+    again = str(tmp_path / "restored")
+    assert main(["payments-restore", "--tables", folder, "--store", again]) == 0
+    rows = spark.read.parquet(again).collect()
+    assert [(r.currency, r.orders_count, r.success_orders_count, r.amount_sum, r.avg_close_time) for r in rows] == [(" RUB", 2, None, 1.1, None)] * 2
+    out = capsys.readouterr().out
+    assert "unknown granularity: 1" in out and "another job: 1" in out and "set aside: 3 rows" in out
