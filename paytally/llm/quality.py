@@ -1,9 +1,9 @@
 """Quality rules: lines repeated across a host's documents, and simple counts per text.
 
 Lines are compared by their words, lower-cased and with every digit read as 0. A
-line that stands in more than ``line_limit`` different documents of a host is
-furniture (menus, notices, licence lines) and is taken out; a document that has
-too little left is rejected. Exact copies of a text count as one document, so a
+line that stands in more than ``line_percent`` of a host's different documents, and
+in more than ``line_limit`` of them, is furniture (menus, notices, licence lines) and
+is taken out; a document that has too little left is rejected. Exact copies of a text count as one document, so a
 page isn't rejected for having been copied.
 """
 
@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.text import LOWER, Words, documents, mix, per_slice, slices, span_hashes
-from paytally.operators.joins import materialize
+from paytally.operators.joins import materialize, small
 
 LINE_LIMIT = 10
+LINE_PERCENT = 2
 LEAST_WORDS = 20
 REPEAT_PERCENT = 30
+#: Rows of hosts up to which their sizes are broadcast.
+BROADCAST_HOSTS = 1_000_000
 
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
@@ -89,7 +92,7 @@ def _sources(docs: DataFrame, host: str) -> DataFrame:
 
 
 def judge(docs: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, least_words: int = LEAST_WORDS,
-          repeat_percent: int = REPEAT_PERCENT) -> DataFrame:
+          repeat_percent: int = REPEAT_PERCENT, line_percent: float = LINE_PERCENT) -> DataFrame:
     """Counts and verdict for each row, and the hashes of its lines that are furniture.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``repeat_percent`` of them in
@@ -113,8 +116,10 @@ def judge(docs: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, l
     rows = materialize(_sources(docs, host).mapInArrow(run, _STATS))
     lines = rows.select("row", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("l")) \
         .select("row", "host", "content", F.col("l.lines").alias("line"), F.col("l.line_words").alias("n"))
+    sizes = materialize(rows.groupBy("host").agg(F.countDistinct("content").alias("size")))
     common = lines.groupBy("host", "line").agg(F.countDistinct("content").alias("documents")) \
-        .filter(F.col("documents") > line_limit).select("host", "line")
+        .filter(F.col("documents") > line_limit).join(small(sizes, BROADCAST_HOSTS), "host") \
+        .filter(100 * F.col("documents") > line_percent * F.col("size")).select("host", "line")
     removed = lines.join(common, ["host", "line"]).groupBy("row") \
         .agg(F.sum("n").alias("n_removed_words"), F.collect_set("line").alias("removed_lines"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))

@@ -149,6 +149,13 @@ def test_furniture_goes_and_copies_stay(spark, rng):
     assert (kept.text.str.len() == kept.n_chars).all()
 
 
+def test_furniture_is_a_share_of_the_host(spark, rng):
+    pages = [prose(rng, 30) + "\nThanks a lot" * (i < 15) + "\nAll pages of the site" * (i >= 960) for i in range(1000)]
+    kept = quality.keep_good_documents(table(spark, pages)).toPandas()
+    assert len(kept) == 1000
+    assert kept.text.str.contains("Thanks").sum() == 15 and not kept.text.str.contains("site").any()
+
+
 def test_trigram_queries_never_miss(spark):
     # Made-up credentials.
     said = ['API_KEY = "abcdef123"', "apikey:short", "Passwd='x1y2z3w4'", "AKIA" + "Z9" * 10, "0123456789abcdef01234567", "secret: token: abcdef99",
