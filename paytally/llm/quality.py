@@ -3,8 +3,8 @@
 Lines are compared by their words, lower-cased and with every digit read as 0. A
 line that stands in more than ``line_percent`` of a host's different documents, and
 in more than ``line_limit`` of them, is furniture (menus, notices, licence lines) and
-is taken out; a document that has too little left is rejected. Exact copies of a text count as one document, so a
-page isn't rejected for having been copied.
+is taken out; a document that has too little left is rejected. A group of copies or near copies counts as one document,
+so a page isn't rejected for having been copied.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.llm.near_duplicates import find_groups
 from paytally.llm.text import LOWER, Words, documents, mix, per_slice, slices, span_hashes
 from paytally.operators.joins import materialize, small
 
@@ -24,8 +25,8 @@ LINE_LIMIT = 10
 LINE_PERCENT = 2
 LEAST_WORDS = 20
 REPEAT_PERCENT = 30
-#: Rows of hosts up to which their sizes are broadcast.
-BROADCAST_HOSTS = 1_000_000
+#: Rows of hosts, lines or texts up to which a side is broadcast.
+BROADCAST_ROWS = 1_000_000
 
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
@@ -91,6 +92,26 @@ def _sources(docs: DataFrame, host: str) -> DataFrame:
                        F.xxhash64(text).alias("content"))
 
 
+def _furniture(sources: DataFrame, rows: DataFrame, lines: DataFrame, line_limit: int, line_percent: float) -> DataFrame:
+    """The lines, in all their places, that stand in too many documents of their host.
+
+    Lines that are in too many different texts are counted again by groups of near copies."""
+    sizes = materialize(rows.groupBy("host").agg(F.countDistinct("content").alias("size")))
+    limit = F.greatest(F.lit(line_limit), F.col("size") * line_percent / 100)
+    often = materialize(lines.groupBy("host", "line").agg(F.countDistinct("content").alias("documents"))
+                        .filter(F.col("documents") > line_limit).join(small(sizes, BROADCAST_ROWS), "host")
+                        .filter(F.col("documents") > limit).select("host", "line", limit.alias("limit")))
+    held = materialize(lines.join(small(often, BROADCAST_ROWS), ["host", "line"]))
+    contents = materialize(held.select("content").distinct())
+    texts = materialize(sources.select("content", "text").join(small(contents, BROADCAST_ROWS), "content", "left_semi")
+                        .dropDuplicates(["content"]).withColumnRenamed("content", "doc_id"))
+    groups = find_groups(texts).select(F.col("doc_id").alias("content"), "component_id")
+    common = materialize(held.join(groups, "content").groupBy("host", "line", "limit")
+                         .agg(F.countDistinct("component_id").alias("documents"))
+                         .filter(F.col("documents") > F.col("limit")).select("host", "line"))
+    return held.join(small(common, BROADCAST_ROWS), ["host", "line"], "left_semi")
+
+
 def judge(docs: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, least_words: int = LEAST_WORDS,
           repeat_percent: int = REPEAT_PERCENT, line_percent: float = LINE_PERCENT) -> DataFrame:
     """Counts and verdict for each row, and the hashes of its lines that are furniture.
@@ -113,14 +134,11 @@ def judge(docs: DataFrame, host: str = "source", line_limit: int = LINE_LIMIT, l
                      pa.ListArray.from_arrays(at, pa.array(lines.n_words))],
                     names=[c.split()[0] for c in _STATS.split(", ")])
                 row += part.num_rows
-    rows = materialize(_sources(docs, host).mapInArrow(run, _STATS))
+    sources = _sources(docs, host)
+    rows = materialize(sources.mapInArrow(run, _STATS))
     lines = rows.select("row", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("l")) \
         .select("row", "host", "content", F.col("l.lines").alias("line"), F.col("l.line_words").alias("n"))
-    sizes = materialize(rows.groupBy("host").agg(F.countDistinct("content").alias("size")))
-    common = lines.groupBy("host", "line").agg(F.countDistinct("content").alias("documents")) \
-        .filter(F.col("documents") > line_limit).join(small(sizes, BROADCAST_HOSTS), "host") \
-        .filter(100 * F.col("documents") > line_percent * F.col("size")).select("host", "line")
-    removed = lines.join(common, ["host", "line"]).groupBy("row") \
+    removed = _furniture(sources, rows, lines, line_limit, line_percent).groupBy("row") \
         .agg(F.sum("n").alias("n_removed_words"), F.collect_set("line").alias("removed_lines"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_removed_words")

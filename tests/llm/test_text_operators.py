@@ -156,6 +156,17 @@ def test_furniture_is_a_share_of_the_host(spark, rng):
     assert kept.text.str.contains("Thanks").sum() == 15 and not kept.text.str.contains("site").any()
 
 
+def test_one_of_many_near_copies_stays(spark, rng):
+    lines, texts = [prose(rng, 8) for _ in range(8)], []
+    for i in range(60):
+        copy = [line.split() for line in lines]
+        copy[i % 8][i // 8] = f"edited{'abcdefgh'[i % 8]}{'abcdefgh'[i // 8]}"
+        texts.append("\n".join(map(" ".join, copy)))
+    good = quality.keep_good_documents(table(spark, texts))
+    assert sorted(r["text"] for r in good.collect()) == sorted(texts)
+    assert near_duplicates.keep_one_of_each_group(good).count() == 1
+
+
 def test_trigram_queries_never_miss(spark):
     # Made-up credentials.
     said = ['API_KEY = "abcdef123"', "apikey:short", "Passwd='x1y2z3w4'", "AKIA" + "Z9" * 10, "0123456789abcdef01234567", "secret: token: abcdef99",
