@@ -88,12 +88,23 @@ class Rule:
     least: int = 0       # so many characters; shorter matches are dropped
 
 
+_KEY_MARK = r"PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+#: Between the parts of a key: white space, also written as an escape, and what quotes or indents its lines.
+_KEY_GAP = r"""(?:\s|\\[nrt]|["'>,|*#]|\+(?=\s))*+"""
+#: A key up to its last line; where that is missing, its headers and the runs of base64 that follow.
+_PRIVATE_KEY = (
+    rf"-----BEGIN\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
+    rf"(?:(?:[^-]|-(?!----)){{0,20000}}+-----END\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
+    rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"
+    rf"(?:(?:{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+)++"
+    r"""(?:["',\x20]*+(?:\r?\n|\\n)[\x20\t>"'|*#]*+[A-Za-z0-9+/]++=*+(?=["',\x20]*+(?:\r?\n|\\n|\Z)))?+)?+)""")
+
 BASE = ["assign", "access", "hex"]
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),

@@ -167,6 +167,18 @@ def test_one_of_many_near_copies_stays(spark, rng):
     assert near_duplicates.keep_one_of_each_group(good).count() == 1
 
 
+def test_no_key_material_is_left(spark, rng):
+    # Made-up keys.
+    body = ["".join(rng.choice("ABCDwxyz0189+/") for _ in range(64)) for _ in range(5)] + ["Zx81+/Qw=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n"
+    keys = ["\n".join([begin, *body, end]), "\r\n".join([begin, *body, end]), "\\n".join([begin, *body, end]), " ".join([begin, *body, end]),
+            begin + "\n" + head + "\n".join([*body, end]), "\n".join([begin, *body]), begin + "\n" + head + "\n".join(body),
+            "\\n".join([begin, *body]), "\n".join(f"    '{x}'" for x in [begin, *body, end])]
+    hidden = secrets.hide_secrets(table(spark, [f"My key:\n{k}\n\nThat was it" for k in keys])).toPandas().text.tolist()
+    assert [re.sub(r"[\s']", "", t) for t in hidden] == ["Mykey:[secret]Thatwasit"] * len(keys)
+
+
 def test_trigram_queries_never_miss(spark):
     # Made-up credentials.
     said = ['API_KEY = "abcdef123"', "apikey:short", "Passwd='x1y2z3w4'", "AKIA" + "Z9" * 10, "0123456789abcdef01234567", "secret: token: abcdef99",
