@@ -211,10 +211,16 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _shared_tokens(cost: Column) -> Column:
+    """How many tokens a document with so many candidates must share with another."""
+    return F.least(F.lit(MOST_SHARED), 1 + F.floor(F.log10(F.greatest(F.lit(1), cost)) / 2))
+
+
 def _across_groups(entries: DataFrame, facts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share enough prefix tokens.
 
-    That is as many as the less costly of the two asks for. Besides, of the set whose prefix ends first
+    That is as many as the less costly of the two asks for, and no set asks for more than a similar one
+    must share with it. Besides, of the set whose prefix ends first
     only the rest can hold more shared tokens, so what a similar pair must share beyond the longer of
     both rests has to be in the prefixes."""
     placed = entries.select("token", "doc_id", "level").join(groups, F.col("doc_id") == F.col("node"), "left") \
@@ -224,7 +230,7 @@ def _across_groups(entries: DataFrame, facts: DataFrame, groups: DataFrame, perc
                                        F.max_by("component", F.struct("members", "component")).alias("largest")).filter("components > 1")
     open_ = materialize(placed.join(lists, "token"))
     cost = open_.filter("level = 1").groupBy("doc_id").agg(F.sum("length").alias("cost"))
-    shared = F.least(F.lit(MOST_SHARED), 1 + F.floor(F.log10(F.greatest(F.lit(1), F.coalesce("cost", F.lit(1)))) / 2)).cast("int")
+    shared = F.least(_shared_tokens(F.coalesce("cost", F.lit(1))), F.ceil(F.col("n") * percent / 100)).cast("int")
     known = facts.join(cost, "doc_id", "left").withColumn("asked", shared).drop("cost")
     side = materialize(open_.join(known, "doc_id").filter("level <= asked").withColumn("minor", F.col("component") != F.col("largest")))
     x, y = side.filter("minor").alias("x"), side.alias("y")

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paytally.llm import (chats, contamination, language, near_duplicates, packed_ids, personal_data, quality, secrets,
@@ -289,6 +290,13 @@ def test_groups_equal_brute_force(spark, rng):
     assert near_duplicates.keep_one_of_each_group(table(spark, texts)).count() == len(set(group))
 
 
+def test_short_sets_link_however_common_their_words(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_shared_tokens", lambda cost: F.lit(near_duplicates.MOST_SHARED))
+    monkeypatch.setattr(near_duplicates, "_nearest", lambda met, *_: met.select("a", "b").limit(0))
+    docs = table(spark, ["a b c d e f g", "a b c d e f g h"])
+    assert {(r["n_shingles"], r["component_id"]) for r in near_duplicates.find_groups(docs).collect()} == {(3, 0), (4, 0)}
+
+
 def _legal(text):
     roles = re.findall(r"<\|(system|user|assistant)\|>\n", text)
     roles = roles[roles[:1] == ["system"]:]
