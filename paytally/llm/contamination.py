@@ -6,6 +6,9 @@ Texts are compared by their letters and digits alone, in lower case. If a passag
 (place in the document less place in the passage). So shared runs are counted in
 overlapping bands of diagonals, bands that reach the bound are kept, and an alignment
 within the band decides. Nothing within the edit budget can be missed.
+
+A document may quote only part of a passage. So the same bound and alignment also serve
+for excerpts, shorter stretches that start every few letters of each passage.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ Q = 8
 EDIT_RATE = 0.1
 #: Characters of a passage; a longer benchmark text is cut into passages that overlap by half.
 PASSAGE = 512
+#: Characters of an excerpt, and from the start of one to the next; a quotation as long as both together holds a whole one.
+EXCERPT = 160
+STEP = 40
 #: Benchmark text indexed at once, in bytes; more is searched block by block.
 BLOCK_BYTES = 2_000_000
 
@@ -70,6 +76,25 @@ def edits_in_band(passage: np.ndarray, text: np.ndarray, first: int, last: int)
     return int(cost.min())
 
 
+def edit_budget(lengths: np.ndarray, rate: float) -> np.ndarray:
+    """Edits allowed in stretches of these lengths; few enough that a run of letters must be shared."""
+    return np.minimum((rate * lengths).astype(np.int64), (lengths - Q) // Q)
+
+
+def in_bands(text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, budget: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Shared runs by (text, passage, first diagonal of a band): the bands, how many runs each has, and the runs in their order."""
+    reach = budget[passage] + 1  # bands are twice as wide and start every ``reach`` diagonals
+    number = diagonal // reach
+    rows = np.concatenate([np.stack((text, passage, number - k), axis=1) for k in (0, 1)])
+    order = np.lexsort(rows.T[::-1])
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(rows, axis=0) != 0).any(axis=1)))[:len(rows)])
+    counts = np.diff(np.append(first, len(rows)))
+    rows = rows[first]
+    rows[:, 2] *= budget[rows[:, 1]] + 1
+    return rows, counts, first, order % max(1, len(text))
+
+
 class Passages:
     """An index of benchmark passages that finds them in texts."""
 
@@ -83,8 +108,11 @@ class Passages:
                     self.items.append(item)
                     self.letters.append(piece)
         lengths = np.array([len(x) for x in self.letters], np.int64)
-        self.budget = np.minimum((rate * lengths).astype(np.int64), (lengths - Q) // Q)
+        self.budget = edit_budget(lengths, rate)
         self.least = lengths - Q + 1 - Q * self.budget
+        self.part_budget = np.full(len(lengths), edit_budget(np.array([EXCERPT]), rate)[0])
+        self.part_least = EXCERPT - Q + 1 - Q * int(edit_budget(np.array([EXCERPT]), rate)[0])
+        self.long = lengths > EXCERPT
         found = [grams(x) for x in self.letters]
         keys = np.concatenate(found) if found else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
@@ -98,8 +126,8 @@ class Passages:
     def _slot(keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
-    def regions(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rows of (text, passage, first diagonal) whose band shares enough runs."""
+    def shared(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Text, passage, place in the passage and diagonal of every shared run."""
         codes = grams(data)
         where = np.flatnonzero(self.may[self._slot(codes)])
         low, high = (np.searchsorted(self.keys, codes[where], side=s) for s in ("left", "right"))
@@ -108,36 +136,50 @@ class Passages:
         spot = np.repeat(where, n)
         text = np.searchsorted(at, spot, side="right") - 1
         passage = self.passage[entry]
-        diagonal = spot - at[text] - self.place[entry]
-        reach = self.budget[passage] + 1  # bands are twice as wide and start every ``reach`` diagonals
-        number = diagonal // reach
-        rows = np.concatenate([np.stack((text, passage, number - k), axis=1) for k in (0, 1)])
-        if not len(rows):
-            return rows
-        order = np.lexsort(rows.T[::-1])
-        rows = rows[order]
-        first = np.flatnonzero(np.concatenate(([True], (np.diff(rows, axis=0) != 0).any(axis=1))))
-        counts = np.diff(np.append(first, len(rows)))
-        rows = rows[first]
-        rows = rows[counts >= self.least[rows[:, 1]]]
-        rows[:, 2] *= self.budget[rows[:, 1]] + 1
-        return rows
+        return text, passage, self.place[entry], spot - at[text] - self.place[entry]
+
+    def regions(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Rows of (text, passage, first diagonal) whose band shares enough runs."""
+        rows, counts, _, _ = in_bands(text, passage, diagonal, self.budget)
+        return rows[counts >= self.least[rows[:, 1]]]
+
+    def excerpts(self, text: np.ndarray, passage: np.ndarray, place: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """(text, passage, first diagonal, start) of the excerpts that share enough runs within a band."""
+        some = self.long[passage]
+        text, passage, place, diagonal = text[some], passage[some], place[some], diagonal[some]
+        rows, counts, first, order = in_bands(text, passage, diagonal, self.part_budget)
+        for k in np.flatnonzero(counts >= self.part_least):
+            places = np.sort(place[order[first[k]:first[k] + counts[k]]])
+            last = len(self.letters[rows[k, 1]]) - EXCERPT
+            starts = np.append(np.arange(0, last, STEP), last)
+            held = np.searchsorted(places, starts + EXCERPT - Q + 1) - np.searchsorted(places, starts)
+            for start in starts[held >= self.part_least].tolist():
+                yield (*rows[k].tolist(), start)
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int]]:
-        """(row, item, edits) of every passage found, with the fewest edits of each item in each row."""
+        """(row, item, edits) of every item found, with the fewest edits of its passages in each row.
+
+        Where no whole passage is found, the edits are those of the best excerpt."""
         data, at = squeeze(texts)
         best: dict[tuple[int, int], int] = {}
-        for text, passage, diagonal in self.regions(data, at).tolist():
-            key, letters, budget = (text, self.items[passage]), self.letters[passage], int(self.budget[passage])
-            if best.get(key) == 0:
-                continue
+        parts: dict[tuple[int, int], int] = {}
+
+        def align(found: dict[tuple[int, int], int], text: int, item: int, letters: np.ndarray, diagonal: int, budget: int) -> None:
+            if found.get((text, item)) == 0:
+                return
             start = max(0, diagonal - budget)
-            near = data[at[text] + start:min(at[text + 1], at[text] + diagonal + len(letters) + 3 * budget + 2)]
+            near = data[at[text] + start:min(at[text + 1], at[text] + max(0, diagonal + len(letters) + 3 * budget + 2))]
             edits = 0 if letters.tobytes() in near.tobytes() else \
                 edits_in_band(letters, near, diagonal - budget - start, diagonal + 3 * budget + 1 - start)
             if edits <= budget:
-                best[key] = min(edits, best.get(key, edits))
-        return [(*key, edits) for key, edits in best.items()]
+                found[text, item] = min(edits, found.get((text, item), edits))
+        text, passage, place, diagonal = self.shared(data, at)
+        for row, k, band in self.regions(text, passage, diagonal).tolist():
+            align(best, row, self.items[k], self.letters[k], band, int(self.budget[k]))
+        for row, k, band, start in self.excerpts(text, passage, place, diagonal):
+            if (row, self.items[k]) not in best:
+                align(parts, row, self.items[k], self.letters[k][start:start + EXCERPT], band + start, int(self.part_budget[k]))
+        return [(*key, edits) for key, edits in (parts | best).items()]
 
 
 def blocks(benchmark: DataFrame, most: int = BLOCK_BYTES) -> Iterator[list[tuple[int, str]]]:

@@ -259,6 +259,19 @@ def test_leaks_within_the_edit_budget(spark, rng):
     assert contamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_excerpts(rng):
+    items = [(1, prose(rng, 75)), (2, prose(rng, 400))]
+    index = contamination.Passages(items)
+    for item, text in items:
+        letters = contamination.squeeze(pa.array([text]))[0].tobytes().decode()
+        for start in (0, 77, len(letters) // 2, len(letters) - 200):
+            part = letters[start:start + 200]
+            worn = "".join("Z" if i % 20 == 9 else c for i, c in enumerate(part))
+            found = index.find(pa.array([part, prose(rng, 90) + part + prose(rng, 20), prose(rng, 9) + worn, prose(rng, 200)]))
+            assert [f[:2] for f in sorted(found)] == [(0, item), (1, item), (2, item)]
+            assert [f[2] for f in sorted(found)][:2] == [0, 0]
+
+
 def test_leaks_in_capital_letters():
     passage = "Été déjà où l'œuvre naît, ça brûle à Noël; Über größere Bäume, niño, señal y árbol"
     index = contamination.Passages([(1, passage)])
