@@ -160,7 +160,7 @@ def personal_spans(texts: pa.Array, model: BoostedTrees | None) -> list[list[S.S
     signs = np.concatenate(([0], np.cumsum(_SIGNS[data])))
     some = signs[at[1:]] > signs[at[:-1]]
     out = []
-    for text, may, spelled in zip(texts.to_pylist(), some, [" dot " in t for t in texts.to_pylist()], strict=True):
+    for text, may, spelled in zip(texts.to_pylist(), some, [" at " in t for t in texts.to_pylist()], strict=True):
         strict = strict_spans(text) if may else []
         out.append(strict + (loose_spans(text, strict, model) if model and (may or spelled) else []))
     return out

@@ -216,6 +216,15 @@ def test_trees_find_loose_forms():
     assert find("we met on 2024-05-12 there") == []
 
 
+def test_spelled_addresses_are_proposed_without_digits():
+    # Made-up addresses.
+    class Willing:
+        def probabilities(self, x):
+            return np.ones(len(x))
+    for said in ("jane at example.com", "jane at example dot com"):
+        assert personal_data.personal_spans(pa.array([said]), Willing()) == [[("loose_email", 0, len(said))]]
+
+
 def test_languages(rng):
     letters = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu"}
     made = [(k, " ".join("".join(rng.choice(v) for _ in range(5)) for _ in range(20))) for k, v in letters.items() for _ in range(60)]
