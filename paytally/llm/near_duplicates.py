@@ -8,7 +8,8 @@ tokens it takes to become a candidate.
 
 Big groups of near copies don't become all pairs. Equal sets are joined first. Then
 every document meets one random other in each posting list it is in; where such a pair
-is similar, it links. In the components that arise, only documents of different
+is similar, it links. Such rounds go on while long lists still mix many components and
+new links appear. In the components that arise, only documents of different
 components are still compared, so every link that could join two of them is found.
 A 1024-bit sketch of each set gives a lower bound for the difference of two sets, and
 drops most pairs before the sets themselves are compared.
@@ -16,6 +17,7 @@ drops most pairs before the sets themselves are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,10 @@ MOST_SHARED = 4
 COMMON_SHINGLES = 1 << 17
 #: Rows of ids up to which a side is broadcast.
 BROADCAST_IDS = 1_000_000
+#: Pairs to compare for each list entry, above which another round of random meetings comes first.
+PAIRS_AN_ENTRY = 4
+#: Rounds end with one that brings fewer new links than one for so many linked documents.
+FEW_LINKS = 5
 
 _BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
@@ -189,19 +195,23 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     one = full.join(small(copies.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti")
     facts = one.select("doc_id", "n", *_SKETCH)
 
-    base = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    entries = one.select("doc_id", base.alias("base"), F.posexplode("prefix").alias("at", "token")) \
-        .select("token", "doc_id", F.greatest(F.lit(1), F.col("at") + 2 - F.col("base")).cast("int").alias("level"))
-    mixed = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token"), "doc_id")
-    entries = materialize(entries.select("*", F.lag("doc_id").over(mixed).alias("before"), F.lead("doc_id").over(mixed).alias("after"))
+    must = F.ceil(F.col("n") * percent / 100)
+    entries = one.select("doc_id", (F.col("n") - must).alias("free"), F.posexplode("prefix").alias("at", "token")) \
+        .select("token", "doc_id", "at", F.greatest(F.lit(1), F.col("at") + 1 - F.col("free")).cast("int").alias("level"))
+    listed = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token"), "doc_id")
+    entries = materialize(entries.select("*", F.lag("doc_id").over(listed).alias("before"), F.lead("doc_id").over(listed).alias("after"))
                           .filter("before is not null or after is not null").drop("after"))
 
-    met = entries.filter("before <> doc_id").groupBy(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")) \
-        .agg(F.count("*").alias("lists"))
-    links = materialize(_similar(docs, _nearest(met, facts, percent), percent))
+    links = materialize(_similar(docs, _nearest(_met(entries), facts, percent), percent))
     groups = components(links)
-
-    pairs = _across_groups(entries, facts, groups, percent)
+    placed, few = materialize(_placed(entries, groups)), False
+    while not few and _mixed(placed):
+        links = materialize(_similar(docs, _nearest(_met(_neighbours(placed)), facts, percent), percent))
+        few = FEW_LINKS * links.count() < groups.count()
+        groups = components(groups.toDF("a", "b").union(links))
+        placed = materialize(_placed(entries, groups))
+
+    pairs = _across_groups(placed, facts, percent)
     more = _similar(docs, pairs, percent)
     ties = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     final = components(groups.toDF("a", "b").union(more))
@@ -216,37 +226,81 @@ def _shared_tokens(cost: Column) -> Column:
     return F.least(F.lit(MOST_SHARED), 1 + F.floor(F.log10(F.greatest(F.lit(1), cost)) / 2))
 
 
-def _across_groups(entries: DataFrame, facts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _met(entries: DataFrame) -> DataFrame:
+    """Pairs of a document and the one before it in a list, and in how many lists they met."""
+    return entries.filter("before <> doc_id") \
+        .groupBy(F.least("before", "doc_id").alias("a"), F.greatest("before", "doc_id").alias("b")) \
+        .agg(F.count("*").alias("lists"))
+
+
+def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of lists that hold several components, with their component and their list's
+    length; ``minor``: not of the list's largest component."""
+    placed = entries.drop("before").join(groups, F.col("doc_id") == F.col("node"), "left") \
+        .select("token", "doc_id", "at", "level", F.coalesce("component", "doc_id").alias("component"))
+    sizes = placed.groupBy("token", "component").agg(F.count("*").alias("members"))
+    lists = sizes.groupBy("token").agg(
+        F.sum("members").alias("length"), F.count("*").alias("components"), F.max("members").alias("most"),
+        F.max_by("component", F.struct("members", "component")).alias("largest")).filter("components > 1")
+    return placed.join(lists.drop("components"), "token").withColumn("minor", F.col("component") != F.col("largest")).drop("largest")
+
+
+def _mixed(placed: DataFrame) -> bool:
+    """Whether so many documents of different components share lists that meeting at random costs less than comparing all."""
+    n = placed.agg(F.count("*").alias("entries"), F.sum(F.when(F.col("minor"), F.col("length"))).alias("pairs")).first()
+    return n["entries"] > 0 and n["pairs"] > PAIRS_AN_ENTRY * n["entries"]
+
+
+def _neighbours(placed: DataFrame) -> DataFrame:
+    """Each minor entry with a random entry of another component in its list, where its neighbour is one.
+
+    Entries are dealt anew in every round, for their order depends on the components."""
+    order = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token", "component", "length", "most"), "doc_id")
+    near = placed.select("doc_id", "component", F.lag(F.struct("doc_id", "component")).over(order).alias("other"))
+    return near.filter("other.component <> component").select("doc_id", F.col("other.doc_id").alias("before"))
+
+
+def _across_groups(placed: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share enough prefix tokens.
 
     That is as many as the less costly of the two asks for, and no set asks for more than a similar one
-    must share with it. Besides, of the set whose prefix ends first
-    only the rest can hold more shared tokens, so what a similar pair must share beyond the longer of
-    both rests has to be in the prefixes."""
-    placed = entries.select("token", "doc_id", "level").join(groups, F.col("doc_id") == F.col("node"), "left") \
-        .select("token", "doc_id", "level", F.coalesce("component", "doc_id").alias("component"))
-    sizes = placed.groupBy("token", "component").agg(F.count("*").alias("members"))
-    lists = sizes.groupBy("token").agg(F.sum("members").alias("length"), F.count("*").alias("components"),
-                                       F.max_by("component", F.struct("members", "component")).alias("largest")).filter("components > 1")
-    open_ = materialize(placed.join(lists, "token"))
-    cost = open_.filter("level = 1").groupBy("doc_id").agg(F.sum("length").alias("cost"))
-    shared = F.least(_shared_tokens(F.coalesce("cost", F.lit(1))), F.ceil(F.col("n") * percent / 100)).cast("int")
-    known = facts.join(cost, "doc_id", "left").withColumn("asked", shared).drop("cost")
-    side = materialize(open_.join(known, "doc_id").filter("level <= asked").withColumn("minor", F.col("component") != F.col("largest")))
-    x, y = side.filter("minor").alias("x"), side.alias("y")
-    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) \
-        & (~F.col("y.minor") | (F.col("x.doc_id") < F.col("y.doc_id"))) & _may_be_similar("x", "y", percent)
-    rest = [F.ceil(F.col(f"{s}.n") * percent / 100) - F.col(f"{s}.asked") for s in "xy"]
-    needed = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest(*rest)
-    return x.join(y, meet).groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")) \
-        .agg(F.count("*").alias("shared"), F.max(F.greatest(needed, F.least("x.asked", "y.asked"))).alias("asked")) \
+    must share with it. The smaller set of a similar pair shares more of its tokens, so
+    it gets by with a shorter prefix; and as similar sets are of similar size, lists are cut into
+    classes of size. Of the set whose prefix ends first only the rest can hold more shared tokens,
+    so what a similar pair must share beyond the longer of both rests has to be in the prefixes."""
+    cost = placed.filter("level = 1").groupBy("doc_id").agg(F.sum("length").alias("cost"))
+    n, must = F.col("n"), F.ceil(F.col("n") * percent / 100)
+    known = facts.join(cost, "doc_id", "left") \
+        .withColumn("asked", F.least(_shared_tokens(F.coalesce("cost", F.lit(1))), must).cast("int")) \
+        .withColumn("class", F.floor(F.log(n.cast("double")) / math.log(100 / percent) if percent < 100 else n).cast("int")).drop("cost")
+    side = materialize(placed.select("token", "doc_id", "at", "level", "component", "minor").join(known, "doc_id").filter("level <= asked"))
+    less = F.ceil(n * 2 * percent / (100 + percent))
+    smaller = side.withColumn("rest", less - F.col("asked")).filter("at < n - rest") \
+        .withColumn("class", F.explode(F.array(F.col("class"), F.col("class") + 1, F.col("class") + 2)))
+    larger = side.withColumn("rest", must - F.col("asked"))
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.component") != F.col("y.component")) \
+        & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")) & _may_be_similar("x", "y", percent)
+    needed = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.rest", "y.rest")
+    found = [x.alias("x").join(y.alias("y"), meet).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
+        F.greatest(needed, F.least("x.asked", "y.asked")).alias("asked"))
+        for x, y in ((smaller.filter("minor"), larger), (smaller.filter("not minor"), larger.filter("minor")))]
+    return found[0].union(found[1]).groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("asked").alias("asked")) \
         .filter("shared >= asked").select("a", "b")
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest id stays, with all columns."""
-    gone = materialize(find_groups(docs, percent).filter("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(small(gone, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near copies: of each component the one with the smallest id stays, with all columns.
+
+    Of rows that repeat both id and text one stays; rows without an id or without words all stay."""
+    groups = materialize(find_groups(docs, percent))
+    gone = materialize(groups.filter("component_id <> doc_id").select("doc_id").distinct())
+    kept = docs.join(small(gone, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    again = materialize(groups.filter("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if again.isEmpty():
+        return kept
+    twice = kept.join(small(again, BROADCAST_IDS), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(small(again, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns).union(twice)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
