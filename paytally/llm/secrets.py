@@ -91,13 +91,16 @@ class Rule:
 _KEY_MARK = r"PRIVATE\x20KEY(?:\x20BLOCK)?-----"
 #: Between the parts of a key: white space, also written as an escape, and what quotes or indents its lines.
 _KEY_GAP = r"""(?:\s|\\[nrt]|["'>,|*#]|\+(?=\s))*+"""
-#: A key up to its last line; where that is missing, its headers and the runs of base64 that follow.
+#: A line of its own that holds a single run of base64, however short.
+_KEY_LINE = r"""["',\x20]*+(?:\r?\n|\\n)[\x20\t>"'|*#]*+[A-Za-z0-9+/=]++(?=["',\x20]*+(?:\r?\n|\\n|\Z))"""
+_KEY_RUN = rf"{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+"
+#: A key up to its last line: headers and base64 alone, so text between the two marks is never taken for a key.
+#: Where the last line is missing, long runs and up to two short lines behind them.
 _PRIVATE_KEY = (
     rf"-----BEGIN\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
-    rf"(?:(?:[^-]|-(?!----)){{0,20000}}+-----END\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
-    rf"|(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"
-    rf"(?:(?:{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+)++"
-    r"""(?:["',\x20]*+(?:\r?\n|\\n)[\x20\t>"'|*#]*+[A-Za-z0-9+/]++=*+(?=["',\x20]*+(?:\r?\n|\\n|\Z)))?+)?+)""")
+    rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"
+    rf"(?:(?:{_KEY_RUN}|{_KEY_LINE})*+{_KEY_GAP}-----END\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
+    rf"|(?:(?:{_KEY_RUN})++(?:{_KEY_LINE}){{0,2}}+)?+)")
 
 BASE = ["assign", "access", "hex"]
 RULES = [
