@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.llm.near_duplicates import find_groups
-from paytally.llm.text import LOWER, Words, documents, mix, per_slice, slices, span_hashes
+from paytally.llm.text import LOWER, Words, documents, mix, per_slice, slices, span_hashes, unused
 from paytally.operators.joins import materialize, small
 
 LINE_LIMIT = 10
@@ -166,18 +166,18 @@ def keep_good_documents(docs: DataFrame, host: str = "source", **limits) -> Data
     """The documents that pass ``judge``, without their furniture lines; all columns stay.
 
     ``n_chars``, where there is one, follows the new text."""
+    columns = docs.columns
+    own, hashed, gone = (unused(columns, c) for c in ("id", "content", "removed"))
     verdicts = judge(docs, host, **limits).filter("kept") \
-        .select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), F.col("removed_lines").alias("_removed")) \
-        .dropDuplicates(["_id", "_content"])
+        .select(F.col("doc_id").alias(own), F.col("content").alias(hashed), F.col("removed_lines").alias(gone)) \
+        .dropDuplicates([own, hashed])
     content = F.xxhash64(F.coalesce("text", F.lit("")))
-    found = docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("_id")) & (content == F.col("_content")))
-
-    columns = docs.columns
+    found = docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col(own)) & (content == F.col(hashed)))
 
     def rows(part: pa.RecordBatch) -> pa.RecordBatch:
-        text = without_lines(part.column("text"), part.column("_removed"))
+        text = without_lines(part.column("text"), part.column(gone))
         return pa.record_batch([text if c == "text" else part.column(c) for c in columns], names=columns)
-    out = found.select(*[docs[c] for c in columns], "_removed").mapInArrow(per_slice(rows), docs.schema)
+    out = found.select(*[docs[c] for c in columns], gone).mapInArrow(per_slice(rows), docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

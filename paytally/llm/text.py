@@ -38,6 +38,14 @@ def texts_of(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *columns)
 
 
+def unused(columns: list[str], name: str) -> str:
+    """``name``, with underscores in front until no column is called that."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def sample(docs: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` of the documents, the same ones each time; all of them if there are no more.
 
