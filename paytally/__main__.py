@@ -7,6 +7,7 @@ Commands
   payments-backfill   all six slices over the whole history
   payments-catch-up   every whole bucket missing after each slice's mark
   payments-reconcile  replace each slice's update window
+  payments-late-update  patch rows of any age whose payments finished after their bucket
   payments-requested  load the periods that the log of requested uploads calls for
   payments-restore    write the warehouse's copy of the summary as a new store
   cards-upload        replace one day of one card order type
@@ -36,6 +37,7 @@ from paytally.functions import periods
 from paytally.functions.time import parse_day
 from paytally.plans import cards, insights, payments, reports
 from paytally.session import build_session
+from paytally.sinks.payer_history import PayerHistory
 from paytally.sinks.store import CARDS, PAYMENTS, SummaryStore
 from paytally.sources.payer_list import read_payer_csv
 from paytally.sources.tables import PaymentTables
@@ -63,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--day")
     p.add_argument("--as-of", help="day of the run, as YYYY-MM-DD")
     p.add_argument("--payers", help="CSV file of payer ids for the report payer_lookup")
+    p.add_argument("--payer-history", help="folder of the kept payer counts, for uploads and full loads")
     p.add_argument("--kind", choices=["payments", "cards"])
     p.add_argument("--source", help="Parquet export to load with init-store")
     p.add_argument("--master")
@@ -92,19 +95,22 @@ def main(argv=None) -> int:
     t = PaymentTables(spark, a.tables)
     pay = SummaryStore(spark, a.store, PAYMENTS) if a.store else None
     card = SummaryStore(spark, a.store, CARDS) if a.store else None
+    history = PayerHistory(spark, a.payer_history) if a.payer_history else None
     c = a.command
     if c == "payments-upload":
-        out = payments.upload(t, pay, a.granularity, a.order_type, DEFAULTS, a.first, a.last)
+        out = payments.upload(t, pay, a.granularity, a.order_type, DEFAULTS, a.first, a.last, history)
     elif c == "payments-update":
         out = payments.update(t, pay, a.granularity, a.order_type)
     elif c == "payments-full-load":
-        out = payments.full_load(t, pay, DEFAULTS, a.first, a.last)
+        out = payments.full_load(t, pay, DEFAULTS, a.first, a.last, history)
     elif c == "payments-backfill":
         out = payments.backfill(t, pay, DEFAULTS, a.first, a.last)
     elif c == "payments-catch-up":
         out = payments.catch_up(t, pay, DEFAULTS, a.as_of)
     elif c == "payments-reconcile":
         out = payments.reconcile(t, pay)
+    elif c == "payments-late-update":
+        out = payments.late_update(t, pay)
     elif c == "payments-requested":
         out, refused = payments.requested_loads(t, pay)
         for r in refused.groupBy("reason").count().orderBy("reason").collect():

@@ -71,7 +71,7 @@ def _bucketed(facts: DataFrame, granularity: str, order_type: str, settings: Set
         F.col("order_id"),
         (F.col("payer_id") if is_invoice else F.lit(None).cast("long")).alias("payer_id"),
         F.col("status_id").eqNullSafe(F.lit(success)).alias("_ok"),
-        "amount", "close_us")
+        "amount", "close_us", "finished_local")
 
 
 def payments_summary(facts: DataFrame, granularity: str, order_type: str,
@@ -91,16 +91,47 @@ def payments_summary(facts: DataFrame, granularity: str, order_type: str,
     keys = ["date_start", "date_end", *schemas.DIMENSIONS]
     if users == "approx":
         aggs[2] = F.coalesce(estimated_distinct("payer_id", settings), F.lit(0)).cast("long").alias("user_count")
-    agg = rows.groupBy(*keys).agg(*aggs)
+    return _published(rows.groupBy(*keys).agg(*aggs), F.lit(granularity), order_type, keep_exact)
+
+
+def _published(agg: DataFrame, granularity: Column, order_type: str, keep_exact: bool) -> DataFrame:
     return agg.select(
         "date_start", "date_end", *schemas.DIMENSIONS,
         "orders_count", "success_orders_count", "user_count", *_finish(),
-        F.lit(granularity).alias("granularity"), F.lit(order_type).alias("order_type"),
+        granularity.alias("granularity"), F.lit(order_type).alias("order_type"),
         *([F.coalesce("_amount", F.lit(0)).alias("amount_exact"),
            F.coalesce("_success", F.lit(0)).alias("success_amount_exact"),
            F.coalesce("_reject", F.lit(0)).alias("reject_amount_exact")] if keep_exact else []))
 
 
+def payments_rollup(facts: DataFrame, order_type: str, spans: dict, settings: Settings,
+                    keep_exact: bool = False, late_only: bool = False) -> DataFrame:
+    """The rows of ``payments_summary`` for several granularities, from one pass over the facts.
+    With ``late_only``, only those with a fact that finished after the bucket's last day.
+
+    ``spans`` maps each granularity to its first and last day. The facts are added up per
+    day, dimensions and payer; days, weeks and months are then built from these sums. A payer
+    has one row in each bucket, so distinct payers are counted exactly there too."""
+    sums = ["orders_count", "success_orders_count", "_amount", "_success", "_reject", "_close_sum", "_close_n"]
+
+    def added(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("finished").alias("finished"), *more)
+    days = _bucketed(facts, "D", order_type, settings).groupBy(F.col("date_start").alias("day"), *schemas.DIMENSIONS, "payer_id") \
+        .agg(*_measures(F.col("_ok"), "order_id", None), F.max(F.to_date("finished_local")).alias("finished"))
+    buckets = F.array(*[F.when(F.col("day").between(F.lit(first), F.lit(last)), F.struct(
+        F.lit(g).alias("granularity"), periods.bucket_start("day", g).alias("date_start"), periods.bucket_end("day", g).alias("date_end")))
+        for g, (first, last) in spans.items()])
+    rows = days.select(F.explode(F.array_compact(buckets)).alias("_bucket"), *schemas.DIMENSIONS, "payer_id", "finished", *sums) \
+        .select("_bucket.*", *schemas.DIMENSIONS, "payer_id", "finished", *sums)
+    keys = ["granularity", "date_start", "date_end", *schemas.DIMENSIONS]
+    if order_type == INVOICE:
+        rows = added(rows, [*keys, "payer_id"])
+    whole = added(rows, keys, F.count("payer_id").alias("user_count"))
+    if late_only:
+        whole = whole.where(F.col("finished") > F.col("date_end"))
+    return _published(whole, F.col("granularity"), order_type, keep_exact)
+
+
 def dimension_totals(facts: DataFrame, granularity: str, order_type: str, settings: Settings) -> DataFrame:
     """The measures of each bucket for every value of each dimension, and for
     all its facts (dimension 'total', value NULL).

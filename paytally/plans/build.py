@@ -2,9 +2,8 @@
 
 A slice is one granularity (D, W, M) of one order type (invoice, payout) of
 the payments summary, or one order type (payin, payout) of the card summary.
-Several slices over the same days share one extract: the facts of the widest
-window are built once and each slice filters its own days from them, so the
-de-duplicating shuffle of the facts is planned once and reused.
+Several slices of one order type share one extract over the widest window: its
+facts are added up by day once, and days, weeks and months are built from that.
 """
 
 from __future__ import annotations
@@ -31,9 +30,9 @@ def _days_between(col: str, first: dt.date, last: dt.date):
 def summary_slices(tables: PaymentTables, settings: Settings,
                    windows: dict[tuple[str, str], tuple[dt.date, dt.date]],
                    counts: DataFrame | None = None, keep_exact: bool = False,
-                   user_count: str = "exact") -> DataFrame | None:
+                   user_count: str = "exact", late_only: bool = False) -> DataFrame | None:
     """Union of payment-summary slices, each over its own window of local days
-    widened to whole buckets. ``windows`` maps (granularity, order_type) to an
+    widened to whole buckets; with ``late_only``, the rows holding a payment that finished after its bucket. ``windows`` maps (granularity, order_type) to an
     inclusive (first_day, last_day). Returns None when ``windows`` is empty."""
     parts = []
     by_type: dict[str, dict] = {}
@@ -51,10 +50,10 @@ def summary_slices(tables: PaymentTables, settings: Settings,
             facts = payers.attach_history(facts, hist, settings)
         else:
             facts = extracts.payout_facts(tables, settings, lo, hi)
-        for g in ("D", "W", "M"):
-            if g not in wins:
-                continue
-            a, b = wins[g]
+        if late_only or len(wins) > 1 and user_count == "exact":
+            parts.append(summaries.payments_rollup(facts, o, wins, settings, keep_exact, late_only))
+            continue
+        for g, (a, b) in wins.items():
             f = facts if (a, b) == (lo, hi) else facts.where(_days_between("processing_date", a, b))
             parts.append(summaries.payments_summary(f, g, o, settings, keep_exact, user_count))
     if not parts:

@@ -8,6 +8,10 @@
 * requested loads: work off a log of requested uploads.
 * restore: rebuild the stored summary from the reporting warehouse's copy.
 * reconcile: replace each slice's whole update window with a recomputation.
+* late update: patch rows of any age whose payments finished after their bucket.
+
+Jobs on invoices can be given the kept ``PayerHistory``; they then bring it up to date
+and take the payers' counts from there instead of counting the whole history.
 """
 
 from __future__ import annotations
@@ -22,11 +26,12 @@ from paytally import schemas
 from paytally.config import DEFAULTS, GRANULARITIES, INVOICE, PAYOUT, Settings
 from paytally.functions import periods
 from paytally.functions.measures import nan_to_null
-from paytally.functions.time import given, parse_day
+from paytally.functions.time import given, ntz, parse_day, to_zone
 from paytally.operators import compare
 from paytally.operators.joins import materialize, small
 from paytally.plans import build
 from paytally.session import work_path
+from paytally.sinks.payer_history import PayerHistory
 from paytally.sinks.store import PAYMENTS, SummaryStore, null_safe_on, payment_scope
 from paytally.sources import stored as S
 from paytally.sources.tables import PaymentTables
@@ -35,31 +40,40 @@ from paytally.sources.tables import PaymentTables
 EMPTY_MARK = dt.date(2025, 2, 28)
 
 
-def _write_slices(tables: PaymentTables, store: SummaryStore, settings: Settings,
-                  windows: dict) -> DataFrame:
+def _counts(tables: PaymentTables, history: PayerHistory | None) -> DataFrame | None:
+    """The payers' counts from their kept history, up to date; None without one."""
+    if history is None:
+        return None
+    history.refresh(tables)
+    return history.counts()
+
+
+def _write_slices(tables: PaymentTables, store: SummaryStore, settings: Settings, windows: dict,
+                  history: PayerHistory | None = None, empty: bool = False) -> DataFrame:
     widened = {s: periods.widen(parse_day(a), parse_day(b), s[0]) for s, (a, b) in windows.items()}
-    new = build.summary_slices(tables, settings, widened)
+    new = build.summary_slices(tables, settings, widened, _counts(tables, history))
     if new is None:
         return tables.spark.createDataFrame([], schemas.PAYMENT_SUMMARY)
-    return store.replace(new, [payment_scope(g, o, a, b) for (g, o), (a, b) in widened.items()])
+    return store.replace(new, [payment_scope(g, o, a, b) for (g, o), (a, b) in widened.items()], empty)
 
 
 def upload(tables: PaymentTables, store: SummaryStore, granularity: str, order_type: str,
-           settings: Settings = DEFAULTS, first_day=None, last_day=None) -> DataFrame:
+           settings: Settings = DEFAULTS, first_day=None, last_day=None,
+           history: PayerHistory | None = None) -> DataFrame:
     """Replace the buckets of one slice over a window; returns the rows written."""
     a = parse_day(given(first_day, settings.window_start))
     b = parse_day(given(last_day, settings.window_end))
-    return _write_slices(tables, store, settings, {(granularity, order_type): (a, b)})
+    return _write_slices(tables, store, settings, {(granularity, order_type): (a, b)}, history)
 
 
 def full_load(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
-              first_day=None, last_day=None) -> DataFrame:
+              first_day=None, last_day=None, history: PayerHistory | None = None) -> DataFrame:
     """Daily and monthly slices of invoices and payouts for the reporting
     window, in one write."""
     a = parse_day(given(first_day, settings.window_start))
     b = parse_day(given(last_day, settings.window_end))
     slices = [("D", INVOICE), ("M", INVOICE), ("D", PAYOUT), ("M", PAYOUT)]
-    return _write_slices(tables, store, settings, {s: (a, b) for s in slices})
+    return _write_slices(tables, store, settings, {s: (a, b) for s in slices}, history)
 
 
 def backfill(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
@@ -90,8 +104,8 @@ def requested_loads(tables: PaymentTables, store: SummaryStore,
                     settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """Load the period that each requested upload's run date calls for.
 
-    Returns the rows written, and the requests not taken with the reason. A
-    period requested several times is loaded once; one without facts keeps
+    Returns the rows written, and the requests not taken with the reason, which are also
+    added to the table ``<store>.refused`` with the time of the run. A period requested several times is loaded once; one without facts keeps
     what is stored. Typed dates in a request are ignored."""
     r = tables.load_requests()
 
@@ -102,6 +116,7 @@ def requested_loads(tables: PaymentTables, store: SummaryStore,
         .when(isnt("order_type", INVOICE, PAYOUT), "unknown order type").when(F.col("as_of").isNull(), "no run date")
     judged = r.withColumn("reason", reason)
     refused = materialize(judged.where(F.col("reason").isNotNull()))
+    refused.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(f"{store.path}.refused")
     first, last = periods.upload_window_cols("as_of", "granularity", "job")
     wanted = materialize(judged.where(F.col("reason").isNull()).select(
         "granularity", "order_type", first.alias("date_start"), last.alias("_last")).distinct())
@@ -121,12 +136,15 @@ def restore(copy: DataFrame, path: str) -> tuple[SummaryStore, DataFrame]:
     """Write the warehouse's copy of the payments summary as a new store at ``path``.
 
     Counts must be whole numbers, and the number of orders must be there. Rows
-    that break this are set aside whole and returned with their original values."""
+    that break this are set aside whole in the table ``<path>.set_aside``, with their original values, and returned."""
     whole = [F.col(c).isNull() | (~F.isnan(c) & (F.col(c) == F.rint(c)) & (F.col(c) >= -2.0 ** 63) & (F.col(c) < 2.0 ** 63))
              for c in schemas.COUNTS]
     fits = F.col("orders_count").isNotNull() & reduce(lambda a, b: a & b, whole)
     good = schemas.conform(copy.where(fits), schemas.PAYMENT_SUMMARY).withColumn("avg_close_time", nan_to_null("avg_close_time"))
-    return SummaryStore.create(copy.sparkSession, good, path, PAYMENTS), materialize(copy.where(~fits))
+    store = SummaryStore.create(copy.sparkSession, good, path, PAYMENTS)
+    aside = f"{store.path}.set_aside"
+    copy.where(~fits).write.parquet(aside)
+    return store, copy.sparkSession.read.schema(copy.schema).parquet(aside)
 
 
 def _update_window(store_rows: DataFrame, granularity: str, order_type: str):
@@ -201,7 +219,41 @@ def reconcile(tables: PaymentTables, store: SummaryStore, settings: Settings = D
     marks = {(r["granularity"], r["order_type"]): r["max_date"]
              for r in S.payment_marks(store.read()).collect()}
     windows = {s: periods.update_window(marks[s], s[0]) for s in build.ALL_SLICES if marks.get(s)}
-    return _write_slices(tables, store, settings, windows)
+    return _write_slices(tables, store, settings, windows, empty=True)
+
+
+def _days_finished_late(facts: DataFrame, settings: Settings, since: dt.datetime | None) -> tuple[dt.date, dt.date] | None:
+    """First and last local day of the facts that finished on a later day (at ``since`` or after, UTC)."""
+    created, finished = (F.to_date(to_zone(c, settings.report_zone)) for c in ("created_at", "finished_at"))
+    late = facts.where(finished > created)
+    if since is not None:
+        late = late.where(F.col("finished_at") >= ntz(since))
+    first, last = late.agg(F.min(created), F.max(created)).first()
+    return (first, last) if first else None
+
+
+def late_changes(tables: PaymentTables, stored_rows: DataFrame, settings: Settings = DEFAULTS,
+                 since: dt.datetime | None = None) -> DataFrame:
+    """New values of stored rows, of any age, that differ and hold a payment that finished after their bucket."""
+    windows = {}
+    for order_type, facts in ((INVOICE, tables.invoice()), (PAYOUT, tables.withdraw_engine())):
+        if days := _days_finished_late(facts, settings, since):
+            windows |= {(g, order_type): days for g in GRANULARITIES}
+    if not windows:
+        return tables.spark.createDataFrame([], schemas.PAYMENT_SUMMARY)
+    new = build.summary_slices(tables, settings, windows, late_only=True)
+    return compare.changed_rows(materialize(new), stored_rows, PAYMENTS.key, schemas.PAYMENT_TRACKED)
+
+
+def late_update(tables: PaymentTables, store: SummaryStore, settings: Settings = DEFAULTS,
+                since: dt.datetime | None = None) -> DataFrame:
+    """Patch stored rows of every slice that a payment changed by finishing after their bucket had ended.
+
+    The trailing updates miss those once the bucket is older than their window. With ``since``,
+    only payments that finished at that instant (UTC) or later are looked for, such as those since
+    the last run. Returns one row per changed key; a rerun finds none."""
+    store.recover()
+    return store.patch(late_changes(tables, store.read(), settings, since), ())
 
 
 def update_rerun_check(spark: SparkSession, tables: PaymentTables, source: DataFrame,

@@ -24,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,45 +166,41 @@ class SummaryStore:
             empty.write.mode("overwrite").parquet(folder)
 
     # ---------------------------------------------------------- writes
-    def replace(self, new_rows: DataFrame, scopes: list[Scope]) -> DataFrame:
+    def replace(self, new_rows: DataFrame, scopes: list[Scope], empty: bool = False) -> DataFrame:
         """Make each scope's buckets hold exactly its new rows; scopes with no
-        new rows are left untouched. Returns the rows written."""
+        new rows are left untouched, or emptied with ``empty``. Returns the new rows.
+
+        Buckets that hold the same rows already are not written again."""
         self.recover()
         path = saved(new_rows.select(*self.layout.schema.names))
         rows = self.spark.read.schema(self.layout.schema).parquet(path)
         pcols = list(self.layout.partition_cols)
-        filled = {tuple(r) for r in rows.select(*pcols).distinct().collect()}
-        if not filled:
+        new = {tuple(r[c] for c in pcols): (r["_rows"], r["_sum"]) for r in self._sums(rows).collect()}
+        if not new and not empty:
             return rows
-        live = [s for s in scopes
-                if any(self._scope_has(s, dict(zip(pcols, p))) for p in filled)]
-        stale = []
+        live = [s for s in scopes if empty or any(self._scope_has(s, dict(zip(pcols, p))) for p in new)]
+        stale, same = [], set()
         if live and self.exists():
             for sv in sorted({s.slice_values for s in live}):
-                for values in self.stored_partitions(sv):
-                    key = tuple(values[c] for c in pcols)
-                    if key not in filled and any(self._scope_has(s, values) for s in live):
-                        stale.append(values)
-        self._overwrite(path, [self._partition_dir(v) for v in stale])
+                inside = [F.col(self.layout.bucket_col).between(F.lit(s.first), F.lit(s.last)) for s in live if s.slice_values == sv]
+                for r in self._sums(self.read(sv).where(reduce(lambda a, b: a | b, inside))).collect():
+                    key = tuple(r[c] for c in pcols)
+                    if key not in new:
+                        stale.append(dict(zip(pcols, key)))
+                    elif new[key] == (r["_rows"], r["_sum"]):
+                        same.add(key)
+        if same:
+            other = self.spark.createDataFrame([k for k in new if k not in same],
+                                               T.StructType([self.layout.schema[c] for c in pcols]))
+            path = saved(rows.join(F.broadcast(other), pcols, "left_semi").select(*self.layout.schema.names))
+        if stale or len(same) < len(new):
+            self._overwrite(path, [self._partition_dir(v) for v in stale])
         return rows
 
-    def stored_partitions(self, slice_values=()) -> list[dict]:
-        """Partition values of the stored files (of one slice), from the file
-        listing alone; no data is read."""
-        df = self.read(slice_values)
-        out = {}
-        for f in df.inputFiles():
-            values = {}
-            for part in f.split("/"):
-                if "=" in part:
-                    k, v = part.split("=", 1)
-                    if k in self.layout.partition_cols:
-                        values[k] = unquote(v)
-            if len(values) == len(self.layout.partition_cols):
-                b = self.layout.bucket_col
-                values[b] = dt.date.fromisoformat(values[b])
-                out[tuple(values[c] for c in self.layout.partition_cols)] = values
-        return list(out.values())
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        """Number of rows of each bucket and a checksum of them that doesn't depend on their order."""
+        return rows.groupBy(*self.layout.partition_cols).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum(F.xxhash64(*self.layout.schema.names).cast("decimal(20,0)")).alias("_sum"))
 
     def exists(self) -> bool:
         try:
