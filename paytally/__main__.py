@@ -35,7 +35,7 @@ from paytally import schemas
 from paytally.config import DEFAULTS
 from paytally.functions import periods
 from paytally.functions.time import parse_day
-from paytally.plans import cards, insights, payments, reports
+from paytally.plans import cards, insights, payer_reports, payments, reports
 from paytally.session import build_session
 from paytally.sinks.payer_history import PayerHistory
 from paytally.sinks.store import CARDS, PAYMENTS, SummaryStore
@@ -43,8 +43,8 @@ from paytally.sources.payer_list import read_payer_csv
 from paytally.sources.tables import PaymentTables
 from paytally.streaming import jobs as streams
 
-REPORTS = {n: f for module in (reports, insights) for n, f in vars(module).items()
-           if not n.startswith("_") and callable(f) and f.__module__ == module.__name__ and n != "card_activity_rows"}
+REPORTS = {n: f for module in (reports, insights, payer_reports) for n, f in vars(module).items()
+           if not n.startswith("_") and callable(f) and f.__module__ == module.__name__ and n not in ("card_activity_rows", "daily_payers", "payers_of_range")}
 STREAMS = ["invoice_daily_summary_stream", "payout_daily_summary_stream", "card_summary_stream",
            "card_activity_stream", "payer_order_counts_stream", "invoice_stream_ingest"]
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from paytally.config import DEFAULTS
-from paytally.plans import build, insights, payments, reference_sql as R, reports
+from paytally.plans import build, insights, payer_reports, payments, reference_sql as R, reports
 from paytally.session import work_path
 from paytally.sinks.store import PAYMENTS, SummaryStore
 from paytally.sources.tables import PaymentTables
@@ -54,6 +54,9 @@ CASES = {
     "payments_breakdown": (insights.payments_breakdown, R.dimension_totals),
     "withdrawal_outcomes": (insights.withdrawal_outcomes, lambda: R.text("withdrawal_attempts")),
     "summary_store_restore": (payments.summary_store_restore, lambda: R.text("restored_summary")),
+    "payout_payers": (payer_reports.payout_payers, lambda: R.text("payout_card_payers")),
+    "payer_purchases": (payer_reports.payer_purchases, lambda: R.text("payment_tries")),
+    "processor_routing": (payer_reports.processor_routing, lambda: R.text("processor_ranks")),
     "request_update_windows": (reports.request_update_windows, lambda: R.text("request_update_spans")),
 }
 
