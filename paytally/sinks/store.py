@@ -180,15 +180,16 @@ class SummaryStore:
             return rows
         live = [s for s in scopes if empty or any(self._scope_has(s, dict(zip(pcols, p))) for p in new)]
         stale, same = [], set()
-        if live and self.exists():
-            for sv in sorted({s.slice_values for s in live}):
-                inside = [F.col(self.layout.bucket_col).between(F.lit(s.first), F.lit(s.last)) for s in live if s.slice_values == sv]
-                for r in self._sums(self.read(sv).where(reduce(lambda a, b: a | b, inside))).collect():
-                    key = tuple(r[c] for c in pcols)
-                    if key not in new:
-                        stale.append(dict(zip(pcols, key)))
-                    elif new[key] == (r["_rows"], r["_sum"]):
-                        same.add(key)
+        stored = self._stored({s.slice_values for s in live}) if live else None
+        if stored is not None:
+            held = [reduce(lambda a, b: a & b, [F.col(c) == v for c, v in s.slice_values],
+                           F.col(self.layout.bucket_col).between(F.lit(s.first), F.lit(s.last))) for s in live]
+            for r in self._sums(stored.where(reduce(lambda a, b: a | b, held))).collect():
+                key = tuple(r[c] for c in pcols)
+                if key not in new:
+                    stale.append(dict(zip(pcols, key)))
+                elif new[key] == (r["_rows"], r["_sum"]):
+                    same.add(key)
         if same:
             other = self.spark.createDataFrame([k for k in new if k not in same],
                                                T.StructType([self.layout.schema[c] for c in pcols]))
@@ -197,24 +198,23 @@ class SummaryStore:
             self._overwrite(path, [self._partition_dir(v) for v in stale])
         return rows
 
-    def _sums(self, rows: DataFrame) -> DataFrame:
-        """Number of rows of each bucket and a checksum of them that doesn't depend on their order."""
-        return rows.groupBy(*self.layout.partition_cols).agg(
-            F.count(F.lit(1)).alias("_rows"), F.sum(F.xxhash64(*self.layout.schema.names).cast("decimal(20,0)")).alias("_sum"))
-
-    def exists(self) -> bool:
+    def _stored(self, slices: set) -> DataFrame | None:
+        """The stored rows, of one slice if only one is asked for; None before the first write."""
         try:
-            self.spark.read.schema(self.layout.schema).parquet(self.path).limit(0).collect()
-            return True
+            return self.read(*slices) if len(slices) == 1 else self.read()
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return False
+                return None
             raise
 
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        """Number of rows of each bucket and a checksum of them that doesn't depend on their order."""
+        return rows.groupBy(*self.layout.partition_cols).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum(F.xxhash64(*self.layout.schema.names).cast("decimal(20,0)")).alias("_sum"))
+
     def read_or_empty(self) -> DataFrame:
-        if self.exists():
-            return self.read()
-        return self.spark.createDataFrame([], self.layout.schema)
+        stored = self._stored(set())
+        return self.spark.createDataFrame([], self.layout.schema) if stored is None else stored
 
     def _scope_has(self, scope: Scope, values: dict) -> bool:
         if any(values[c] != v for c, v in scope.slice_values):
