@@ -35,13 +35,27 @@ BLOCK_BYTES = 2_000_000
 
 _KEPT = np.ones(256, bool)
 _KEPT[:128] = [chr(b).isalnum() for b in range(128)]
+#: Second bytes of Latin-1 characters that are neither letters nor digits.
+_LATIN_SIGNS = np.zeros(256, bool)
+_LATIN_SIGNS[[ord(c) for c in "\xa0¡¢£¤¥¦§¨©«¬\xad®¯°±´¶·¸»¿"]] = True
 _FILTER_BITS = 22
 
 
+def _foreign_signs(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to punctuation or spaces beyond ASCII, such as curly quotes, dashes and no-break spaces."""
+    out = np.zeros(len(data), bool)
+    first, second = data[:-1], data[1:]
+    two = np.flatnonzero((first == 0xC2) & _LATIN_SIGNS[second])
+    three = np.flatnonzero((first == 0xE2) & ((second == 0x80) | (second == 0x81)) | (first == 0xE3) & (second == 0x80))
+    for at in (two, two + 1, three, three + 1, three + 2):
+        out[at] = True
+    return out
+
+
 def squeeze(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased letters and digits of all texts, and where each text starts."""
     data, at = bytes_of(pc.utf8_lower(texts))
-    kept = _KEPT[data]
+    kept = _KEPT[data] & ~_foreign_signs(data)
     return data[kept], np.concatenate(([0], np.cumsum(kept)))[at]
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -141,17 +142,40 @@ def train(texts: list[str], seed: int = 5) -> BoostedTrees | None:
     return BoostedTrees().fit(np.array(x), np.array(y)) if sum(y) >= 20 and len(y) - sum(y) >= 20 else None
 
 
+class _Covered:
+    """Stretches of a text that don't overlap, in order, so that each question takes one search."""
+
+    def __init__(self, spans: list[S.Span]):
+        self.starts, self.ends = [], []
+        for _, start, end in sorted(spans, key=lambda s: s[1:]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        k = bisect_left(self.starts, end) - 1
+        return k >= 0 and self.ends[k] > start
+
+    def add(self, start: int, end: int) -> None:
+        k = bisect_left(self.starts, start)
+        self.starts.insert(k, start)
+        self.ends.insert(k, end)
+
+
 def loose_spans(text: str, known: list[S.Span], model: BoostedTrees) -> list[S.Span]:
     """Proposed spans that the trees accept; those that a strict span covers in part are left out."""
-    found = [(kind, *m.span()) for kind, pattern in _GENERATORS.items() for m in pattern.finditer(text)
-             if not any(a < m.end() and m.start() < b for _, a, b in known)]
+    strict = _Covered(known)
+    found = [(kind, *m.span()) for kind, pattern in _GENERATORS.items() for m in pattern.finditer(text) if not strict.meets(*m.span())]
     if not found:
         return []
     chances = model.probabilities(np.array([features(text, a, b) for _, a, b in found]))
-    best = []
+    best, taken = [], _Covered([])
     for chance, span in sorted(zip(chances.tolist(), found, strict=True), reverse=True):
-        if chance >= THRESHOLDS[span[0]] and not any(a < span[2] and span[1] < b for _, a, b in best):
+        if chance >= THRESHOLDS[span[0]] and not taken.meets(*span[1:]):
             best.append(span)
+            taken.add(*span[1:])
     return best
 
 

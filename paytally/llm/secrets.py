@@ -99,7 +99,7 @@ _KEY_RUN = rf"{_KEY_GAP}[A-Za-z0-9+/=]{{20,}}+"
 _PRIVATE_KEY = (
     rf"-----BEGIN\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
     rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset):[^\n\\]*+)*+"
-    rf"(?:(?:{_KEY_RUN}|{_KEY_LINE})*+{_KEY_GAP}-----END\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
+    rf"(?:(?:{_KEY_RUN}|{_KEY_LINE})*+(?:{_KEY_GAP}[A-Za-z0-9+/=]++)?+{_KEY_GAP}-----END\x20[A-Z0-9\x20]{{0,20}}{_KEY_MARK}"
     rf"|(?:(?:{_KEY_RUN})++(?:{_KEY_LINE}){{0,2}}+)?+)")
 
 BASE = ["assign", "access", "hex"]

@@ -52,14 +52,17 @@ def count_in_chunks(library, text: str, chunk: int = CHUNK, overlap: int = OVERL
             start = max(begin, end - reach)
             right = library.encode(text[start:stop], add_special_tokens=False)
             common = [(s + start, n) for s, n in _word_starts(right).items()
-                      if (s or start == begin) and s + start <= end - guard
+                      if s and s + start <= end - guard
                       and known.get(s + start - begin, -1) >= skip]
             if common:
                 place, before = max(common)
                 total += known[place - begin] - skip
                 skip = before
                 break
-            if start == begin:  # no place to cut: this longer chunk takes the left one's place
+            if start == begin:  # no place to cut: a chunk at least twice as long takes the left one's place
+                if 2 * end - begin > stop:
+                    stop = min(len(text), 2 * end - begin)
+                    right = library.encode(text[begin:stop], add_special_tokens=False)
                 break
             reach *= 2
         left, begin, end = right, start, stop
