@@ -5,6 +5,8 @@ a linear softmax over the average of these embeddings gives the language. Both a
 trained together by stochastic gradient descent on a bounded sample of labelled
 documents. Since the average and the last layer are both linear, a trained model
 folds into one table of bucket scores, which makes a whole text cheap to judge.
+The sample holds as many documents of a rare language as of a common one, as far as
+there are any, and only bucket counts of its texts are gathered.
 
 A temperature fitted on held-back rows calibrates the probabilities, and the least
 probability that keeps errors among them rare marks the answers not to rely on.
@@ -20,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm.text import bytes_of, documents, sample, slices, texts_of
+from paytally.llm.text import bytes_of, documents, per_slice, slices, texts_of
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-SAMPLE_ROWS = 4000
+#: Bounds of what the model learns from: documents, languages (the most common ones), and buckets of one document.
+SAMPLE_ROWS, SAMPLE_LANGUAGES, SAMPLE_BUCKETS = 4000, 500, 2048
 UNKNOWN = "und"
 
 
@@ -61,15 +64,21 @@ def _softmax(score: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 4, rate: float = 20.0, errors: float = 0.01,
+Bag = tuple[np.ndarray, np.ndarray]
+
+
+def bag(text: str, most: int = SAMPLE_BUCKETS) -> Bag:
+    """The text's most frequent buckets and their shares of all its byte runs."""
+    bucket, n = np.unique(subwords(pa.array([text], pa.string()))[0], return_counts=True)
+    top = np.sort(np.argsort(-n, kind="stable")[:most])
+    return bucket[top].astype(np.uint16), (n[top] / max(1, n.sum())).astype(np.float32)
+
+
+def train(bags: list[Bag], labels: list[str], epochs: int = 4, rate: float = 20.0, errors: float = 0.01,
           seed: int = 3) -> LanguageModel:
-    """Fits on nine tenths of the texts and calibrates on the rest."""
+    """Fits on nine tenths of the texts' bags and calibrates on the rest."""
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
     y = np.array([languages.index(x) for x in labels])
-    bags = []
-    for text in texts:
-        bucket, n = np.unique(subwords(pa.array([text], pa.string()))[0], return_counts=True)
-        bags.append((bucket, (n / max(1, n.sum())).astype(np.float32)))
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     held = rng.random(len(y)) < 0.1
@@ -101,11 +110,29 @@ def _held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_model(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """A model from about ``rows`` labelled documents outside the held-out third; None without any."""
+def learning_rows(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Labelled documents outside the held-out third: about ``rows``, shared evenly among the languages.
+
+    All documents of a language with fewer than its share are taken; the same ones each time."""
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~_held_out())
-    found = sorted(sample(labelled, rows).select("text", "lang").collect())
-    return train([r["text"] for r in found], [r["lang"] for r in found]) if found else None
+    known = labelled.groupBy("lang").agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), "lang").limit(SAMPLE_LANGUAGES)
+    share = known.agg((F.lit(float(rows)) / F.count("*")).alias("_share"))
+    limits = known.join(F.broadcast(share)).select("lang", (F.col("_share") / F.col("_n")).alias("_part"))
+    at = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return labelled.select("text", "lang", at.alias("_at")).join(F.broadcast(limits), "lang") \
+        .filter(F.col("_at") < F.col("_part")).select("text", "lang")
+
+
+def fit_model(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
+    """A model from ``learning_rows``; None without any. Whole texts stay where they are read."""
+    def counted(part: pa.RecordBatch) -> pa.RecordBatch:
+        bags = [bag(t) for t in part.column("text").to_pylist()]
+        return pa.record_batch([part.column("lang"), *(pa.array([b[k].tobytes() for b in bags], pa.binary()) for k in (0, 1))],
+                               names=["lang", "buckets", "shares"])
+    found = learning_rows(docs, rows).mapInArrow(per_slice(counted), "lang string, buckets binary, shares binary").collect()
+    found = sorted((r["lang"], bytes(r["buckets"]), bytes(r["shares"])) for r in found)
+    bags = [(np.frombuffer(b, np.uint16), np.frombuffer(s, np.float32)) for _, b, s in found]
+    return train(bags, [lang for lang, _, _ in found]) if found else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -214,6 +214,18 @@ def test_trees_find_loose_forms():
     find = lambda t: [k for k, _, _ in personal_data.personal_spans(pa.array([t]), model)[0]]
     assert find("call (415) 555-0132 today") == ["loose_phone"]
     assert find("we met on 2024-05-12 there") == []
+    assert find("write to jane at example dot com today") == ["loose_email"]
+    assert find("we met at home. It rained") == []
+    assert all(precision >= personal_data.PRECISION for _, precision in model.measured.values())
+
+
+def test_thresholds_equal_a_full_search(rng):
+    for _ in range(300):
+        n = rng.randint(0, 12)
+        chance, right = (np.array([rng.choice(v) for _ in range(n)], float) for v in ((0.1, 0.5, 0.8, 0.9), (0, 1, 1)))
+        bound, _, _ = personal_data._threshold(chance, right, 0.7)
+        least = min((p for p in chance if right[chance >= p].mean() >= 0.7), default=2.0)
+        assert (chance >= bound).tolist() == (chance >= least).tolist()
 
 
 def test_spelled_addresses_are_proposed_without_digits():
@@ -221,14 +233,15 @@ def test_spelled_addresses_are_proposed_without_digits():
     class Willing:
         def probabilities(self, x):
             return np.ones(len(x))
+    willing = personal_data.Judge(Willing(), dict.fromkeys(personal_data.KINDS, 0.5))
     for said in ("jane at example.com", "jane at example dot com"):
-        assert personal_data.personal_spans(pa.array([said]), Willing()) == [[("loose_email", 0, len(said))]]
+        assert personal_data.personal_spans(pa.array([said]), willing) == [[("loose_email", 0, len(said))]]
 
 
 def test_languages(rng):
     letters = {"aa": "abcdefg", "bb": "hijklmn", "cc": "opqrstu"}
     made = [(k, " ".join("".join(rng.choice(v) for _ in range(5)) for _ in range(20))) for k, v in letters.items() for _ in range(60)]
-    model = language.train([t for _, t in made], [k for k, _ in made])
+    model = language.train([language.bag(t) for _, t in made], [k for k, _ in made])
     tests = pa.array(["gab fed cab", "him jkl", "pots tour"])
     assert [model.languages[i] for i in model.probabilities(tests).argmax(axis=1)] == ["aa", "bb", "cc"]
 
