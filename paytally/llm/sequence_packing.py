@@ -3,12 +3,12 @@
 Which pieces share a sequence is decided on the histogram of piece lengths, never
 on the pieces, so the decision costs the same for any corpus. The configuration
 program (how often to use each way of filling a sequence, so that every length is
-covered) is solved by multiplicative weights: lengths still short of their demand
-keep a high price, and a knapsack over all capacities finds the filling worth most
-at these prices. The fractional solution is rounded down and what remains is filled
-largest first. Where many lengths are over half a sequence, filling largest first from
-the start can take fewer sequences; the shorter of the two plans is used. The pieces
-then look up their places by length and rank.
+covered) is solved by multiplicative weights: every length has a price, a knapsack
+over all capacities finds the fillings worth most, and lengths that these cover
+little get dearer. Any prices bound the number of sequences from below, and the
+search ends when the bound stops rising. The program is then rounded with the best
+prices: the longest length left, in the company worth most, fills as many sequences
+as the counts allow. The pieces then look up their places by length and rank.
 """
 
 from __future__ import annotations
@@ -55,70 +55,97 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0) -> D
 _PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-def fullest(prices: np.ndarray, lengths: np.ndarray, size: int) -> dict[int, int]:
-    """The filling of a sequence worth most at the given price for each length (unbounded knapsack)."""
-    best, chosen = np.zeros(size + 1), np.zeros(size + 1, np.int64)
+def _worth(prices: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room up to ``size``: what its best filling is worth, and the length (by index) to start it with.
+
+    -1 where the best filling leaves a token free."""
+    best, first = np.zeros(size + 1), np.full(size + 1, -1)
     for room in range(int(lengths[0]), size + 1):
         n = int(np.searchsorted(lengths, room, side="right"))
         worth = prices[:n] + best[room - lengths[:n]]
         k = int(worth.argmax())
+        best[room] = max(worth[k], best[room - 1])
         if worth[k] > best[room - 1]:
-            best[room], chosen[room] = worth[k], lengths[k]
-        else:
-            best[room] = best[room - 1]
-    filling, room = defaultdict(int), size
-    while room > 0:
-        if chosen[room]:
-            filling[int(chosen[room])] += 1
-            room -= int(chosen[room])
-        else:
-            room -= 1
-    return filling
-
-
-def plan_fillings(demand: dict[int, int], size: int) -> list[tuple[int, dict[int, int]]]:
-    """How often to use which filling, so that every piece in ``demand`` (count by length) has a place."""
-    return min((_plan(demand, size, rounds) for rounds in (300, 0)), key=lambda plan: sum(times for times, _ in plan))
-
-
-def _plan(demand: dict[int, int], size: int, rounds: int, rate: float = 4.0) -> list[tuple[int, dict[int, int]]]:
-    """A plan from ``rounds`` turns of multiplicative weights, completed largest first."""
-    lengths = np.array(sorted(demand))
+            first[room] = k
+    return best, first
+
+
+def _covered(lengths: np.ndarray, first: np.ndarray, uses: np.ndarray, size: int) -> np.ndarray:
+    """Pieces of each length in the best fillings around every length, these used ``uses`` times."""
+    filled = np.maximum.accumulate(np.where(first >= 0, np.arange(size + 1), 0))
+    out, room = uses.copy(), filled[size - lengths]
+    while (open_ := room > 0).any():
+        uses, room = uses[open_], room[open_]
+        out += np.bincount(first[room], uses, len(lengths))
+        room = filled[room - lengths[first[room]]]
+    return out
+
+
+def learn_prices(lengths: np.ndarray, want: np.ndarray, size: int, step: float = 1.0, near: float = 0.02,
+                 patience: int = 25, gain: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Prices at which no filling is worth over 1, and the number of sequences they prove to be needed.
+
+    Ends once ``patience`` turns have raised that number by less than ``gain`` of itself."""
+    weights, bounds, prices = np.log(lengths / size), [0.0], lengths / size
+    while len(bounds) <= patience or bounds[-1] > bounds[-1 - patience] * (1 + gain):
+        now = np.exp(weights - weights.max())
+        best, first = _worth(now, lengths, size)
+        bound = float(want @ now / best[size])
+        if bound > bounds[-1]:
+            prices = now / best[size]
+        bounds.append(max(bound, bounds[-1]))
+        short = 1 - (now + best[size - lengths]) / best[size]
+        share = _covered(lengths, first, want * np.exp(-short / near), size) / want
+        share /= share.max()
+        weights -= step / np.sqrt(1 + len(bounds) / 10) * (share - np.average(share, weights=now * want))
+    return prices, bounds[-1]
+
+
+def plan_fillings(demand: dict[int, int], size: int, slacks: tuple[float, ...] = (4e-3, 0, 2)) -> list[tuple[int, dict[int, int]]]:
+    """How often to use which filling, so that every piece in ``demand`` (count by length) has a place.
+
+    The program is rounded with each slack in turn until a plan reaches the proven bound; the shortest stands."""
+    lengths = np.array(sorted(demand), np.int64)
     if not len(lengths):
         return []
-    want = np.array([demand[n] for n in lengths.tolist()], float)
-    index = {n: i for i, n in enumerate(lengths.tolist())}
-    covered, uses = np.zeros(len(lengths)), []
-    for _ in range(rounds):
-        share = covered / want
-        open_ = share < 1 - 1e-9
-        if not open_.any():
+    want = np.array([demand[n] for n in lengths.tolist()], np.int64)
+    prices, bound = learn_prices(lengths, want.astype(float), size)
+    plans = []
+    for slack in slacks:
+        plans.append(_rounded(lengths, want, prices, size, slack))
+        if _sequences(plans[-1]) <= np.ceil(bound - 1e-6):
             break
-        prices = lengths[open_] / size * np.exp(-rate * share[open_])
-        filling = fullest(prices, lengths[open_], size)
-        at, each = np.array([index[n] for n in filling]), np.array(list(filling.values()))
-        times = float(((want - covered)[at] / each).min())
-        covered[at] += times * each
-        uses.append((times, filling))
-    left, plan = {n: int(demand[n]) for n in lengths.tolist()}, []
-    for times, filling in uses:
-        times = min(int(times + 1e-6), *(left[n] // k for n, k in filling.items()))
-        if times > 0:
-            plan.append((times, dict(filling)))
-            for n, k in filling.items():
-                left[n] -= times * k
-    rest = [n for n in lengths.tolist() if left[n]]
-    while rest:  # each turn uses up one length at least
-        filling, room = {}, size
-        for n in reversed(rest):
-            if n <= room and (k := min(room // n, left[n])):
-                filling[n] = k
-                room -= n * k
-        times = min(left[n] // k for n, k in filling.items())
-        plan.append((times, filling))
-        for n, k in filling.items():
-            left[n] -= times * k
-        rest = [n for n in rest if left[n]]
+    return min(plans, key=_sequences)
+
+
+def _sequences(plan: list[tuple[int, dict[int, int]]]) -> int:
+    return sum(times for times, _ in plan)
+
+
+def _rounded(lengths: np.ndarray, want: np.ndarray, prices: np.ndarray, size: int, slack: float,
+             renew: int = 32) -> list[tuple[int, dict[int, int]]]:
+    """Fillings around the longest length left, with the company worth most, as often as the counts allow.
+
+    Of lengths whose worth differs by ``slack`` of a sequence at most, the longest goes first, as short ones fit in
+    later. What rooms are worth is worked out anew every ``renew`` fillings, as lengths run out."""
+    left, plan = want.copy(), []
+    while left.any():  # each filling uses up one length at least
+        some = np.flatnonzero(left)
+        if len(plan) % renew == 0:
+            best, _ = _worth(prices[some], lengths[some], size)
+        spare, filling, room = left[some], defaultdict(int), size
+        k = len(some) - 1
+        while k >= 0:
+            filling[int(some[k])] += 1
+            spare[k] -= 1
+            room -= int(lengths[some[k]])
+            fit = np.flatnonzero((spare > 0) & (lengths[some] <= room))
+            worth = prices[some[fit]] + best[room - lengths[some[fit]]]
+            k = int(fit[worth >= worth.max() - slack][-1]) if len(fit) else -1
+        times = min(int(left[i]) // n for i, n in filling.items())
+        for i, n in filling.items():
+            left[i] -= times * n
+        plan.append((times, {int(lengths[i]): n for i, n in filling.items()}))
     return plan
 
 
