@@ -8,29 +8,38 @@ from pyspark.sql import functions as F
 from paytally.operators.joins import materialize
 
 
-def _toward_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Links each neighbour of a node (the larger ones, or the node and its smaller ones) to the
-    smallest node among them; no list of neighbours is ever gathered."""
-    if larger_only:
-        edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    near = edges.join(least, "a")
-    if larger_only:
-        return near.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    return near.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b"))) \
+def _larger_to_smallest(edges: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to the smallest among the node and all its neighbours.
+
+    No list of neighbours is ever gathered; one link comes out for each that goes in."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
+    return edges.join(least, "b").select("a", F.col("m").alias("b"))
+
+
+def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours to the smallest of these."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    return edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least) \
         .filter("a > b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .agg(F.count(F.when(F.col("up") + F.col("down") > 1, 1))).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of every node that isn't smallest itself.
 
-    ``links``: columns ``a`` and ``b``. Alternates between linking larger and smaller neighbours to
+    ``links``: columns ``a`` and ``b``; repeated links, links of a node to itself and links with a null
+    change nothing. Alternates between linking larger and smaller neighbours to
     the smallest one until every component is a star; each turn is written to the shared folder."""
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
-    seen = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b")
     while True:
-        edges = materialize(_toward_smallest(_toward_smallest(edges, True), False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == seen:
+        edges = materialize(_smaller_to_smallest(_larger_to_smallest(edges)))
+        if _all_stars(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = now
