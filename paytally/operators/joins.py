@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT = "_salt"
+SALT = _SALT = "_salt"
 _HOT = "_hot"
 _FITS: dict[tuple, bool] = {}
 
@@ -63,13 +63,15 @@ def _spread(row_id: Column, buckets: int) -> Column:
 
 
 def left_join_hot(left: DataFrame, right: DataFrame, key: str, row_id: str,
-                  hot_keys: DataFrame, buckets: int) -> DataFrame:
+                  hot_keys: DataFrame, buckets: int, tasks: int | None = None) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (key), salting hot and NULL keys.
 
     ``hot_keys`` holds ``key`` and ``_buckets`` (salt buckets for that key)
     with a bounded number of rows (a top-K); it is broadcast. A hot key's left
     rows are spread over its ``_buckets`` by a hash of ``row_id`` and its right
     row is repeated once per bucket; NULL keys are spread over ``buckets``.
+    With ``tasks`` the join runs in so many tasks and its rows keep their bucket as ``SALT``:
+    rows of one key and bucket then lie together, so grouping by both (and more) moves no rows.
     """
     hot = F.broadcast(hot_keys.select(key, F.col("_buckets").cast("int").alias(_HOT)))
     l = left.join(hot, key, "left")
@@ -82,8 +84,11 @@ def left_join_hot(left: DataFrame, right: DataFrame, key: str, row_id: str,
         _SALT,
         F.explode(F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.col(_HOT) - 1))
                   .otherwise(F.array(F.lit(0)))))
-    out = l.drop(_HOT).join(r.drop(_HOT), [key, _SALT], "left")
-    return out.drop(_SALT)
+    l = l.drop(_HOT)
+    if tasks:
+        l, r = (side.repartition(tasks, key, _SALT) for side in (l, r.drop(_HOT)))
+        return l.join(r, [key, _SALT], "left")
+    return l.join(r.drop(_HOT), [key, _SALT], "left").drop(_SALT)
 
 
 def left_join_spread_nulls(left: DataFrame, right: DataFrame, left_key: str,

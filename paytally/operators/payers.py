@@ -21,6 +21,15 @@ from paytally.operators.joins import left_join_hot
 from paytally.sources.tables import PaymentTables
 
 
+#: Payments that one task adds up by payer; this bounds its memory.
+PAYMENTS_A_TASK = 100_000
+
+
+def tasks_for(invoices: DataFrame) -> int:
+    """In how many tasks to add up these invoices by payer: in proportion to their number."""
+    return max(invoices.sparkSession.sparkContext.defaultParallelism, -(-invoices.count() // PAYMENTS_A_TASK))
+
+
 def history_start_utc(settings: Settings) -> dt.datetime:
     return local_midnight_utc(settings.history_start, settings.report_zone)
 
@@ -61,11 +70,11 @@ def hot_payers(counts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def attach_history(facts: DataFrame, counts: DataFrame, settings: Settings,
-                   row_id: str = "order_id") -> DataFrame:
+                   row_id: str = "order_id", tasks: int | None = None) -> DataFrame:
     """Facts with their payer's ``orders_count`` (NULL when none) and
     ``cluster`` ('-' when the payer is NULL or has no history)."""
     out = left_join_hot(facts, counts, "payer_id", row_id,
-                        hot_payers(counts, settings), settings.salt_buckets)
+                        hot_payers(counts, settings), settings.salt_buckets, tasks)
     return out.withColumn(
         "cluster", F.coalesce(cluster_label("orders_count"), F.lit(settings.missing)))
 

@@ -17,6 +17,7 @@ from paytally.config import INVOICE, PAYOUT, Settings
 from paytally.functions import periods
 from paytally.functions.measures import mean_seconds_2dp, money_2dp
 from paytally.functions.time import micros_between, to_zone
+from paytally.operators.joins import SALT
 
 _MICROS = T.DecimalType(38, 0)
 
@@ -52,7 +53,7 @@ def _finish() -> list[Column]:
     ]
 
 
-def _bucketed(facts: DataFrame, granularity: str, order_type: str, settings: Settings) -> DataFrame:
+def _bucketed(facts: DataFrame, granularity: str, order_type: str, settings: Settings, kept: list[str] = ()) -> DataFrame:
     """The facts with their bucket, the seven dimensions without NULLs, and what the measures need."""
     periods.check_granularity(granularity)
     is_invoice = order_type == INVOICE
@@ -71,7 +72,7 @@ def _bucketed(facts: DataFrame, granularity: str, order_type: str, settings: Set
         F.col("order_id"),
         (F.col("payer_id") if is_invoice else F.lit(None).cast("long")).alias("payer_id"),
         F.col("status_id").eqNullSafe(F.lit(success)).alias("_ok"),
-        "amount", "close_us", "finished_local")
+        "amount", "close_us", "finished_local", *kept)
 
 
 def payments_summary(facts: DataFrame, granularity: str, order_type: str,
@@ -104,6 +105,25 @@ def _published(agg: DataFrame, granularity: Column, order_type: str, keep_exact:
            F.coalesce("_reject", F.lit(0)).alias("reject_amount_exact")] if keep_exact else []))
 
 
+#: Sums that rows of the same group add up to.
+_SUMS = ("orders_count", "success_orders_count", "_amount", "_success", "_reject", "_close_sum", "_close_n")
+
+
+def _added(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUMS], *more)
+
+
+def _per_payer(facts: DataFrame, granularity: str, order_type: str, settings: Settings) -> DataFrame:
+    """Sums per bucket, dimensions and payer, and the last day on which one of the facts finished.
+
+    Facts that keep the salt of their join with the payers' history are added up where they
+    lie; a payer whose facts are spread then has a row in each place."""
+    kept = [c for c in facts.columns if c == SALT]
+    return _bucketed(facts, granularity, order_type, settings, kept) \
+        .groupBy("date_start", *schemas.DIMENSIONS, "payer_id", *kept) \
+        .agg(*_measures(F.col("_ok"), "order_id", None), F.max(F.to_date("finished_local")).alias("finished")).drop(*kept)
+
+
 def payments_rollup(facts: DataFrame, order_type: str, spans: dict, settings: Settings,
                     keep_exact: bool = False, late_only: bool = False) -> DataFrame:
     """The rows of ``payments_summary`` for several granularities, from one pass over the facts.
@@ -132,20 +152,26 @@ def payments_rollup(facts: DataFrame, order_type: str, spans: dict, settings: Se
     return _published(whole, F.col("granularity"), order_type, keep_exact)
 
 
-def dimension_totals(facts: DataFrame, granularity: str, order_type: str, settings: Settings) -> DataFrame:
+def dimension_totals(facts: DataFrame, granularity: str, order_type: str, settings: Settings, tasks: int) -> DataFrame:
     """The measures of each bucket for every value of each dimension, and for
     all its facts (dimension 'total', value NULL).
 
-    Each fact counts once for each dimension; distinct payers are combined per
-    task first, so the totals don't gather their facts in one place."""
+    The facts are added up per dimensions and payer first. Each payer's sums then move to one of
+    ``tasks`` tasks, which counts the payer once for each value; sums without a payer are spread."""
     sides = [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in schemas.DIMENSIONS]
     total = F.struct(F.lit("total").alias("dimension"), F.lit(None).cast("string").alias("value"))
-    rows = _bucketed(facts, granularity, order_type, settings) \
-        .select("date_start", F.explode(F.array(*sides, total)).alias("_side"), "order_id", "payer_id", "_ok", "amount", "close_us")
-    return rows.groupBy("date_start", F.col("_side.dimension").alias("dimension"), F.col("_side.value").alias("value")) \
-        .agg(*_measures(F.col("_ok"), "order_id", "distinct" if order_type == INVOICE else "zero")) \
-        .select(F.lit(order_type).alias("order_type"), "date_start", "dimension", "value",
-                "orders_count", "success_orders_count", "user_count", *_finish())
+    keys = ["date_start", "dimension", "value"]
+    rows = _per_payer(facts, granularity, order_type, settings)
+    if order_type == INVOICE:
+        rows = rows.withColumn("_place", F.coalesce("payer_id", F.xxhash64(*schemas.DIMENSIONS))).repartition(tasks, "date_start", "_place")
+    else:
+        rows = rows.withColumn("_place", F.lit(None).cast("long"))
+    rows = rows.select(F.explode(F.array(*sides, total)).alias("_side"), "date_start", "_place", "payer_id", *_SUMS) \
+        .select("_side.*", "date_start", "_place", "payer_id", *_SUMS)
+    if order_type == INVOICE:
+        rows = _added(rows, ["date_start", "_place", "payer_id", "dimension", "value"])
+    return _added(rows, keys, F.count("payer_id").alias("user_count")) \
+        .select(F.lit(order_type).alias("order_type"), *keys, "orders_count", "success_orders_count", "user_count", *_finish())
 
 
 def estimated_distinct(value: str, settings: Settings) -> Column:

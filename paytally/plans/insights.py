@@ -70,11 +70,12 @@ def payments_breakdown(spark: SparkSession, base_dir: str, settings: Settings =
 
     Distinct payers can't be added up from summary rows, so all come from the facts."""
     t = PaymentTables(spark, base_dir)
+    tasks = payers.tasks_for(t.invoice())
     invoices = payers.attach_history(extracts.invoice_facts(t, settings, None, None, utc_bounds=EVER, with_payer_ip=False),
-                                     payers.payer_order_counts(t, settings), settings)
+                                     payers.payer_order_counts(t, settings), settings, tasks=tasks)
     payouts = extracts.payout_facts(t, settings, None, None, utc_bounds=EVER)
-    return summaries.dimension_totals(invoices, "M", INVOICE, settings) \
-        .unionByName(summaries.dimension_totals(payouts, "M", PAYOUT, settings)) \
+    return summaries.dimension_totals(invoices, "M", INVOICE, settings, tasks) \
+        .unionByName(summaries.dimension_totals(payouts, "M", PAYOUT, settings, tasks)) \
         .withColumnRenamed("date_start", "month")
 
 
