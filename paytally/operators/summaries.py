@@ -8,7 +8,7 @@ and a diff reports only real changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,23 +130,32 @@ def payments_rollup(facts: DataFrame, order_type: str, spans: dict, settings: Se
     With ``late_only``, only those with a fact that finished after the bucket's last day.
 
     ``spans`` maps each granularity to its first and last day. The facts are added up per
-    day, dimensions and payer; days, weeks and months are then built from these sums. A payer
-    has one row in each bucket, so distinct payers are counted exactly there too."""
-    sums = ["orders_count", "success_orders_count", "_amount", "_success", "_reject", "_close_sum", "_close_n"]
-
-    def added(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], F.max("finished").alias("finished"), *more)
-    days = _bucketed(facts, "D", order_type, settings).groupBy(F.col("date_start").alias("day"), *schemas.DIMENSIONS, "payer_id") \
-        .agg(*_measures(F.col("_ok"), "order_id", None), F.max(F.to_date("finished_local")).alias("finished"))
-    buckets = F.array(*[F.when(F.col("day").between(F.lit(first), F.lit(last)), F.struct(
-        F.lit(g).alias("granularity"), periods.bucket_start("day", g).alias("date_start"), periods.bucket_end("day", g).alias("date_end")))
-        for g, (first, last) in spans.items()])
-    rows = days.select(F.explode(F.array_compact(buckets)).alias("_bucket"), *schemas.DIMENSIONS, "payer_id", "finished", *sums) \
-        .select("_bucket.*", *schemas.DIMENSIONS, "payer_id", "finished", *sums)
-    keys = ["granularity", "date_start", "date_end", *schemas.DIMENSIONS]
+    day, dimensions and payer. These sums move once, to their month and dimensions, where days,
+    weeks and months are built from them; a week that two months share gets its own copy. A payer
+    counts on the first of its days in each bucket, so distinct payers are counted exactly."""
+    last = F.max("finished").alias("finished")
+    days = _per_payer(facts, "D", order_type, settings).withColumnRenamed("date_start", "day")
+    monday = periods.bucket_start("day", "W")
+    shared = F.trunc(monday, "month") != F.trunc(periods.bucket_end("day", "W"), "month")
+    week_asked = F.col("day").between(*map(F.lit, spans["W"])) if "W" in spans else F.lit(False)
+    cells = F.array(F.struct(F.lit(False).alias("week"), F.trunc("day", "month").alias("first")),
+                    F.when(shared & week_asked, F.struct(F.lit(True).alias("week"), monday.alias("first"))))
+    placed = days.select(F.explode(F.array_compact(cells)).alias("_cell"), "*") \
+        .select(F.col("_cell.week").alias("_week"), F.col("_cell.first").alias("_first"), *days.columns) \
+        .repartition("_week", "_first", *schemas.DIMENSIONS)
     if order_type == INVOICE:
-        rows = added(rows, [*keys, "payer_id"])
-    whole = added(rows, keys, F.count("payer_id").alias("user_count"))
+        before = F.lag("day").over(Window.partitionBy("_week", "_first", *schemas.DIMENSIONS, "payer_id").orderBy("day"))
+    else:
+        before = F.lit(None).cast("date")
+    seen = placed.withColumn("_before", before)
+    buckets = F.array(*[
+        F.when(F.col("day").between(F.lit(a), F.lit(b)) & (F.col("_week") == (shared if g == "W" else F.lit(False))), F.struct(
+            F.lit(g).alias("granularity"), periods.bucket_start("day", g).alias("date_start"), periods.bucket_end("day", g).alias("date_end")))
+        for g, (a, b) in spans.items()])
+    rows = seen.select(F.explode(F.array_compact(buckets)).alias("_bucket"), *[c for c in seen.columns if c != "day"])
+    first = F.col("payer_id").isNotNull() & (F.col("_before").isNull() | (F.col("_before") < F.col("date_start")))
+    whole = _added(rows.select("_bucket.*", *rows.columns[1:]), ["_week", "_first", "granularity", "date_start", "date_end", *schemas.DIMENSIONS],
+                   last, F.count_if(first).alias("user_count"))
     if late_only:
         whole = whole.where(F.col("finished") > F.col("date_end"))
     return _published(whole, F.col("granularity"), order_type, keep_exact)

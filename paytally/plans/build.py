@@ -44,13 +44,14 @@ def summary_slices(tables: PaymentTables, settings: Settings,
     for o, wins in by_type.items():
         lo = min(w[0] for w in wins.values())
         hi = max(w[1] for w in wins.values())
+        rollup = late_only or len(wins) > 1 and user_count == "exact"
         if o == INVOICE:
             facts = extracts.invoice_facts(tables, settings, lo, hi, with_payer_ip=False)
             hist = counts if counts is not None else payers.payer_order_counts(tables, settings)
-            facts = payers.attach_history(facts, hist, settings)
+            facts = payers.attach_history(facts, hist, settings, tasks=payers.tasks_for(tables.invoice()) if rollup else None)
         else:
             facts = extracts.payout_facts(tables, settings, lo, hi)
-        if late_only or len(wins) > 1 and user_count == "exact":
+        if rollup:
             parts.append(summaries.payments_rollup(facts, o, wins, settings, keep_exact, late_only))
             continue
         for g, (a, b) in wins.items():

@@ -1,12 +1,17 @@
 """Summaries of several granularities or dimensions: exact payers, and few rows moved to count them."""
 
+import datetime as dt
+
 import pytest
 
-from paytally.plans import insights
+from paytally.config import DEFAULTS, INVOICE
+from paytally.plans import build, insights
+from paytally.sources.tables import PaymentTables
 
 from tests.builders import invoice_row, write_folder
 
 PAYERS = 400
+SPAN = (dt.date(2025, 7, 1), dt.date(2025, 8, 31))
 
 
 def _rows_shuffled(df) -> int:
@@ -41,3 +46,21 @@ def test_breakdown_moves_no_row_for_each_dimension(spark, one_payment_each):
     totals = insights.payments_breakdown(spark, one_payment_each)
     assert _rows_shuffled(totals) < 6 * PAYERS
     assert {(r["orders_count"], r["user_count"]) for r in totals.collect()} == {(PAYERS, PAYERS)}
+
+
+def test_slices_move_no_row_for_each_granularity(spark, one_payment_each):
+    rows = build.summary_slices(PaymentTables(spark, one_payment_each), DEFAULTS, {(g, INVOICE): SPAN for g in "DWM"})
+    assert _rows_shuffled(rows) < 4.5 * PAYERS
+    assert sorted((r["granularity"], r["orders_count"], r["user_count"]) for r in rows.collect()) == [(g, PAYERS, PAYERS) for g in "DMW"]
+
+
+def test_payers_count_once_in_weeks_of_two_months(spark):
+    # Payer 1 is spread over several tasks; the week from 28 July ends in August.
+    days = ["2025-07-28", "2025-07-31", "2025-08-01", "2025-08-03", "2025-08-04"]
+    rows = [invoice_row(100 * d + i, (1, 1, 1, 2, 3 + d, None)[i % 6], f"{day} 09:00:00", 60, 2 + i % 2, i, 1)
+            for d, day in enumerate(days) for i in range(24)]
+    tables = PaymentTables(spark, write_folder(spark, invoices=rows))
+    settings = DEFAULTS.with_(hot_payer_min_orders=10, salt_buckets=4)
+    together = build.summary_slices(tables, settings, {(g, INVOICE): SPAN for g in "DWM"}, keep_exact=True)
+    alone = [build.summary_slices(tables, settings, {(g, INVOICE): SPAN}, keep_exact=True) for g in "DWM"]
+    assert sorted(map(repr, together.collect())) == sorted(repr(r) for df in alone for r in df.collect())
