@@ -48,8 +48,9 @@ def test_breakdown_moves_no_row_for_each_dimension(spark, one_payment_each):
     assert {(r["orders_count"], r["user_count"]) for r in totals.collect()} == {(PAYERS, PAYERS)}
 
 
-def test_slices_move_no_row_for_each_granularity(spark, one_payment_each):
-    rows = build.summary_slices(PaymentTables(spark, one_payment_each), DEFAULTS, {(g, INVOICE): SPAN for g in "DWM"})
+@pytest.mark.parametrize("late_only", [False, True])
+def test_slices_move_no_row_for_each_granularity(spark, one_payment_each, late_only):
+    rows = build.summary_slices(PaymentTables(spark, one_payment_each), DEFAULTS, {(g, INVOICE): SPAN for g in "DWM"}, late_only=late_only)
     assert _rows_shuffled(rows) < 4.5 * PAYERS
     assert sorted((r["granularity"], r["orders_count"], r["user_count"]) for r in rows.collect()) == [(g, PAYERS, PAYERS) for g in "DMW"]
 
