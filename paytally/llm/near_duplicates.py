@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paytally.llm.text import Words, documents, mix, slices, texts_of
 from paytally.operators.components import components
-from paytally.operators.joins import materialize, small
+from paytally.operators.joins import materialize, small, working_tables
 
 SHINGLE = 5
 PERCENT = 75
@@ -37,6 +37,8 @@ MOST_SHARED = 4
 COMMON_SHINGLES = 1 << 17
 #: Rows of ids up to which a side is broadcast.
 BROADCAST_IDS = 1_000_000
+#: Entries of a list up to which its pairs are formed first and their sketches compared once for each pair.
+SHORT_LIST = 16
 #: Pairs to compare for each list entry, above which another round of random meetings comes first.
 PAIRS_AN_ENTRY = 4
 #: Rounds end with one that brings fewer new links than one for so many linked documents.
@@ -148,37 +150,41 @@ def _apart(x: str, y: str) -> Column:
     return sum(bits[1:], bits[0])
 
 
+def _likely(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that may be similar, with the facts of both as ``x`` and ``y``."""
+    x, y = (facts.select(F.col("doc_id").alias(c), *facts.columns[1:]) for c in "ab")
+    return pairs.join(x.alias("x"), "a").join(y.alias("y"), "b").filter(_may_be_similar("x", "y", percent))
+
+
 def _nearest(met: DataFrame, facts: DataFrame, percent: int, most: int = 2) -> DataFrame:
     """For each document the ``most`` likely copies among those it met that have a smaller id.
 
     These links only save work later on, so pairs too long for their sketches count only if they
     met in several lists."""
-    x, y = (facts.select(F.col("doc_id").alias(c), *facts.columns[1:]) for c in "ab")
     size = F.col("x.n") + F.col("y.n")
     near = Window.partitionBy("b").orderBy(F.col("apart") / F.col("size"), "a")
-    return met.join(x.alias("x"), "a").join(y.alias("y"), "b") \
-        .filter(_may_be_similar("x", "y", percent) & ((F.col("lists") > 1) | (size < 2000))) \
+    return _likely(met, facts, percent).filter((F.col("lists") > 1) | (size < 2000)) \
         .select("a", "b", _apart("x", "y").alias("apart"), size.alias("size")) \
         .withColumn("turn", F.row_number().over(near)).filter(F.col("turn") <= most).select("a", "b")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = materialize(pairs)
-    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets, at = shingles(part.column("text"))
                 yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(
                     pa.array(at, pa.int32()), pa.array(sets.astype(np.int64)))], names=["doc_id", "tokens"])
-    sets = materialize(texts_of(docs).join(small(ids, BROADCAST_IDS), "doc_id", "left_semi")
-                       .mapInArrow(run, "doc_id long, tokens array<long>"))
-    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a") \
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b") \
-        .select("a", "b", (F.size("x") + F.size("y")).alias("n"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    return both.filter(100 * F.col("shared") >= percent * (F.col("n") - F.col("shared"))).select("a", "b")
+    with working_tables(docs.sparkSession) as keep:
+        pairs = materialize(pairs)
+        ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+        sets = materialize(texts_of(docs).join(small(ids, BROADCAST_IDS), "doc_id", "left_semi")
+                           .mapInArrow(run, "doc_id long, tokens array<long>"))
+        both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a") \
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b") \
+            .select("a", "b", (F.size("x") + F.size("y")).alias("n"), F.size(F.array_intersect("x", "y")).alias("shared"))
+        return keep(both.filter(100 * F.col("shared") >= percent * (F.col("n") - F.col("shared"))).select("a", "b"))
 
 
 def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -187,6 +193,11 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Texts without words, null ones included, link with nothing. Rows that repeat an id are one
     document with several texts; a row without an id has no component.
     """
+    with working_tables(docs.sparkSession) as keep:
+        return keep(_groups(docs, percent))
+
+
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
     rows = materialize(_summaries(docs, percent))
     full = rows.filter("n > 0 and doc_id is not null")
     same = ["n", "sum1", "sum2"]
@@ -197,16 +208,18 @@ def find_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     must = F.ceil(F.col("n") * percent / 100)
     entries = one.select("doc_id", (F.col("n") - must).alias("free"), F.posexplode("prefix").alias("at", "token")) \
-        .select("token", "doc_id", "at", F.greatest(F.lit(1), F.col("at") + 1 - F.col("free")).cast("int").alias("level"))
+        .select("token", "doc_id", (F.col("at") * MOST_SHARED + F.greatest(F.lit(0), F.col("at") - F.col("free"))).alias("place"))
     listed = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token"), "doc_id")
     entries = materialize(entries.select("*", F.lag("doc_id").over(listed).alias("before"), F.lead("doc_id").over(listed).alias("after"))
-                          .filter("before is not null or after is not null").drop("after"))
+                          .filter("before is not null or after is not null")
+                          .select("token", "doc_id", F.floor(F.col("place") / MOST_SHARED).cast("int").alias("at"),
+                                  (F.col("place") % MOST_SHARED + 1).cast("int").alias("level"), "before"))
 
-    links = materialize(_similar(docs, _nearest(_met(entries), facts, percent), percent))
+    links = _similar(docs, _nearest(_met(entries), facts, percent), percent)
     groups = components(links)
     placed, few = materialize(_placed(entries, groups)), False
     while not few and _mixed(placed):
-        links = materialize(_similar(docs, _nearest(_met(_neighbours(placed)), facts, percent), percent))
+        links = _similar(docs, _nearest(_met(_neighbours(placed)), facts, percent), percent)
         few = FEW_LINKS * links.count() < groups.count()
         groups = components(groups.toDF("a", "b").union(links))
         placed = materialize(_placed(entries, groups))
@@ -238,11 +251,12 @@ def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
     length; ``minor``: not of the list's largest component."""
     placed = entries.drop("before").join(groups, F.col("doc_id") == F.col("node"), "left") \
         .select("token", "doc_id", "at", "level", F.coalesce("component", "doc_id").alias("component"))
-    sizes = placed.groupBy("token", "component").agg(F.count("*").alias("members"))
-    lists = sizes.groupBy("token").agg(
-        F.sum("members").alias("length"), F.count("*").alias("components"), F.max("members").alias("most"),
-        F.max_by("component", F.struct("members", "component")).alias("largest")).filter("components > 1")
-    return placed.join(lists.drop("components"), "token").withColumn("minor", F.col("component") != F.col("largest")).drop("largest")
+    whole = Window.partitionBy("token")
+    top = F.max(F.struct("members", "component")).over(whole)
+    return placed.repartition("token").withColumn("members", F.count("*").over(Window.partitionBy("token", "component"))) \
+        .select("*", F.count("*").over(whole).alias("length"), top.alias("top")).filter(F.col("length") > F.col("top.members")) \
+        .select("token", "doc_id", "at", "level", "component", "length", F.col("top.members").alias("most"),
+                (F.col("component") != F.col("top.component")).alias("minor"))
 
 
 def _mixed(placed: DataFrame) -> bool:
@@ -267,33 +281,44 @@ def _across_groups(placed: DataFrame, facts: DataFrame, percent: int) -> DataFra
     must share with it. The smaller set of a similar pair shares more of its tokens, so
     it gets by with a shorter prefix; and as similar sets are of similar size, lists are cut into
     classes of size. Of the set whose prefix ends first only the rest can hold more shared tokens,
-    so what a similar pair must share beyond the longer of both rests has to be in the prefixes."""
-    cost = placed.filter("level = 1").groupBy("doc_id").agg(F.sum("length").alias("cost"))
+    so what a similar pair must share beyond the longer of both rests has to be in the prefixes.
+    Only entries of long lists carry sketches, which keep their many pairs from being formed."""
+    cost = placed.groupBy("doc_id").agg(F.sum(F.when(F.col("level") == 1, F.col("length"))).alias("cost"))
     n, must = F.col("n"), F.ceil(F.col("n") * percent / 100)
-    known = facts.join(cost, "doc_id", "left") \
-        .withColumn("asked", F.least(_shared_tokens(F.coalesce("cost", F.lit(1))), must).cast("int")) \
-        .withColumn("class", F.floor(F.log(n.cast("double")) / math.log(100 / percent) if percent < 100 else n).cast("int")).drop("cost")
-    side = materialize(placed.select("token", "doc_id", "at", "level", "component", "minor").join(known, "doc_id").filter("level <= asked"))
-    less = F.ceil(n * 2 * percent / (100 + percent))
-    smaller = side.withColumn("rest", less - F.col("asked")).filter("at < n - rest") \
-        .withColumn("class", F.explode(F.array(F.col("class"), F.col("class") + 1, F.col("class") + 2)))
-    larger = side.withColumn("rest", must - F.col("asked"))
-    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.class") == F.col("y.class")) & (F.col("x.component") != F.col("y.component")) \
-        & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")) & _may_be_similar("x", "y", percent)
-    needed = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.rest", "y.rest")
-    found = [x.alias("x").join(y.alias("y"), meet).select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
-        F.greatest(needed, F.least("x.asked", "y.asked")).alias("asked"))
-        for x, y in ((smaller.filter("minor"), larger), (smaller.filter("not minor"), larger.filter("minor")))]
-    return found[0].union(found[1]).groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("asked").alias("asked")) \
-        .filter("shared >= asked").select("a", "b")
+    known = materialize(facts.select("doc_id", "n").join(cost, "doc_id").select(
+        "doc_id", "n", F.least(_shared_tokens(F.coalesce("cost", F.lit(1))), must).cast("int").alias("asked")))
+    side = materialize(placed.select("token", "doc_id", "at", "level", "component", "length", "minor")
+                       .join(small(known, BROADCAST_IDS), "doc_id").filter("level <= asked").drop("level"))
+
+    rest = F.ceil(F.col("x.n") * 2 * percent / (100 + percent)) - F.col("x.asked")
+    meet = (F.col("x.component") != F.col("y.component")) & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")) \
+        & (100 * F.col("x.n") >= percent * F.col("y.n")) & (F.col("x.at") < F.col("x.n") - rest)
+    needed = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) \
+        - F.greatest(rest, F.ceil(F.col("y.n") * percent / 100) - F.col("y.asked"))
+    pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
+            F.greatest(needed, F.least("x.asked", "y.asked")).alias("asked")]
+
+    short = side.filter(F.col("length") <= SHORT_LIST).groupBy("token") \
+        .agg(F.collect_list(F.struct("doc_id", "n", "at", "asked", "component")).alias("list"))
+    found = short.select(F.explode("list").alias("x"), "list").select("x", F.explode("list").alias("y")).filter(meet).select(*pair)
+
+    size = F.floor(F.log(n.cast("double")) / math.log(100 / percent) if percent < 100 else n).cast("int")
+    larger = materialize(side.filter(F.col("length") > SHORT_LIST).drop("length").join(facts.select("doc_id", *_SKETCH), "doc_id")
+                         .withColumn("class", size))
+    smaller = larger.withColumn("class", F.explode(F.array(F.col("class"), F.col("class") + 1, F.col("class") + 2)))
+    same = (F.col("x.token") == F.col("y.token")) & (F.col("x.class") == F.col("y.class"))
+    for x, y in ((smaller.filter("minor"), larger), (smaller.filter("not minor"), larger.filter("minor"))):
+        found = found.union(x.alias("x").join(y.alias("y"), same & meet & _may_be_similar("x", "y", percent)).select(*pair))
+    shared = materialize(found.groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("asked").alias("asked"))
+                         .filter("shared >= asked").select("a", "b"))
+    return _likely(shared, facts, percent).select("a", "b").distinct()
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest id stays, with all columns.
 
     Of rows that repeat both id and text one stays; rows without an id or without words all stay."""
-    groups = materialize(find_groups(docs, percent))
+    groups = find_groups(docs, percent)
     gone = materialize(groups.filter("component_id <> doc_id").select("doc_id").distinct())
     kept = docs.join(small(gone, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
     again = materialize(groups.filter("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))

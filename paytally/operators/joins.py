@@ -14,12 +14,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = _SALT = "_salt"
 _HOT = "_hot"
 _FITS: dict[tuple, bool] = {}
+#: Folders written since the innermost ``working_tables`` began.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def fits(df: DataFrame, max_rows: int, memo_key: tuple | None = None) -> bool:
@@ -44,10 +50,36 @@ def saved(df: DataFrame) -> str:
     """Folder under the shared checkpoint folder to which ``df`` was written as Parquet."""
     from paytally.session import work_path
     path = work_path(df.sparkSession, "materialized")
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Removes the tables that ``materialize`` writes inside the block when the block ends.
+
+    Gives a function that materializes a table which stays, for results: nothing else that
+    was built on the block's tables can be read afterwards."""
+    outer, own = _WRITTEN.get(), []
+    token = _WRITTEN.set(own)
+
+    def keep(df: DataFrame) -> DataFrame:
+        inner = _WRITTEN.set(outer)
+        try:
+            return materialize(df)
+        finally:
+            _WRITTEN.reset(inner)
+    try:
+        yield keep
+    finally:
+        _WRITTEN.reset(token)
+        for folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and written as a Parquet table in the shared
     checkpoint folder, then read back.

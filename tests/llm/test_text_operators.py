@@ -1,5 +1,6 @@
 """The text operators on small made-up rows, against plain versions of the same rules."""
 
+import os
 import random
 import re
 import zlib
@@ -14,7 +15,7 @@ from paytally.llm import (chats, contamination, language, near_duplicates, packe
                           sequence_packing, token_counts)
 from paytally.llm.text import SPACE
 from paytally.llm.tokens import TokenEncoder, tokenizer_file
-from paytally.session import work_path
+from paytally.session import checkpoint_dir, work_path
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long, spans string, row long"
 WORDS = re.compile("[^\x20\x09-\x0D]+")
@@ -332,6 +333,30 @@ def test_short_sets_link_however_common_their_words(spark, monkeypatch):
     assert {(r["n_shingles"], r["component_id"]) for r in near_duplicates.find_groups(docs).collect()} == {(3, 0), (4, 0)}
 
 
+@pytest.mark.parametrize("short", [0, 3, 1000])
+def test_groups_do_not_depend_on_how_lists_are_compared(spark, rng, monkeypatch, short):
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", short)
+    monkeypatch.setattr(near_duplicates, "_nearest", lambda met, *_: met.select("a", "b").limit(0))
+    shared, texts, group = prose(rng, 12), [], []
+    for k in range(6):
+        base = prose(rng, 60).split()
+        for n in range(k + 1):
+            group.append(len(texts) - n)
+            texts.append(" ".join([*base[:20 + n], "changed", *base[21 + n:], shared]))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.find_groups(table(spark, texts)).collect()}
+    assert got == dict(enumerate(group))
+
+
+@pytest.mark.parametrize("search", [near_duplicates.find_groups, quality.keep_good_documents])
+def test_searches_leave_one_table_behind(spark, rng, search):
+    folder = f"{checkpoint_dir(spark).removeprefix('file:')}/paytally"
+    docs = table(spark, [prose(rng, 40)] * 3 + [prose(rng, 40)])
+    os.makedirs(folder, exist_ok=True)
+    before = set(os.listdir(folder))
+    assert search(docs).count() == 4
+    assert len(set(os.listdir(folder)) - before) == 1
+
+
 def _legal(text):
     roles = re.findall(r"<\|(system|user|assistant)\|>\n", text)
     roles = roles[roles[:1] == ["system"]:]

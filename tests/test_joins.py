@@ -1,8 +1,10 @@
 """The salted hot-key join returns exactly what a plain left join returns."""
 
+import os
+
 from paytally.config import DEFAULTS
 from paytally.operators import payers
-from paytally.operators.joins import left_join_hot, left_join_spread_nulls
+from paytally.operators.joins import left_join_hot, left_join_spread_nulls, materialize, saved, working_tables
 
 
 def test_left_join_hot_matches_plain_join(spark):
@@ -34,3 +36,18 @@ def test_spread_nulls_join(spark):
     got = left_join_spread_nulls(left, right, "fk", "id", "rid", 4)
     want = left.join(right, left.fk == right.id, "left")
     assert sorted(got.select("rid", "v").collect()) == sorted(want.select("rid", "v").collect())
+
+
+def test_working_tables_are_removed_and_results_stay(spark):
+    def there(path):
+        return os.path.exists(path.removeprefix("file:"))
+    before = saved(spark.range(3))
+    with working_tables(spark) as keep:
+        first = saved(spark.range(4))
+        with working_tables(spark) as keep_inside:
+            second = saved(spark.range(5))
+            inside = keep_inside(spark.read.parquet(second))
+        assert there(first) and not there(second) and inside.count() == 5
+        result = keep(materialize(inside))
+    assert there(before) and not there(first) and result.count() == 5
+    assert not there(inside.inputFiles()[0]) and there(saved(spark.range(1)))
