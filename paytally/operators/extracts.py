@@ -55,14 +55,14 @@ def h2h_invoices(tables: PaymentTables, settings: Settings, lo, hi) -> DataFrame
 
 
 def invoice_facts(tables: PaymentTables, settings: Settings, first_day, last_day,
-                  utc_bounds=None, with_payer_ip: bool = True) -> DataFrame:
+                  utc_bounds=None, with_payer_ip: bool = True, copies: bool = False) -> DataFrame:
     """Enriched H2H invoices of the inclusive local days [first_day, last_day]
     (or of explicit half-open ``utc_bounds``).
 
     Columns: the public extract's columns plus ``currency_id``,
     ``created_utc`` and ``close_us`` (microseconds to finish). Without
     ``with_payer_ip`` the payer IP is NULL and stays out of the de-duplicating
-    shuffle (summaries never use it).
+    shuffle (summaries never use it). With ``copies``, repeated rows stay, for a later step to drop.
     """
     lo, hi = utc_bounds or day_range_utc(first_day, last_day, settings.report_zone)
     payload = J.parse_payload("extra")
@@ -70,9 +70,8 @@ def invoice_facts(tables: PaymentTables, settings: Settings, first_day, last_day
     rows = (h2h_invoices(tables, settings, lo, hi)
             .select(F.col("id").alias("order_id"), "amount", "payer_id", ip,
                     "created_at", "finished_at", "client_id", "status_id", "engine_id",
-                    "currency_id", *J.bin_info(payload))
-            .distinct())
-    rows = _enrich(rows, tables, settings)
+                    "currency_id", *J.bin_info(payload)))
+    rows = _enrich(rows if copies else rows.distinct(), tables, settings)
     zone = settings.report_zone
     return rows.select(
         "order_id", "amount", "payer_id", "payer_ip",

@@ -95,7 +95,7 @@ def _spread(row_id: Column, buckets: int) -> Column:
 
 
 def left_join_hot(left: DataFrame, right: DataFrame, key: str, row_id: str,
-                  hot_keys: DataFrame, buckets: int, tasks: int | None = None) -> DataFrame:
+                  hot_keys: DataFrame, buckets: int, tasks: int | None = None, copies: bool = False) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (key), salting hot and NULL keys.
 
     ``hot_keys`` holds ``key`` and ``_buckets`` (salt buckets for that key)
@@ -104,6 +104,7 @@ def left_join_hot(left: DataFrame, right: DataFrame, key: str, row_id: str,
     row is repeated once per bucket; NULL keys are spread over ``buckets``.
     With ``tasks`` the join runs in so many tasks and its rows keep their bucket as ``SALT``:
     rows of one key and bucket then lie together, so grouping by both (and more) moves no rows.
+    With ``copies`` too, left rows that are equal in all columns are joined once; they meet in one task anyway.
     """
     hot = F.broadcast(hot_keys.select(key, F.col("_buckets").cast("int").alias(_HOT)))
     l = left.join(hot, key, "left")
@@ -119,7 +120,7 @@ def left_join_hot(left: DataFrame, right: DataFrame, key: str, row_id: str,
     l = l.drop(_HOT)
     if tasks:
         l, r = (side.repartition(tasks, key, _SALT) for side in (l, r.drop(_HOT)))
-        return l.join(r, [key, _SALT], "left")
+        return (l.distinct() if copies else l).join(r, [key, _SALT], "left")
     return l.join(r.drop(_HOT), [key, _SALT], "left").drop(_SALT)
 
 

@@ -70,11 +70,11 @@ def hot_payers(counts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def attach_history(facts: DataFrame, counts: DataFrame, settings: Settings,
-                   row_id: str = "order_id", tasks: int | None = None) -> DataFrame:
+                   row_id: str = "order_id", tasks: int | None = None, copies: bool = False) -> DataFrame:
     """Facts with their payer's ``orders_count`` (NULL when none) and
-    ``cluster`` ('-' when the payer is NULL or has no history)."""
+    ``cluster`` ('-' when the payer is NULL or has no history). ``tasks`` and ``copies``: see ``left_join_hot``."""
     out = left_join_hot(facts, counts, "payer_id", row_id,
-                        hot_payers(counts, settings), settings.salt_buckets, tasks)
+                        hot_payers(counts, settings), settings.salt_buckets, tasks, copies)
     return out.withColumn(
         "cluster", F.coalesce(cluster_label("orders_count"), F.lit(settings.missing)))
 

@@ -20,6 +20,9 @@ from paytally.functions.time import micros_between, to_zone
 from paytally.operators.joins import SALT
 
 _MICROS = T.DecimalType(38, 0)
+#: What the payments summary uses of an invoice, besides its payer's cluster.
+FACT_COLUMNS = ("order_id", "payer_id", "processing_date", *[d for d in schemas.DIMENSIONS if d != "cluster"],
+                "status_id", "amount", "close_us", "finished_local")
 
 
 def _measures(ok: Column, count_col: str, users: str | None) -> list[Column]:

@@ -46,9 +46,13 @@ def summary_slices(tables: PaymentTables, settings: Settings,
         hi = max(w[1] for w in wins.values())
         rollup = late_only or len(wins) > 1 and user_count == "exact"
         if o == INVOICE:
-            facts = extracts.invoice_facts(tables, settings, lo, hi, with_payer_ip=False)
+            facts = extracts.invoice_facts(tables, settings, lo, hi, with_payer_ip=False, copies=rollup)
             hist = counts if counts is not None else payers.payer_order_counts(tables, settings)
-            facts = payers.attach_history(facts, hist, settings, tasks=payers.tasks_for(tables.invoice()) if rollup else None)
+            if rollup:  # repeated invoices are dropped where the join gathers them, so facts move once
+                facts = payers.attach_history(facts.select(*summaries.FACT_COLUMNS), hist, settings,
+                                              tasks=payers.tasks_for(tables.invoice()), copies=True)
+            else:
+                facts = payers.attach_history(facts, hist, settings)
         else:
             facts = extracts.payout_facts(tables, settings, lo, hi)
         if rollup:

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from paytally.plans import payments
+from paytally.config import DEFAULTS, INVOICE
+from paytally.plans import build, payments
 from paytally.sinks.store import PAYMENTS, SummaryStore, payment_scope
 from paytally.sources.tables import PaymentTables
 
@@ -72,3 +73,12 @@ def test_reconcile_empties_slices_whose_facts_are_gone(spark, tmp_path):
     payments.reconcile(PaymentTables(spark, write_folder(spark)), store)
     left = {(r["granularity"], r["order_type"], r["date_start"]) for r in store.read().collect()}
     assert left == {("D", "invoice", dt.date(2025, 5, 6)), ("W", "invoice", dt.date(2025, 5, 5)), ("M", "invoice", dt.date(2025, 5, 1))}
+
+
+def test_repeated_invoices_count_once_and_move_only_to_their_payer(spark):
+    row = invoice_row(1, 10, "2025-05-06 09:00:00", 60, 2, 100, 1)
+    tables = PaymentTables(spark, write_folder(spark, invoices=[row, row, invoice_row(2, 10, "2025-05-06 09:00:00", 60, 2, 100, 1)]))
+    may = (dt.date(2025, 5, 1), dt.date(2025, 5, 31))
+    rows = build.summary_slices(tables, DEFAULTS, {(g, INVOICE): may for g in "DM"})
+    assert [(r["orders_count"], r["user_count"], r["amount_sum"]) for r in rows.collect()] == [(2, 1, 200.0)] * 2
+    assert "hashpartitioning(order_id" not in rows._jdf.queryExecution().executedPlan().toString()
