@@ -12,7 +12,8 @@ is similar, it links. Such rounds go on while long lists still mix many componen
 new links appear. In the components that arise, only documents of different
 components are still compared, so every link that could join two of them is found.
 A 1024-bit sketch of each set gives a lower bound for the difference of two sets, and
-drops most pairs before the sets themselves are compared.
+drops most pairs before the sets themselves are compared. Long sets fill such a sketch, so
+the pairs left are compared by 16 bits of each shingle before whole sets are moved.
 """
 
 from __future__ import annotations
@@ -168,19 +169,39 @@ def _nearest(met: DataFrame, facts: DataFrame, percent: int, most: int = 2) -> D
         .withColumn("turn", F.row_number().over(near)).filter(F.col("turn") <= most).select("a", "b")
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
+def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets of all documents in the pairs: ``n``, ``tokens`` and ``short``, 16 bits of each token."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets, at = shingles(part.column("text"))
-                yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(
-                    pa.array(at, pa.int32()), pa.array(sets.astype(np.int64)))], names=["doc_id", "tokens"])
+                lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x))
+                         for x in (sets.astype(np.uint16).view(np.int16), sets.astype(np.int64))]
+                yield pa.record_batch([part.column("doc_id"), pa.array(np.diff(at)), *lists], names=["doc_id", "n", "short", "tokens"])
+    return texts_of(docs).join(_ends(pairs), "doc_id", "left_semi") \
+        .mapInArrow(run, "doc_id long, n long, short array<short>, tokens array<long>")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """The ids in the pairs, once each."""
+    return small(materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()), BROADCAST_IDS)
+
+
+def _roughly_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose sets differ too much even where tokens of the same 16 bits count as one."""
+    x, y = (sets.select(F.col("doc_id").alias(c), F.col("n").alias(f"n{c}"), F.col("short").alias(f"short{c}")) for c in "ab")
+    apart = F.size(F.array_union("shorta", "shortb")) - F.size(F.array_intersect("shorta", "shortb"))
+    return pairs.join(x, "a").join(y, "b").filter((100 + percent) * apart <= (100 - percent) * (F.col("na") + F.col("nb"))) \
+        .select("a", "b").distinct()
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
     with working_tables(docs.sparkSession) as keep:
         pairs = materialize(pairs)
-        ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-        sets = materialize(texts_of(docs).join(small(ids, BROADCAST_IDS), "doc_id", "left_semi")
-                           .mapInArrow(run, "doc_id long, tokens array<long>"))
+        sets = materialize(_sets(docs, pairs))
+        pairs = materialize(_roughly_similar(pairs, sets, percent))
+        sets = sets.join(_ends(pairs), "doc_id", "left_semi")
         both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x")), "a") \
             .join(sets.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y")), "b") \
             .select("a", "b", (F.size("x") + F.size("y")).alias("n"), F.size(F.array_intersect("x", "y")).alias("shared"))
@@ -206,23 +227,15 @@ def _groups(docs: DataFrame, percent: int) -> DataFrame:
     one = full.join(small(copies.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti")
     facts = one.select("doc_id", "n", *_SKETCH)
 
-    must = F.ceil(F.col("n") * percent / 100)
-    entries = one.select("doc_id", (F.col("n") - must).alias("free"), F.posexplode("prefix").alias("at", "token")) \
-        .select("token", "doc_id", (F.col("at") * MOST_SHARED + F.greatest(F.lit(0), F.col("at") - F.col("free"))).alias("place"))
-    listed = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token"), "doc_id")
-    entries = materialize(entries.select("*", F.lag("doc_id").over(listed).alias("before"), F.lead("doc_id").over(listed).alias("after"))
-                          .filter("before is not null or after is not null")
-                          .select("token", "doc_id", F.floor(F.col("place") / MOST_SHARED).cast("int").alias("at"),
-                                  (F.col("place") % MOST_SHARED + 1).cast("int").alias("level"), "before"))
-
+    entries = materialize(_entries(one, percent))
     links = _similar(docs, _nearest(_met(entries), facts, percent), percent)
     groups = components(links)
     placed, few = materialize(_placed(entries, groups)), False
     while not few and _mixed(placed):
-        links = _similar(docs, _nearest(_met(_neighbours(placed)), facts, percent), percent)
+        links = _similar(docs, _nearest(_met(placed), facts, percent), percent)
         few = FEW_LINKS * links.count() < groups.count()
         groups = components(groups.toDF("a", "b").union(links))
-        placed = materialize(_placed(entries, groups))
+        placed = materialize(_placed(placed, groups))
 
     pairs = _across_groups(placed, facts, percent)
     more = _similar(docs, pairs, percent)
@@ -234,6 +247,25 @@ def _groups(docs: DataFrame, percent: int) -> DataFrame:
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _entries(one: DataFrame, percent: int) -> DataFrame:
+    """The lists of documents by prefix token, as far as they hold several, each with the one ``before`` it.
+
+    ``at``: the token's place in the prefix; ``level``: so many shared tokens must be asked for until it counts.
+    That most tokens are in one document only shows when all have been moved, so each moves as one number with its
+    place. Places too high for that count as the highest that fits, which only lets more pairs be compared."""
+    free = F.col("n") - F.ceil(F.col("n") * percent / 100)
+    place = F.least(F.col("at"), F.lit((1 << 16) // MOST_SHARED - 1)) * MOST_SHARED + F.greatest(F.lit(0), F.col("at") - F.col("free"))
+    token = F.shiftrightunsigned("entry", 16)
+    listed = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token"), "doc_id")
+    return one.select("doc_id", free.alias("free"), F.posexplode("prefix").alias("at", "token")) \
+        .select("doc_id", F.shiftleft("token", 16).bitwiseOR(place).alias("entry")).repartition(token) \
+        .select(token.alias("token"), "doc_id", F.col("entry").bitwiseAND(F.lit((1 << 16) - 1)).alias("place")) \
+        .select("*", F.lag("doc_id").over(listed).alias("before"), F.lead("doc_id").over(listed).alias("after")) \
+        .filter("before is not null or after is not null") \
+        .select("token", "doc_id", F.floor(F.col("place") / MOST_SHARED).cast("int").alias("at"),
+                (F.col("place") % MOST_SHARED + 1).cast("int").alias("level"), "before")
+
+
 def _shared_tokens(cost: Column) -> Column:
     """How many tokens a document with so many candidates must share with another."""
     return F.least(F.lit(MOST_SHARED), 1 + F.floor(F.log10(F.greatest(F.lit(1), cost)) / 2))
@@ -248,15 +280,22 @@ def _met(entries: DataFrame) -> DataFrame:
 
 def _placed(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """The entries of lists that hold several components, with their component and their list's
-    length; ``minor``: not of the list's largest component."""
-    placed = entries.drop("before").join(groups, F.col("doc_id") == F.col("node"), "left") \
+    length; ``minor``: not of the list's largest component; ``before``: a random document of
+    another component in the list, where the entry's neighbour is one.
+
+    Entries are dealt anew each time, for their order depends on the components. As components only
+    grow, lists left out once need not be looked at again."""
+    placed = entries.select("token", "doc_id", "at", "level").join(groups, F.col("doc_id") == F.col("node"), "left") \
         .select("token", "doc_id", "at", "level", F.coalesce("component", "doc_id").alias("component"))
     whole = Window.partitionBy("token")
     top = F.max(F.struct("members", "component")).over(whole)
+    order = whole.orderBy(F.xxhash64("doc_id", "token", "component", "length", "most"), "doc_id")
     return placed.repartition("token").withColumn("members", F.count("*").over(Window.partitionBy("token", "component"))) \
         .select("*", F.count("*").over(whole).alias("length"), top.alias("top")).filter(F.col("length") > F.col("top.members")) \
         .select("token", "doc_id", "at", "level", "component", "length", F.col("top.members").alias("most"),
-                (F.col("component") != F.col("top.component")).alias("minor"))
+                (F.col("component") != F.col("top.component")).alias("minor")) \
+        .withColumn("other", F.lag(F.struct("doc_id", "component")).over(order)) \
+        .withColumn("before", F.when(F.col("other.component") != F.col("component"), F.col("other.doc_id"))).drop("most", "other")
 
 
 def _mixed(placed: DataFrame) -> bool:
@@ -265,15 +304,6 @@ def _mixed(placed: DataFrame) -> bool:
     return n["entries"] > 0 and n["pairs"] > PAIRS_AN_ENTRY * n["entries"]
 
 
-def _neighbours(placed: DataFrame) -> DataFrame:
-    """Each minor entry with a random entry of another component in its list, where its neighbour is one.
-
-    Entries are dealt anew in every round, for their order depends on the components."""
-    order = Window.partitionBy("token").orderBy(F.xxhash64("doc_id", "token", "component", "length", "most"), "doc_id")
-    near = placed.select("doc_id", "component", F.lag(F.struct("doc_id", "component")).over(order).alias("other"))
-    return near.filter("other.component <> component").select("doc_id", F.col("other.doc_id").alias("before"))
-
-
 def _across_groups(placed: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share enough prefix tokens.
 

@@ -347,6 +347,28 @@ def test_groups_do_not_depend_on_how_lists_are_compared(spark, rng, monkeypatch,
     assert got == dict(enumerate(group))
 
 
+def test_whole_sets_of_unlike_long_texts_stay_where_they_are(spark, rng):
+    words = [f"w{rng.randrange(10**9)}" for _ in range(6000)]
+    texts = [words[:4000], [*words[:2000], "changed", *words[2001:4000]], words[1000:5000]]
+    docs = table(spark, [" ".join(t) for t in texts])
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    sets = near_duplicates._sets(docs, pairs)
+    assert [tuple(r) for r in near_duplicates._roughly_similar(pairs, sets, 75).collect()] == [(0, 1)]
+    assert near_duplicates._roughly_similar(pairs, sets, 55).count() == 3
+
+
+def test_groups_do_not_depend_on_further_meetings(spark, rng, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRS_AN_ENTRY", 0)
+    monkeypatch.setattr(near_duplicates, "FEW_LINKS", 1)
+    shared, texts, group = prose(rng, 12), [], []
+    for k in range(1, 9):
+        base = prose(rng, 60).split()
+        group += [len(texts)] * k
+        texts += [" ".join([*base[:20 + n], "changed", *base[21 + n:], shared]) for n in range(k)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.find_groups(table(spark, texts)).collect()}
+    assert got == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("search", [near_duplicates.find_groups, quality.keep_good_documents])
 def test_searches_leave_one_table_behind(spark, rng, search):
     folder = f"{checkpoint_dir(spark).removeprefix('file:')}/paytally"
